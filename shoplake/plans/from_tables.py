@@ -8,9 +8,12 @@ Each function reads only the tables it needs and returns a lazy DataFrame
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplake.plans import marts
+from shoplake.functions.text import parse_bigint_text
+from shoplake.operators import quality
+from shoplake.operators.metrics import metric, metric_totals
+from shoplake.plans import analysis, marts
 from shoplake.plans.models import SalesModels
 from shoplake.sources import landing, raw_load
 from shoplake.sources.conform import conform_by_name
@@ -110,3 +113,150 @@ def monthly_revenue_latest_only(spark: SparkSession, data_dir: str) -> DataFrame
 def monthly_revenue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return marts.monthly_revenue_at_latest(m.dedup_sales, m.latest_products)
+
+
+# Metrics ---------------------------------------------------------------------
+
+def total_revenue_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue metric per product id."""
+    return metric(_models(spark, data_dir).fct_revenue, "revenue", "total_revenue", ["product_id"])
+
+
+def revenue_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue metric per order id."""
+    return metric(_models(spark, data_dir).fct_revenue, "revenue", "total_revenue", ["order_id"])
+
+
+def total_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue metric sliced by ``month`` (the order_month column)."""
+    return metric(_models(spark, data_dir).monthly_revenue, "total_revenue", "total_monthly_revenue",
+                  ["month"], aliases={"month": "order_month"})
+
+
+def total_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category sales metric per category."""
+    return metric(_models(spark, data_dir).sales_by_category, "total_sales", "total_category_sales",
+                  ["category"])
+
+
+def metric_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three metrics with no dimension, side by side in one row."""
+    m = _models(spark, data_dir)
+    return metric_totals([(m.fct_revenue, "revenue", "total_revenue"),
+                          (m.monthly_revenue, "total_revenue", "total_monthly_revenue"),
+                          (m.sales_by_category, "total_sales", "total_category_sales")])
+
+
+# Reports -----------------------------------------------------------------------
+
+def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with growth against the previous calendar month."""
+    return analysis.with_mom_growth(_models(spark, data_dir).monthly_revenue)
+
+
+def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return analysis.monthly_category_revenue(m.stg_sales, m.stg_products)
+
+
+def category_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return analysis.with_mom_growth(analysis.monthly_category_revenue(m.stg_sales, m.stg_products),
+                                    ("category",))
+
+
+def sales_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return analysis.sales_by_price_level(m.stg_sales, m.dim_products)
+
+
+def revenue_vs_recorded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return analysis.revenue_vs_recorded(m.monthly_revenue, m.stg_sales)
+
+
+def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales ids landed in two or more files, over all files whether accepted or not."""
+    sale = read_table(spark, data_dir, "sale_feed").select(
+        "sales_id", F.col("source_file").alias("file_path"), "extracted_at")
+    legacy = read_table(spark, data_dir, "legacy_sale_feed")
+    legacy_ids = legacy.select(parse_bigint_text("SALES_ID")[0].alias("sales_id"),
+                               F.col("SOURCE_FILE").alias("file_path"),
+                               F.col("EXTRACTED_AT").alias("extracted_at"))
+    return analysis.duplicate_landings(sale.unionByName(legacy_ids))
+
+
+def load_selected_batches(spark: SparkSession, data_dir: str, from_date: str = "2026-01-01",
+                          to_date: str = "2026-03-31") -> DataFrame:
+    """Raw sales from only the landed files whose date folder lies in [from_date, to_date]."""
+    feeds = []
+    for name, col in (("sale_feed", "source_file"), ("legacy_sale_feed", "SOURCE_FILE")):
+        feed = read_table(spark, data_dir, name)
+        feeds.append(feed.where(raw_load.folder_date(col).between(F.lit(from_date).cast("date"),
+                                                                  F.lit(to_date).cast("date"))))
+    return raw_load.load_raw_sales(feeds).rows
+
+
+def check_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged categories not in the reference category list."""
+    return analysis.unknown_categories(_models(spark, data_dir).stg_products,
+                                       read_table(spark, data_dir, "category_list"))
+
+
+# Data tests ----------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven declared not-NULL tests with their NULL row counts."""
+    m = _models(spark, data_dir)
+    return quality.not_null_report(not_null_tests(m))
+
+
+def not_null_tests(m: SalesModels):
+    return [
+        (m.stg_products, "stg_products", ["product_id"]),
+        (m.stg_sales, "stg_sales", ["order_id"]),
+        (m.dim_products, "dim_products", ["product_id", "product_name", "price"]),
+        (m.fct_sales, "fct_sales", ["order_id", "product_id", "customer_id", "quantity",
+                                    "unit_price", "total_amt"]),
+    ]
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.out_of_range(_models(spark, data_dir).fct_sales, "order_id",
+                                ["quantity", "unit_price", "total_amt"])
+
+
+def check_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.negative_values(_models(spark, data_dir).fct_revenue, "order_id", "revenue")
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return quality.orphans(m.fct_sales, m.dim_products, "product_id", ["order_id", "product_id"])
+
+
+def check_unique_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_keys(_models(spark, data_dir).stg_sales, "order_id")
+
+
+def check_unique_product_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_keys(_models(spark, data_dir).dim_products, "product_id")
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and NULL counts of every column of both raw tables."""
+    m = _models(spark, data_dir)
+    return quality.null_rows(m.raw_products, "raw_products", schemas.RAW_PRODUCTS.fieldNames()).unionByName(
+        quality.null_rows(m.raw_sales, "raw_sales", schemas.RAW_SALES.fieldNames()))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return quality.source_freshness([("raw_products", m.raw_products), ("raw_sales", m.raw_sales)],
+                                    as_of=m.as_of)
+
+
+def epoch_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    return quality.rescaled_freshness([("raw_products", m.raw_products), ("raw_sales", m.raw_sales)],
+                                      as_of=m.as_of)

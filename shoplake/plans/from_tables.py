@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, marts
+from shoplake.plans import analysis, history, marts
 from shoplake.plans.models import SalesModels
 from shoplake.sources import landing, raw_load
 from shoplake.sources.conform import conform_by_name
@@ -260,3 +260,26 @@ def epoch_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     return quality.rescaled_freshness([("raw_products", m.raw_products), ("raw_sales", m.raw_sales)],
                                       as_of=m.as_of)
+
+
+# History -------------------------------------------------------------------------
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 product history over the accepted extracts, closing deleted products."""
+    return _models(spark, data_dir).product_history
+
+
+def product_history_no_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 product history that keeps versions of absent products open."""
+    return _models(spark, data_dir).product_history_no_deletes
+
+
+def products_as_of(spark: SparkSession, data_dir: str, point_in_time: str = "2026-01-15 00:00:00") -> DataFrame:
+    """The catalogue as it stood at ``point_in_time``."""
+    return history.products_as_of(_models(spark, data_dir).product_history, point_in_time)
+
+
+def sales_at_historical_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sales priced at the product version valid at the time of sale."""
+    m = _models(spark, data_dir)
+    return history.sales_at_historical_price(m.stg_sales, m.product_history)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.joins import materialize
-from shoplake.plans import marts, staging
+from shoplake.plans import history, marts, staging
 from shoplake.sources.raw_load import DEFAULT_AS_OF, RawLoad, load_raw_products, load_raw_sales
 from shoplake.sources.tables import read_table
 
@@ -88,3 +88,12 @@ class SalesModels:
     @cached_property
     def dedup_sales(self) -> DataFrame:
         return marts.dedup_sales(self.stg_sales)
+
+    @cached_property
+    def product_history(self) -> DataFrame:
+        return materialize(history.product_history(self.raw_products_load.traced_rows, self.as_of))
+
+    @cached_property
+    def product_history_no_deletes(self) -> DataFrame:
+        return materialize(history.product_history(self.raw_products_load.traced_rows, self.as_of,
+                                                   close_missing=False))

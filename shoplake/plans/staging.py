@@ -28,8 +28,9 @@ def product_versions(raw_products: DataFrame) -> DataFrame:
     return keep_first(raw_products, ["id", "updated_at"], asc_nulls_first(*PRODUCT_TIE_ORDER))
 
 
-def stage_product_rows(raw_products: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rename and stamp raw product rows (no deduplication)."""
+def stage_product_rows(raw_products: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rename and stamp raw product rows (no deduplication); ``carry`` columns ride along."""
     return raw_products.select(
         F.col("id").alias("product_id"),
         F.upper("title").alias("product_name"),
@@ -38,6 +39,7 @@ def stage_product_rows(raw_products: DataFrame, as_of: str | dt.datetime = DEFAU
         "category",
         F.col("updated_at").alias("last_updated"),
         ts_literal(as_of).alias("dbt_updated_at"),
+        *carry,
     )
 
 

@@ -37,17 +37,19 @@ class RawLoad:
     rows: accepted rows in the target layout, duplicates kept.
     files: one row per landed file seen in the rows: file_path, rows, bad_values, status.
     rejected_rows: the conformed rows of rejected files with their file_path (quarantine).
+    traced_rows: accepted rows with their file_path and any requested feed columns.
     """
 
     rows: DataFrame
     files: DataFrame
     rejected_rows: DataFrame
+    traced_rows: DataFrame
 
 
 def validate_feed(feed: DataFrame, target: T.StructType, fill: dict[str, Column],
-                  file_col: str = "source_file") -> tuple[DataFrame, list[str]]:
-    """Conformed values plus ``file_path``, ``_bad`` (invalid values in the row) and one
-    ``_ok_<column>`` flag per target column."""
+                  file_col: str = "source_file", keep: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
+    """Conformed values plus ``file_path``, ``_bad`` (invalid values in the row), one
+    ``_ok_<column>`` flag per target column and the ``keep`` feed columns."""
     cols = conform_columns(feed, target, fill)
     src_file = find_column(feed, file_col)
     out = feed.select(
@@ -55,6 +57,7 @@ def validate_feed(feed: DataFrame, target: T.StructType, fill: dict[str, Column]
         *[c.valid.alias(f"_ok_{c.name}") for c in cols],
         F.col(src_file).alias(FILE),
         bad_value_count(cols).alias("_bad"),
+        *[F.col(find_column(feed, k)).alias(k) for k in keep],
     )
     return out, [c.name for c in cols]
 
@@ -69,19 +72,21 @@ def file_status(validated: DataFrame) -> DataFrame:
 
 
 def load_raw(feeds: list[DataFrame], target: T.StructType, load_time_col: str,
-             as_of: str | dt.datetime = DEFAULT_AS_OF, file_col: str = "source_file") -> RawLoad:
+             as_of: str | dt.datetime = DEFAULT_AS_OF, file_col: str = "source_file",
+             keep: tuple[str, ...] = ("extracted_at",)) -> RawLoad:
     """Conform every feed to ``target`` by name and drop files with any invalid value."""
     fill = {load_time_col: ts_literal(as_of)}
-    parts = [validate_feed(f, target, fill, file_col) for f in feeds]
+    parts = [validate_feed(f, target, fill, file_col, keep) for f in feeds]
     names = parts[0][1]
     validated = parts[0][0]
     for p, _ in parts[1:]:
         validated = validated.unionByName(p)
     files = materialize(file_status(validated))
     rejected = files.where(F.col("status") == "rejected").select(FILE)
-    accepted = join_small(validated, rejected, FILE, "left_anti").select(*names)
+    traced = join_small(validated, rejected, FILE, "left_anti").select(*names, FILE, *keep)
     rejected_rows = join_small(validated, rejected, FILE, "left_semi").select(*names, FILE)
-    return RawLoad(rows=accepted, files=files, rejected_rows=rejected_rows)
+    return RawLoad(rows=traced.select(*names), files=files, rejected_rows=rejected_rows,
+                   traced_rows=traced)
 
 
 def load_raw_products(product_feed: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> RawLoad:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, history, marts
+from shoplake.plans import analysis, generate, history, marts
 from shoplake.plans.models import SalesModels
-from shoplake.sources import landing, raw_load
+from shoplake.session import scratch_dir
+from shoplake.sources import csv_text, landing, raw_load
 from shoplake.sources.conform import conform_by_name
 from shoplake.sources.tables import read_table
 from shoplake import schemas
@@ -283,3 +284,32 @@ def sales_at_historical_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged sales priced at the product version valid at the time of sale."""
     m = _models(spark, data_dir)
     return history.sales_at_historical_price(m.stg_sales, m.product_history)
+
+
+# Catalogue CSV and generated sales -------------------------------------------------
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed product records parsed from the catalogue CSV lines."""
+    records = csv_text.parse_catalog(read_table(spark, data_dir, "catalog_csv"))
+    return records.drop("record_line")
+
+
+def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per product id from the catalogue CSV, last record of an id winning."""
+    return generate.price_lookup(csv_text.parse_catalog(read_table(spark, data_dir, "catalog_csv")))
+
+
+def generate_sales(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 7,
+                   out_path: str | None = None) -> DataFrame:
+    """n repeatable sales from the catalogue prices, also written as a CSV file."""
+    prices = generate.price_lookup(csv_text.parse_catalog(read_table(spark, data_dir, "catalog_csv")))
+    sales = generate.generate_sales(spark, prices, n=n, seed=seed)
+    csv_text.write_csv(sales, out_path or scratch_dir(spark, "generated-sales"))
+    return sales
+
+
+def csv_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The raw products written as CSV (replacing earlier output) and read back."""
+    path = out_path or scratch_dir(spark, "raw-products-csv")
+    csv_text.write_csv(_models(spark, data_dir).raw_products, path)
+    return csv_text.read_csv(spark, path, schemas.RAW_PRODUCTS)

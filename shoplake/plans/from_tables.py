@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, generate, history, marts
+from shoplake.plans import analysis, generate, history, jobs, marts, publish
 from shoplake.plans.models import SalesModels
 from shoplake.session import scratch_dir
 from shoplake.sources import csv_text, landing, raw_load
@@ -313,3 +313,81 @@ def csv_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) ->
     path = out_path or scratch_dir(spark, "raw-products-csv")
     csv_text.write_csv(_models(spark, data_dir).raw_products, path)
     return csv_text.read_csv(spark, path, schemas.RAW_PRODUCTS)
+
+
+# Publishing and whole jobs -------------------------------------------------------
+
+def _publish_models(spark: SparkSession, m: SalesModels, root: str) -> list[tuple[str, str]]:
+    published = []
+    for model in ("stg_products", "stg_sales", "dim_products", "fct_sales"):
+        schema = publish.schema_name(publish.MODEL_SCHEMAS[model])
+        publish.publish_table(spark, getattr(m, model), schema, model, root)
+        published.append((schema, model))
+    return published
+
+
+def publish_table(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Publish the four table models in their schemas; report rows read back by name."""
+    root = warehouse_root or scratch_dir(spark, "warehouse")
+    published = _publish_models(spark, _models(spark, data_dir), root)
+    out = None
+    for schema, table in published:
+        part = spark.table(f"{schema}.{table}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def publish_view(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Publish the staging tables and the three views; read monthly revenue through its view."""
+    root = warehouse_root or scratch_dir(spark, "warehouse")
+    m = _models(spark, data_dir)
+    for model in ("stg_products", "stg_sales"):
+        publish.publish_table(spark, getattr(m, model), publish.schema_name(publish.MODEL_SCHEMAS[model]),
+                              model, root)
+    publish.publish_views(spark, root)
+    return spark.table("analytics.vw_mom_revenue")
+
+
+def parquet_land(spark: SparkSession, data_dir: str, landing_root: str | None = None,
+                 as_of: str = raw_load.DEFAULT_AS_OF) -> DataFrame:
+    """Land the current product table (its newest extract) as a new dated batch; read it back."""
+    root = landing_root or scratch_dir(spark, "landing")
+    source = jobs.newest_extract(read_table(spark, data_dir, "product_feed"))
+    rel = jobs.land_batch(source.select(*schemas.PRODUCT_FILE.fieldNames()), root, "raw_products", as_of)
+    folder = rel.rsplit("/", 1)[0] + "/"
+    return spark.read.parquet(f"{root}/{rel}").withColumn("landed_path", F.lit(folder))
+
+
+def _extract_load(spark: SparkSession, data_dir: str, root: str) -> jobs.ExtractLoad:
+    return jobs.extract_load(
+        spark, read_table(spark, data_dir, "product_feed"),
+        [read_table(spark, data_dir, "sale_feed"), read_table(spark, data_dir, "legacy_sale_feed")],
+        read_table(spark, data_dir, "landing_files"), f"{root}/landing", f"{root}/warehouse")
+
+
+def extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the newest extracts, reload both raw tables from every batch; the load report."""
+    return _extract_load(spark, data_dir, scratch_dir(spark, "extract-load")).report
+
+
+def build_marts(spark: SparkSession, data_dir: str, bypass_tests: bool = False) -> DataFrame:
+    """Freshness gate, publish staging, marts and views, then the fifteen declared tests."""
+    m = _models(spark, data_dir)
+    return jobs.build_marts(spark, m.raw_products, m.raw_sales, scratch_dir(spark, "warehouse"),
+                            m.as_of, bypass_tests=bypass_tests)
+
+
+def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract and load, then build and test; rows read back from each of the nine published names."""
+    root = scratch_dir(spark, "nightly")
+    _extract_load(spark, data_dir, root)
+    jobs.build_marts(spark, spark.table("raw.raw_products"), spark.table("raw.raw_sales"), f"{root}/warehouse")
+    return jobs.published_counts(spark)
+
+
+def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nineteen data tests (declared and described) over the models."""
+    m = _models(spark, data_dir)
+    return jobs.declared_tests(m.stg_products, m.stg_sales, m.dim_products, m.fct_sales, m.fct_revenue).unionByName(
+        jobs.described_tests(m.stg_sales, m.dim_products, m.fct_sales))

@@ -2,38 +2,62 @@
 
 A broadcast join never shuffles the large side, so a hot key on that side
 (one product may carry a third of all sales) costs nothing extra. The small
-side is first written out with ``checkpoint()`` (to the shared checkpoint
-folder, so it survives executor loss and is computed once) and counted.
-Only when the count is within ``max_rows`` is it broadcast; beyond that the
-join is left to a shuffle join, where adaptive execution splits skewed
-partitions of the large side.
+side is first written once as Parquet under the shared checkpoint folder (so
+it is computed once, survives executor loss and cuts lineage) and its rows are
+counted from the file footers. Only when the count is within ``max_rows`` is
+it broadcast; beyond that the join is left to a shuffle join, where adaptive
+execution splits skewed partitions of the large side.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, functions as F
 
-from shoplake.session import ensure_checkpoint_dir
+from shoplake.session import scratch_dir
 
 # Largest small side, in rows, that is broadcast. Small sides are pruned to a
 # few narrow columns before the check, so this stays far below executor memory.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage by writing it to the checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once, write it to the shared checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@dataclass(frozen=True)
+class SmallSide:
+    """A materialized relation and whether it is small enough to broadcast."""
+
+    df: DataFrame
+    fits: bool
+
+    def for_join(self) -> DataFrame:
+        return F.broadcast(self.df) if self.fits else self.df
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, write: bool = True) -> SmallSide:
+    """Check a would-be broadcast side's row count against ``max_rows``.
+
+    With ``write`` the side is first materialized; pass ``write=False`` when it is
+    a filter or projection of an already materialized (or cheap) relation.
+    """
+    small = materialize(df, "small-side") if write else df
+    return SmallSide(small, small.count() <= max_rows)
 
 
 def checked_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialize a would-be broadcast side and report whether it fits ``max_rows``."""
-    small = materialize(df)
-    return small, small.count() <= max_rows
+    side = small_side(df, max_rows)
+    return side.df, side.fits
 
 
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
+def join_small(large: DataFrame, small: DataFrame | SmallSide, on, how: str = "inner",
                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``large`` with ``small``, broadcasting ``small`` only after its size is checked."""
-    small, fits = checked_small(small, max_rows)
-    return large.join(F.broadcast(small) if fits else small, on, how)
+    side = small if isinstance(small, SmallSide) else small_side(small, max_rows)
+    return large.join(side.for_join(), on, how)

@@ -17,7 +17,7 @@ from shoplake.plans import analysis, generate, history, jobs, marts, publish
 from shoplake.plans.models import SalesModels
 from shoplake.session import scratch_dir
 from shoplake.sources import csv_text, landing, raw_load
-from shoplake.sources.conform import conform_by_name
+from shoplake.sources import conform
 from shoplake.sources.tables import read_table
 from shoplake import schemas
 
@@ -38,12 +38,12 @@ def raw_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).raw_sales
 
 
-def conform_by_name_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older text export in the raw sales layout, invalid values as NULL, with source_file."""
     legacy = read_table(spark, data_dir, "legacy_sale_feed")
     target = schemas.RAW_SALES
     no_load_time = type(target)([f for f in target.fields if f.name != schemas.RAW_SALES_LOAD_TIME])
-    return conform_by_name(legacy, no_load_time, keep=("source_file",))
+    return conform.conform_by_name(legacy, no_load_time, keep=("source_file",))
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -323,6 +323,51 @@ QUERIES_SQL.update({
         FROM a""",
 })
 
+_DECLARED_TESTS = """
+    SELECT 'not_null' AS test_name, relation, column_name, null_rows AS failures FROM (
+      SELECT 'stg_products' AS relation, 'product_id' AS column_name, count(*) FILTER (product_id IS NULL) AS null_rows FROM stg_products
+      UNION ALL SELECT 'stg_sales', 'order_id', count(*) FILTER (order_id IS NULL) FROM stg_sales
+      UNION ALL SELECT 'dim_products', 'product_id', count(*) FILTER (product_id IS NULL) FROM dim_products
+      UNION ALL SELECT 'dim_products', 'product_name', count(*) FILTER (product_name IS NULL) FROM dim_products
+      UNION ALL SELECT 'dim_products', 'price', count(*) FILTER (price IS NULL) FROM dim_products
+      UNION ALL SELECT 'fct_sales', 'order_id', count(*) FILTER (order_id IS NULL) FROM fct_sales
+      UNION ALL SELECT 'fct_sales', 'product_id', count(*) FILTER (product_id IS NULL) FROM fct_sales
+      UNION ALL SELECT 'fct_sales', 'customer_id', count(*) FILTER (customer_id IS NULL) FROM fct_sales
+      UNION ALL SELECT 'fct_sales', 'quantity', count(*) FILTER (quantity IS NULL) FROM fct_sales
+      UNION ALL SELECT 'fct_sales', 'unit_price', count(*) FILTER (unit_price IS NULL) FROM fct_sales
+      UNION ALL SELECT 'fct_sales', 'total_amt', count(*) FILTER (total_amt IS NULL) FROM fct_sales)
+    UNION ALL SELECT 'accepted_range', 'fct_sales', 'quantity',
+      count(*) FILTER (quantity < 0 OR quantity > 99999999999999) FROM fct_sales
+    UNION ALL SELECT 'accepted_range', 'fct_sales', 'unit_price',
+      count(*) FILTER (unit_price < 0 OR unit_price > 99999999999999) FROM fct_sales
+    UNION ALL SELECT 'accepted_range', 'fct_sales', 'total_amt',
+      count(*) FILTER (total_amt < 0 OR total_amt > 99999999999999) FROM fct_sales
+    UNION ALL SELECT 'assert_negative_revenue', 'fct_revenue', 'revenue', count(*) FILTER (revenue < 0) FROM fct_revenue
+"""
+
+_DESCRIBED_TESTS = """
+    SELECT 'relationships', 'fct_sales', 'product_id', count(*) FROM fct_sales
+      WHERE product_id IS NOT NULL
+        AND product_id NOT IN (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL)
+    UNION ALL SELECT 'unique', r.relation, 'order_id', (SELECT count(*) FROM (
+        SELECT order_id FROM stg_sales GROUP BY 1 HAVING count(*) > 1))
+      FROM (VALUES ('stg_sales'), ('fct_sales')) r(relation)
+    UNION ALL SELECT 'unique', 'dim_products', 'product_id', (SELECT count(*) FROM (
+        SELECT product_id FROM dim_products WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+"""
+
+QUERIES_SQL.update({
+    "publish_view": "SELECT * FROM monthly_revenue ORDER BY order_month NULLS LAST",
+    "build_marts": f"""
+        SELECT test_name, relation, column_name, CAST(failures AS BIGINT) AS failures,
+               CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+        FROM ({_DECLARED_TESTS})""",
+    "data_test_report": f"""
+        SELECT test_name, relation, column_name, CAST(failures AS BIGINT) AS failures,
+               CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+        FROM ({_DECLARED_TESTS} UNION ALL {_DESCRIBED_TESTS})""",
+})
+
 
 def reference_sql(name: str) -> str:
     """Self-contained DuckDB SQL for ``name`` over the input tables."""

@@ -50,8 +50,9 @@ def read_ranges(spark: SparkSession, url: str, table: str, column: str, ranges:
     """Every row and column of ``table``, read in parallel ranges of ``column``."""
     props = {"fetchsize": str(fetch_rows), **(properties or {})}
     bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
-                             properties=props).collect()[0]
-    predicates = id_range_predicates(column, bounds["LO"] if "LO" in bounds else bounds["lo"],
-                                     bounds["HI"] if "HI" in bounds else bounds["hi"], ranges)
+                             properties=props).collect()[0].asDict()
+    # Databases may return the aliases upper-cased.
+    bounds = {k.lower(): v for k, v in bounds.items()}
+    predicates = id_range_predicates(column, bounds["lo"], bounds["hi"], ranges)
     return (spark.read.option("preferTimestampNTZ", "true")
             .jdbc(url, table, predicates=predicates, properties=props))

@@ -19,7 +19,7 @@ def test_no_python_or_cartesian(spark, name):
         assert bad not in plan, bad
 
 
-def test_top1_is_limited_before_shuffle(spark):
+def test_first_row_per_key_is_limited_before_shuffle(spark):
     plan = _plan(from_tables.dedup_sales(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
 

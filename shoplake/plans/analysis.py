@@ -94,3 +94,22 @@ def unknown_categories(stg_products: DataFrame, category_list: DataFrame) -> Dat
     counts = stg_products.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("product_rows"))
     return join_small(counts, known, "category", "left_anti")
+
+
+# A sale is late when it lands more than this many seconds after it was made.
+LATE_AFTER_SECONDS = 30 * 24 * 3600
+
+
+def late_landings(traced_sales: DataFrame) -> DataFrame:
+    """Per accepted sales file: rows, rows landed over 30 days after their sale, and the longest delay.
+
+    ``traced_sales`` holds accepted raw sales with file_path and extracted_at.
+    Delays are whole days (truncated toward zero); rows without a sale date are
+    not late. Aggregated map-side, so a large file is still counted in parallel.
+    """
+    delay = F.timestamp_diff("SECOND", F.col("sale_date"), F.col("extracted_at"))
+    return traced_sales.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > LATE_AFTER_SECONDS).alias("late_rows"),
+        F.max(F.expr("timestampdiff(SECOND, sale_date, extracted_at) div 86400")).alias("max_delay_days"),
+    )

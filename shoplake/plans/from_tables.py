@@ -176,6 +176,11 @@ def revenue_vs_recorded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.revenue_vs_recorded(m.monthly_revenue, m.stg_sales)
 
 
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted sales file, how many sales landed over 30 days late and the longest delay."""
+    return analysis.late_landings(_models(spark, data_dir).raw_sales_load.traced_rows)
+
+
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales ids landed in two or more files, over all files whether accepted or not."""
     sale = read_table(spark, data_dir, "sale_feed").select(

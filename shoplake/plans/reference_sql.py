@@ -357,6 +357,16 @@ _DESCRIBED_TESTS = """
 """
 
 QUERIES_SQL.update({
+    "late_landings": """
+        WITH a AS (
+          SELECT file_path, epoch_us(extracted_at) // 1000000 - epoch_us(sale_date) // 1000000 AS s0,
+                 (epoch_us(extracted_at) - epoch_us(sale_date)) AS us
+          FROM sale_rows WHERE file_path NOT IN (SELECT file_path FROM sale_files WHERE bad > 0)),
+        b AS (SELECT file_path,
+                     CASE WHEN us >= 0 THEN us // 1000000 ELSE -((-us) // 1000000) END AS sec FROM a)
+        SELECT file_path, count(*) AS rows, count(*) FILTER (sec > 2592000) AS late_rows,
+               max(CASE WHEN sec >= 0 THEN sec // 86400 ELSE -((-sec) // 86400) END) AS max_delay_days
+        FROM b GROUP BY 1""",
     "publish_view": "SELECT * FROM monthly_revenue ORDER BY order_month NULLS LAST",
     "build_marts": f"""
         SELECT test_name, relation, column_name, CAST(failures AS BIGINT) AS failures,

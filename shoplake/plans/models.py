@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators.joins import materialize
 from shoplake.plans import history, marts, staging
 from shoplake.sources.raw_load import DEFAULT_AS_OF, RawLoad, load_raw_products, load_raw_sales
+from shoplake import schemas
+from shoplake.sources import landing_folder
 from shoplake.sources.tables import read_table
 
 
@@ -27,6 +29,7 @@ class SalesModels:
         self.product_feed = product_feed
         self.sale_feeds = sale_feeds
         self.as_of = as_of
+        self.listing: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
@@ -37,6 +40,18 @@ class SalesModels:
             sale_feeds.append(read_table(spark, data_dir, "legacy_sale_feed"))
         return cls(read_table(spark, data_dir, "product_feed"), sale_feeds, as_of)
 
+    @classmethod
+    def from_landing(cls, spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> "SalesModels":
+        """Models over a real landing folder (``<root>/raw/<table>/<date>/<file>``)."""
+        listing = materialize(landing_folder.list_landing(spark, root), "landing-listing")
+        products = landing_folder.read_landed(spark, listing, schemas.PRODUCT_FILE, landing_folder.PRODUCT_EXTRACT)
+        sales = landing_folder.read_landed(spark, listing, schemas.SALE_FILE, landing_folder.SALE_EXTRACT)
+        text = landing_folder.read_landed(spark, listing, landing_folder.SALE_TEXT_FILE,
+                                          landing_folder.SALE_TEXT_EXPORT)
+        models = cls(products, [sales, text], as_of)
+        models.listing = listing
+        return models
+
     @cached_property
     def raw_products_load(self) -> RawLoad:
         return load_raw_products(self.product_feed, self.as_of)

@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shoplake.operators.joins import join_small, materialize
 
 
-def global_ordinal(df: DataFrame, order_col: str, name: str = "ordinal", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = position of each row in ascending ``order_col`` (ties broken arbitrarily)."""
+def global_ordinal(df: DataFrame, order_cols: str | list[str], name: str = "ordinal",
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ascending ``order_cols`` (NULL first).
+
+    Rows with equal keys land in the same range partition; ties among them are
+    broken arbitrarily.
+    """
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
-    ranged = materialize(ranged)
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in cols])
+    ranged = materialize(ranged.withColumn("_part", F.spark_partition_id()), "ordinal")
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_first() for c in cols]))
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from shoplake.functions.money import line_revenue
 from shoplake.functions.time import ts_literal
 from shoplake.operators.dedup import asc_nulls_first, keep_first
 from shoplake.operators.history import history_from_runs
-from shoplake.operators.joins import checked_small, materialize
+from shoplake.operators.joins import checked_small
+from shoplake.operators.ordinal import global_ordinal
 from shoplake.plans.staging import PRODUCT_TIE_ORDER, stage_product_rows
 from shoplake.sources.raw_load import FILE
 
@@ -21,13 +22,9 @@ HISTORY_VALUE_COLS = ("product_name", "product_description", "price", "category"
 
 
 def product_runs(traced_products: DataFrame) -> DataFrame:
-    """One run per accepted extract file, numbered in ascending extract time.
-
-    The table holds one row per landed file, so numbering it in one window is cheap.
-    """
+    """One run per accepted extract file, numbered 1, 2, ... in ascending extract time."""
     files = traced_products.select(F.col(FILE).alias("_file"), F.col("extracted_at").alias("run_time")).distinct()
-    w = Window.orderBy("run_time", "_file")
-    return materialize(files.withColumn("run_idx", F.row_number().over(w)))
+    return global_ordinal(files, ["run_time", "_file"], "run_idx")
 
 
 def product_history(traced_products: DataFrame, as_of: str | dt.datetime = "2026-07-15 00:00:00",

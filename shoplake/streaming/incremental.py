@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from shoplake import schemas
@@ -94,6 +94,52 @@ class VersionedState:
         _write_batch(marker, f"{self.root}/_commits", batch_id)
 
 
+class BucketedState:
+    """Keyed state split into key-range buckets; a batch rewrites only the buckets it touches.
+
+    Batch ``b`` writes the new contents of each touched bucket under ``v=b`` and
+    logs (b, bucket) pairs. The state as of a batch is, per bucket, the newest
+    logged version before it. New keys (increasing sale ids) and corrections of
+    recent ones touch few buckets, so the work per batch follows the batch, not
+    the size of the whole state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
+                 bucket_width: int = 1_000_000):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.bucket_width = bucket_width
+        self._log_schema = T.StructType([T.StructField(BATCH_COL, T.LongType()),
+                                         T.StructField("bucket", T.LongType())])
+
+    def bucket_of(self, key: Column | str) -> Column:
+        k = F.col(key) if isinstance(key, str) else key
+        return F.floor(k / F.lit(self.bucket_width)).cast("bigint")
+
+    def _versions(self, before: int | None) -> dict[int, int]:
+        log = read_batches(self.spark, f"{self.root}/_commits", self._log_schema)
+        if before is not None:
+            log = log.where(F.col(BATCH_COL) < before)
+        rows = log.groupBy("bucket").agg(F.max(BATCH_COL).alias("v")).collect()
+        return {r["bucket"]: r["v"] for r in rows}
+
+    def read(self, buckets: set[int] | None = None, before: int | None = None) -> DataFrame:
+        versions = self._versions(before)
+        paths = [f"{self.root}/v={v}/bucket={b}" for b, v in versions.items() if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        data = df.select(*self.schema.fieldNames(), self.bucket_of(self.key).alias("bucket"))
+        data.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={batch_id}")
+        written = self.spark.read.parquet(f"{self.root}/v={batch_id}").select("bucket").distinct()
+        _write_batch(written.select(F.lit(batch_id).cast("bigint").alias(BATCH_COL), "bucket"),
+                     f"{self.root}/_commits", batch_id)
+
+
 def _accepted(batch: DataFrame, target: T.StructType, load_col: str, as_of, keep=("extracted_at",)):
     return load_raw([batch], target, load_col, as_of, keep=keep)
 
@@ -132,9 +178,13 @@ SALE_STATE = T.StructType([*schemas.RAW_SALES.fields, T.StructField("extracted_a
 
 def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: str, quarantine_dir: str,
                              rejected_dir: str, checkpoint: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
-                             max_files_per_trigger: int | None = None) -> VersionedState:
-    """Merge each new sales file into a current-state table keyed by sales_id (newest version wins)."""
-    state = VersionedState(spark, state_dir, SALE_STATE)
+                             max_files_per_trigger: int | None = None,
+                             bucket_width: int = 1_000_000) -> BucketedState:
+    """Merge each new sales file into a current-state table keyed by sales_id (newest version wins).
+
+    Only the sales_id ranges a file touches are read and rewritten.
+    """
+    state = BucketedState(spark, state_dir, SALE_STATE, "sales_id", bucket_width)
     file_schema = T.StructType([*schemas.SALE_FILE.fields, T.StructField("extracted_at", schemas.TS)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -144,8 +194,8 @@ def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: s
         _write_batch(load.files.where(F.col("status") == "rejected").select(FILE, "rows", "bad_values"),
                      rejected_dir, batch_id)
         keyed = rows.where(F.col("sales_id").isNotNull())
-        previous = state.latest_before(batch_id)
-        merged = keyed if previous is None else previous.unionByName(keyed)
+        touched = {r[0] for r in keyed.select(state.bucket_of("sales_id")).distinct().collect()}
+        merged = state.read(touched, before=batch_id).unionByName(keyed)
         state.commit(keep_first(merged, ["sales_id"], sale_version_order()), batch_id)
 
     stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger)

@@ -51,9 +51,24 @@ def test_upsert_keeps_newest_version(spark, tmp_path):
     _land(spark, landing, "b", [_sale(1, 4, 5.0, t2), _sale(None, 1, 1.0, t2), _sale(2, 2, 6.0, None)],
           extracted_at=t2)
     state = incremental.incremental_upsert_sales(spark, landing, f"{root}/state", f"{root}/quarantine",
-                                                 f"{root}/rejected", f"{root}/ckpt", max_files_per_trigger=1)
-    rows = {r.sales_id: r.qty for r in state.latest().collect()}
+                                                 f"{root}/rejected", f"{root}/ckpt", max_files_per_trigger=1,
+                                                 bucket_width=2)
+    rows = {r.sales_id: r.qty for r in state.read().collect()}
     # Sale 2 has no update time in either file: the later extract wins.
     assert rows == {1: 4, 2: 2}
     quarantined = incremental.read_batches(spark, f"{root}/quarantine", incremental.SALE_STATE).count()
     assert quarantined == 1
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path)
+    landing = f"{root}/landing"
+    t1, t2 = T0, T0 + dt.timedelta(days=1)
+    _land(spark, landing, "a", [_sale(1, 1, 5.0, t1), _sale(15, 1, 6.0, t1)], extracted_at=t1)
+    args = (spark, landing, f"{root}/state", f"{root}/q", f"{root}/r", f"{root}/ckpt")
+    incremental.incremental_upsert_sales(*args, bucket_width=10)
+    _land(spark, landing, "b", [_sale(16, 2, 6.0, t2)], extracted_at=t2)
+    state = incremental.incremental_upsert_sales(*args, bucket_width=10)
+    log = spark.read.parquet(f"{root}/state/_commits").collect()
+    assert sorted((r.batch_id, r.bucket) for r in log) == [(0, 0), (0, 1), (1, 1)]
+    assert sorted(r.sales_id for r in state.read().collect()) == [1, 15, 16]

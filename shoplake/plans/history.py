@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from shoplake.functions.money import line_revenue
 from shoplake.functions.time import ts_literal
 from shoplake.operators.dedup import asc_nulls_first, keep_first
-from shoplake.operators.history import history_from_runs
+from shoplake.operators.history import HistoryStore, history_from_runs
 from shoplake.operators.joins import checked_small
 from shoplake.operators.ordinal import global_ordinal
 from shoplake.plans.staging import PRODUCT_TIE_ORDER, stage_product_rows
@@ -27,12 +27,33 @@ def product_runs(traced_products: DataFrame) -> DataFrame:
     return global_ordinal(files, ["run_time", "_file"], "run_idx")
 
 
+def current_products(extract_rows: DataFrame, as_of: str | dt.datetime = "2026-07-15 00:00:00") -> DataFrame:
+    """Each extract's products staged and reduced to one row per non-NULL product id.
+
+    The surviving row has the greatest updated_at (NULL oldest), then the staging
+    tie order. ``extract_rows`` are accepted raw product rows with their file_path.
+    """
+    order = [F.col("updated_at").desc_nulls_last(), *asc_nulls_first(*PRODUCT_TIE_ORDER)]
+    newest = keep_first(extract_rows.where(F.col("id").isNotNull()), [FILE, "id"], order)
+    return stage_product_rows(newest, as_of, carry=(FILE,))
+
+
+def update_product_history(store: HistoryStore, extract_rows: DataFrame, run_time: str | dt.datetime,
+                           close_missing: bool = True) -> DataFrame:
+    """Fold one accepted product extract into the stored history at ``run_time``.
+
+    The nightly counterpart of ``product_history``: the new history is written
+    as a new version and becomes current only after the write succeeds; an
+    earlier run time is rejected and repeating a run changes nothing.
+    """
+    current = current_products(extract_rows).select(HISTORY_KEY, *HISTORY_VALUE_COLS)
+    return store.apply(current, run_time, HISTORY_KEY, HISTORY_CHECK_COLS, HISTORY_VALUE_COLS, close_missing)
+
+
 def product_history(traced_products: DataFrame, as_of: str | dt.datetime = "2026-07-15 00:00:00",
                     close_missing: bool = True) -> DataFrame:
     """Type-2 product history after every accepted extract, built in one pass."""
-    order = [F.col("updated_at").desc_nulls_last(), *asc_nulls_first(*PRODUCT_TIE_ORDER)]
-    newest = keep_first(traced_products.where(F.col("id").isNotNull()), [FILE, "id"], order)
-    staged = stage_product_rows(newest, as_of, carry=(FILE,))
+    staged = current_products(traced_products, as_of)
     runs = product_runs(traced_products)
     small_runs, fits = checked_small(runs)
     current = staged.join(F.broadcast(small_runs) if fits else small_runs,

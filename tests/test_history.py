@@ -73,3 +73,19 @@ def test_intervals_never_overlap(spark):
                      & (F.col("a.valid_from") < F.coalesce(F.col("b.valid_to"), F.lit(dt.datetime(9999, 1, 1))))
                      & (F.col("b.valid_from") < F.coalesce(F.col("a.valid_to"), F.lit(dt.datetime(9999, 1, 1)))))
     assert overlap.count() == 0
+
+
+def test_nightly_fold_equals_one_pass(spark, tmp_path):
+    """Folding each accepted extract in turn gives the one-pass history; a repeat is a no-op."""
+    from shoplake.plans.history import update_product_history
+    m = SalesModels.from_tables(spark, data_dir("odd"))
+    traced = m.raw_products_load.traced_rows
+    runs = traced.select("file_path", "extracted_at").distinct().orderBy("extracted_at", "file_path").collect()
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    for run in runs:
+        rows = traced.where(F.col("file_path") == run.file_path)
+        latest = update_product_history(store, rows, run.extracted_at)
+    assert not diff(latest.select(*COLS).collect(), m.product_history.select(*COLS).collect())
+    last = runs[-1]
+    again = update_product_history(store, traced.where(F.col("file_path") == last.file_path), last.extracted_at)
+    assert not diff(again.collect(), latest.collect())

@@ -71,47 +71,58 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 # Staging and marts ----------------------------------------------------------
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged products: one row per product and update time, upper-cased names, build time."""
     return _models(spark, data_dir).stg_products
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sales: every raw sale with a hashed order id, renamed, amounts zero-filled."""
     return _models(spark, data_dir).stg_sales
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: staged versions with a price tier, without the audit column."""
     return _models(spark, data_dir).dim_products
 
 
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact: the staged sale rows without the audit column."""
     return _models(spark, data_dir).fct_sales
 
 
 def fct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per sale line at catalogue price, once per matching product version."""
     return _models(spark, data_dir).fct_revenue
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue-price revenue per calendar month of the sale, ascending by month."""
     return _models(spark, data_dir).monthly_revenue
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue-price sales per product category; unmatched sales in the NULL category."""
     return _models(spark, data_dir).sales_by_category
 
 
 def latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per product: its newest staged version."""
     return _models(spark, data_dir).latest_products
 
 
 def dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged sales without duplicate transactions: the newest row per order id."""
     return _models(spark, data_dir).dedup_sales
 
 
 def monthly_revenue_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with each sale priced once, at its product's newest version."""
     m = _models(spark, data_dir)
     return marts.monthly_revenue_at_latest(m.stg_sales, m.latest_products)
 
 
 def monthly_revenue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue over deduplicated sales, priced at each product's newest version."""
     m = _models(spark, data_dir)
     return marts.monthly_revenue_at_latest(m.dedup_sales, m.latest_products)
 
@@ -156,22 +167,26 @@ def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue-price revenue per calendar month and product category."""
     m = _models(spark, data_dir)
     return analysis.monthly_category_revenue(m.stg_sales, m.stg_products)
 
 
 def category_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue growth within each product category."""
     m = _models(spark, data_dir)
     return analysis.with_mom_growth(analysis.monthly_category_revenue(m.stg_sales, m.stg_products),
                                     ("category",))
 
 
 def sales_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined sale rows and catalogue-price sales per product price tier."""
     m = _models(spark, data_dir)
     return analysis.sales_by_price_level(m.stg_sales, m.dim_products)
 
 
 def revenue_vs_recorded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, catalogue-price revenue beside the amounts recorded on the sales."""
     m = _models(spark, data_dir)
     return analysis.revenue_vs_recorded(m.monthly_revenue, m.stg_sales)
 
@@ -218,6 +233,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_tests(m: SalesModels):
+    """The declared not-NULL tests as (relation, name, columns)."""
     return [
         (m.stg_products, "stg_products", ["product_id"]),
         (m.stg_sales, "stg_sales", ["order_id"]),
@@ -228,24 +244,29 @@ def not_null_tests(m: SalesModels):
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact values outside the accepted range, one row per value."""
     return quality.out_of_range(_models(spark, data_dir).fct_sales, "order_id",
                                 ["quantity", "unit_price", "total_amt"])
 
 
 def check_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lines below zero."""
     return quality.negative_values(_models(spark, data_dir).fct_revenue, "order_id", "revenue")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose product id names no product in the dimension."""
     m = _models(spark, data_dir)
     return quality.orphans(m.fct_sales, m.dim_products, "product_id", ["order_id", "product_id"])
 
 
 def check_unique_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged order ids seen more than once, with their counts."""
     return quality.repeated_keys(_models(spark, data_dir).stg_sales, "order_id")
 
 
 def check_unique_product_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension keys with more than one row, with their counts."""
     return quality.repeated_keys(_models(spark, data_dir).dim_products, "product_id")
 
 
@@ -257,12 +278,14 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of both raw tables from their newest update time at as_of."""
     m = _models(spark, data_dir)
     return quality.source_freshness([("raw_products", m.raw_products), ("raw_sales", m.raw_sales)],
                                     as_of=m.as_of)
 
 
 def epoch_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of both raw tables when update times are read as rescaled epoch seconds."""
     m = _models(spark, data_dir)
     return quality.rescaled_freshness([("raw_products", m.raw_products), ("raw_sales", m.raw_sales)],
                                       as_of=m.as_of)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake import schemas
 from shoplake.functions.time import ts_literal
 from shoplake.operators import quality
+from shoplake.operators.joins import materialize
 from shoplake.plans import marts, publish, staging
 from shoplake.sources import landing
 from shoplake.sources.raw_load import DEFAULT_AS_OF, FILE, RawLoad, load_raw_products, load_raw_sales
@@ -183,3 +184,31 @@ def published_counts(spark: SparkSession, relations=PUBLISHED) -> DataFrame:
             F.lit(name).alias("relation"), F.lit(kind).alias("kind"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def load_landing_folder(spark: SparkSession, landing_root: str, warehouse_root: str,
+                        as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Reload raw.raw_products and raw.raw_sales from every file of a real landing folder.
+
+    Returns the load report: one row per matched landed file, loaded or skipped.
+    """
+    from shoplake.plans.models import SalesModels
+
+    models = SalesModels.from_landing(spark, landing_root, as_of)
+    scan = landing.stage_scan(models.listing, [models.product_feed, *models.sale_feeds])
+    report = landing.load_report(scan, [models.raw_products_load, models.raw_sales_load])
+    publish.publish_table(spark, models.raw_products, "raw", "raw_products", warehouse_root)
+    publish.publish_table(spark, models.raw_sales, "raw", "raw_sales", warehouse_root)
+    return report
+
+
+def nightly_from_landing(spark: SparkSession, landing_root: str, warehouse_root: str,
+                         as_of: str | dt.datetime = DEFAULT_AS_OF, fail_on_tests: bool = False) -> dict:
+    """Load a landing folder, gate on freshness, publish the models, then test them.
+
+    Returns the load report, the test report and the published row counts.
+    """
+    loads = materialize(load_landing_folder(spark, landing_root, warehouse_root, as_of), "load-report")
+    tests = build_marts(spark, spark.table("raw.raw_products"), spark.table("raw.raw_sales"),
+                        warehouse_root, as_of, report_only=not fail_on_tests)
+    return {"loads": loads, "tests": tests, "published": published_counts(spark)}

@@ -34,7 +34,7 @@ def _products(ids, prices, upper=False):
     return pa.table(cols)
 
 
-def test_landing_folder_load(spark, tmp_path):
+def _landing(tmp_path):
     # Every file below is made up for the test.
     root = tmp_path / "landing"
     p = root / "raw" / "raw_products"
@@ -56,7 +56,11 @@ def test_landing_folder_load(spark, tmp_path):
     _write(s / "2025-01-31" / "RAW_SALES_EXPORT_20250131_070000.parquet", as_text(text))
     bad_text = dict(text, QTY=["N/A"])
     _write(s / "2025-03-02" / "RAW_SALES_EXPORT_20250302_110000.parquet", as_text(bad_text))
+    return root
+
 
+def test_landing_folder_load(spark, tmp_path):
+    root = _landing(tmp_path)
     m = SalesModels.from_landing(spark, str(root), as_of="2025-04-01 00:00:00")
     products = sorted((r.id, None if r.price is None else str(r.price), r.rating) for r in m.raw_products.collect())
     assert products == [(1, "1.01", "{'rate': 4}"), (1, "2.50", None), (2, "20.00", "{'rate': 4}"), (3, None, None)]
@@ -73,3 +77,24 @@ def test_landing_folder_load(spark, tmp_path):
                        "RAW_SALES_EXPORT_20250302_110000.parquet": "bad_value"}
     times = {r.source_file.rsplit("/", 1)[1]: r.extracted_at for r in m.product_feed.collect()}
     assert times["raw_products_20250201_010000.parquet"] == dt.datetime(2025, 2, 1, 1, 0)
+
+
+def test_nightly_over_landing_folder(spark, tmp_path):
+    from shoplake.plans import jobs
+    root = _landing(tmp_path)
+    result = jobs.nightly_from_landing(spark, str(root), str(tmp_path / "warehouse"), "2025-01-20 00:00:00")
+    status = {r.file_path.rsplit("/", 1)[1]: (r.status, r.rows_loaded) for r in result["loads"].collect()}
+    assert status["raw_products_20250101_010000.parquet"] == ("loaded", 2)
+    assert status["raw_products_20250301_010000.parquet"] == ("skipped", 0)
+    assert result["tests"].count() == 15
+    counts = {r.relation: r.row_count for r in result["published"].collect()}
+    assert counts["raw.raw_products"] == 4 and counts["raw.raw_sales"] == 3
+    assert counts["analytics.fct_sales"] == 3
+
+
+def test_command_line_stops_on_stale_sources(tmp_path):
+    from shoplake.__main__ import main
+    root = _landing(tmp_path)
+    code = main(["nightly", "--landing", str(root), "--warehouse", str(tmp_path / "w"),
+                 "--as-of", "2030-01-01 00:00:00"])
+    assert code == 1

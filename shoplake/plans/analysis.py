@@ -3,7 +3,7 @@ duplicate landings and category checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplake.functions.money import line_revenue
 from shoplake.functions.time import month_bucket
@@ -25,15 +25,22 @@ def growth_percent(current: Column, previous: Column) -> Column:
 def with_mom_growth(monthly: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Add mom_growth_percentage against the calendar month just before, within each group.
 
-    Each group holds one row per month, so the window partitions stay small.
+    Each row is joined to the row of the previous calendar month in the same group
+    (NULL group values match each other), so a missing month gives NULL growth
+    rather than growth against an older month. Both sides hold one row per month
+    and group, so the join is small.
     """
-    w = Window.partitionBy(*group_cols).orderBy(F.col("order_month").asc_nulls_last())
-    prev_month = F.lag("order_month").over(w)
-    prev_total = F.lag("total_revenue").over(w)
-    adjacent = (F.col("order_month").isNotNull()
-                & (prev_month == F.add_months(F.col("order_month"), -1)))
-    growth = F.when(adjacent, growth_percent(F.col("total_revenue"), prev_total))
-    return monthly.withColumn("mom_growth_percentage", growth.cast("decimal(38,2)"))
+    prev = monthly.select(
+        *[F.col(c).alias(f"_prev_{c}") for c in group_cols],
+        F.add_months("order_month", 1).alias("_next_month"),
+        F.col("total_revenue").alias("_prev_total"),
+    )
+    cond = monthly["order_month"] == prev["_next_month"]
+    for c in group_cols:
+        cond = cond & monthly[c].eqNullSafe(prev[f"_prev_{c}"])
+    joined = monthly.join(prev, cond, "left")
+    growth = growth_percent(F.col("total_revenue"), F.col("_prev_total"))
+    return joined.select(*monthly.columns, growth.cast("decimal(38,2)").alias("mom_growth_percentage"))
 
 
 def monthly_category_revenue(stg_sales: DataFrame, stg_products: DataFrame) -> DataFrame:

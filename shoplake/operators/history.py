@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.keys import surrogate_key
 from shoplake.functions.time import ts_literal
-from shoplake.operators.joins import join_small, materialize
+from shoplake.operators.joins import SmallSide, join_small, materialize, small_side
 
 
 def _same(a: str, b: str, columns: Sequence[str]) -> Column:
@@ -41,13 +41,15 @@ def version_id(key: str) -> Column:
     return surrogate_key(F.col(key), F.date_format("valid_from", "yyyy-MM-dd HH:mm:ss"))
 
 
-def history_from_runs(current: DataFrame, runs: DataFrame, key: str, check_cols: Sequence[str],
+def history_from_runs(current: DataFrame, runs: DataFrame | SmallSide, key: str, check_cols: Sequence[str],
                       value_cols: Sequence[str], close_missing: bool = True) -> DataFrame:
     """History after every run, in one pass.
 
     current: one row per (run_idx, key) with ``value_cols``; runs: (run_idx, run_time)
-    for every run, including runs in which no key appears. run_idx counts 1, 2, ...
+    for every run, including runs in which no key appears (one row per run, so a
+    small side). run_idx counts 1, 2, ...
     """
+    runs_side = runs if isinstance(runs, SmallSide) else small_side(runs)
     w = Window.partitionBy(key).orderBy("run_idx")
     prev_idx = F.lag("run_idx").over(w)
     changed = F.lit(False)
@@ -65,8 +67,8 @@ def history_from_runs(current: DataFrame, runs: DataFrame, key: str, check_cols:
     versions = versions.select(key, "_version", "_last", F.col("_open.run_time").alias("valid_from"),
                                *[F.col(f"_open.{c}").alias(c) for c in value_cols])
     if close_missing:
-        next_run = runs.select((F.col("run_idx") - 1).alias("_last"), F.col("run_time").alias("valid_to"))
-        versions = join_small(versions, next_run, "_last", "left")
+        next_run = runs_side.df.select((F.col("run_idx") - 1).alias("_last"), F.col("run_time").alias("valid_to"))
+        versions = join_small(versions, SmallSide(next_run, runs_side.fits), "_last", "left")
     else:
         versions = versions.withColumn(
             "valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("_version")))

@@ -11,9 +11,10 @@ execution splits skewed partitions of the large side.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from shoplake.session import scratch_dir
 
@@ -24,10 +25,21 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute ``df`` once, write it to the shared checkpoint folder and read it back."""
+    return materialize_counted(df, purpose)[0]
+
+
+def materialize_counted(df: DataFrame, purpose: str = "stage", **counts: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, also returning row counts observed during the same write.
+
+    The result holds ``rows`` (all rows) plus one entry per keyword aggregate, for
+    example ``rejected=F.count_if(...)``; no separate counting job is run.
+    """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    observation = Observation(f"{purpose}-{uuid.uuid4().hex[:8]}")
+    metrics = [F.count(F.lit(1)).alias("rows"), *[agg.alias(name) for name, agg in counts.items()]]
+    df.observe(observation, *metrics).write.parquet(path)
+    return spark.read.parquet(path), dict(observation.get)
 
 
 @dataclass(frozen=True)
@@ -47,8 +59,10 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, write: boo
     With ``write`` the side is first materialized; pass ``write=False`` when it is
     a filter or projection of an already materialized (or cheap) relation.
     """
-    small = materialize(df, "small-side") if write else df
-    return SmallSide(small, small.count() <= max_rows)
+    if write:
+        small, counts = materialize_counted(df, "small-side")
+        return SmallSide(small, counts["rows"] <= max_rows)
+    return SmallSide(df, df.count() <= max_rows)
 
 
 def checked_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:

@@ -51,6 +51,26 @@ def not_null_report(tests: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> Da
     return out
 
 
+def relation_failures(relation: DataFrame, relation_name: str, not_null: Sequence[str] = (),
+                      in_range: Sequence[str] = (), negative: Sequence[str] = (),
+                      low=RANGE_MIN, high=RANGE_MAX) -> DataFrame:
+    """Failure counts of several column tests on one relation, taken in a single scan.
+
+    Returns (test_name, relation, column_name, failures) with one row per test:
+    not_null (NULL rows), accepted_range (values outside [low, high], NULL passes)
+    and assert_negative_revenue (values below zero, NULL passes).
+    """
+    tests = ([("not_null", c, F.col(c).isNull()) for c in not_null]
+             + [("accepted_range", c, ~F.col(c).between(low, high)) for c in in_range]
+             + [("assert_negative_revenue", c, F.col(c) < 0) for c in negative])
+    counts = relation.agg(*[F.count_if(cond).alias(f"t{i}") for i, (_, _, cond) in enumerate(tests)])
+    rows = ", ".join(f"'{name}', '{col}', `t{i}`" for i, (name, col, _) in enumerate(tests))
+    return counts.select(
+        F.expr(f"stack({len(tests)}, {rows}) as (test_name, column_name, failures)")
+    ).select("test_name", F.lit(relation_name).alias("relation"), "column_name",
+             F.col("failures").cast("bigint"))
+
+
 def out_of_range(df: DataFrame, key: str, columns: Sequence[str], low=RANGE_MIN, high=RANGE_MAX) -> DataFrame:
     """(key, column_name, value) for each value outside [low, high]; NULL passes."""
     long = df.select(

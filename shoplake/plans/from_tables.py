@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
+from shoplake.operators.joins import materialize
 from shoplake.operators.metrics import metric, metric_totals
 from shoplake.plans import analysis, generate, history, jobs, marts, publish
 from shoplake.plans.models import SalesModels
@@ -118,13 +119,13 @@ def dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with each sale priced once, at its product's newest version."""
     m = _models(spark, data_dir)
-    return marts.monthly_revenue_at_latest(m.stg_sales, m.latest_products)
+    return marts.monthly_revenue_at_latest(m.stg_sales, m.latest_products_side)
 
 
 def monthly_revenue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue over deduplicated sales, priced at each product's newest version."""
     m = _models(spark, data_dir)
-    return marts.monthly_revenue_at_latest(m.dedup_sales, m.latest_products)
+    return marts.monthly_revenue_at_latest(m.dedup_sales, m.latest_products_side)
 
 
 # Metrics ---------------------------------------------------------------------
@@ -169,20 +170,20 @@ def mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue-price revenue per calendar month and product category."""
     m = _models(spark, data_dir)
-    return analysis.monthly_category_revenue(m.stg_sales, m.stg_products)
+    return analysis.monthly_category_revenue(m.stg_sales, m.stg_products_side)
 
 
 def category_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month revenue growth within each product category."""
     m = _models(spark, data_dir)
-    return analysis.with_mom_growth(analysis.monthly_category_revenue(m.stg_sales, m.stg_products),
+    return analysis.with_mom_growth(analysis.monthly_category_revenue(m.stg_sales, m.stg_products_side),
                                     ("category",))
 
 
 def sales_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined sale rows and catalogue-price sales per product price tier."""
     m = _models(spark, data_dir)
-    return analysis.sales_by_price_level(m.stg_sales, m.dim_products)
+    return analysis.sales_by_price_level(m.stg_sales, m.dim_products_side)
 
 
 def revenue_vs_recorded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +312,7 @@ def products_as_of(spark: SparkSession, data_dir: str, point_in_time: str = "202
 def sales_at_historical_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged sales priced at the product version valid at the time of sale."""
     m = _models(spark, data_dir)
-    return history.sales_at_historical_price(m.stg_sales, m.product_history)
+    return history.sales_at_historical_price(m.stg_sales, m.product_history_side)
 
 
 # Catalogue CSV and generated sales -------------------------------------------------
@@ -415,7 +416,14 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All nineteen data tests (declared and described) over the models."""
+    """All nineteen data tests (declared and described) over the models.
+
+    Staged sales are written once, as a build would publish them, so the tests
+    read them instead of re-validating the landed sales for every test.
+    """
     m = _models(spark, data_dir)
-    return jobs.declared_tests(m.stg_products, m.stg_sales, m.dim_products, m.fct_sales, m.fct_revenue).unionByName(
-        jobs.described_tests(m.stg_sales, m.dim_products, m.fct_sales))
+    stg = materialize(m.stg_sales, "stg-sales")
+    fct = marts.fct_sales(stg)
+    revenue = marts.fct_revenue(stg, m.stg_products_side)
+    return jobs.declared_tests(m.stg_products, stg, m.dim_products, fct, revenue).unionByName(
+        jobs.described_tests(stg, m.dim_products_side.df, fct))

@@ -10,7 +10,7 @@ from shoplake.functions.money import line_revenue
 from shoplake.functions.time import ts_literal
 from shoplake.operators.dedup import asc_nulls_first, keep_first
 from shoplake.operators.history import HistoryStore, history_from_runs
-from shoplake.operators.joins import checked_small
+from shoplake.operators.joins import SmallSide, small_side
 from shoplake.operators.ordinal import global_ordinal
 from shoplake.plans.staging import PRODUCT_TIE_ORDER, stage_product_rows
 from shoplake.sources.raw_load import FILE
@@ -54,12 +54,10 @@ def product_history(traced_products: DataFrame, as_of: str | dt.datetime = "2026
                     close_missing: bool = True) -> DataFrame:
     """Type-2 product history after every accepted extract, built in one pass."""
     staged = current_products(traced_products, as_of)
-    runs = product_runs(traced_products)
-    small_runs, fits = checked_small(runs)
-    current = staged.join(F.broadcast(small_runs) if fits else small_runs,
-                          staged[FILE] == small_runs["_file"], "inner")
+    runs = small_side(product_runs(traced_products))
+    current = staged.join(runs.for_join(), staged[FILE] == runs.df["_file"], "inner")
     current = current.select(HISTORY_KEY, *HISTORY_VALUE_COLS, "run_idx", "run_time")
-    return history_from_runs(current, runs.select("run_idx", "run_time"), HISTORY_KEY,
+    return history_from_runs(current, SmallSide(runs.df.select("run_idx", "run_time"), runs.fits), HISTORY_KEY,
                              HISTORY_CHECK_COLS, HISTORY_VALUE_COLS, close_missing)
 
 
@@ -70,10 +68,16 @@ def products_as_of(history: DataFrame, point_in_time: str | dt.datetime = "2026-
     return history.where(live).select("product_id", "product_name", "price", "category", "valid_from")
 
 
-def sales_at_historical_price(stg_sales: DataFrame, history: DataFrame) -> DataFrame:
-    """Each staged sale priced at the product version valid when it was sold (or NULL)."""
-    versions, fits = checked_small(
-        history.select(F.col("product_id").alias("_pid"), "valid_from", "valid_to", F.col("price").alias("_price")))
+def sales_at_historical_price(stg_sales: DataFrame, history: DataFrame | SmallSide) -> DataFrame:
+    """Each staged sale priced at the product version valid when it was sold (or NULL).
+
+    ``history`` is small (one row per product version); pass a ``SmallSide`` when its
+    size is already known, otherwise it is written and counted first.
+    """
+    side = history if isinstance(history, SmallSide) else small_side(history)
+    fits = side.fits
+    versions = side.df.select(F.col("product_id").alias("_pid"), "valid_from", "valid_to",
+                              F.col("price").alias("_price"))
     s = stg_sales.select("order_id", "product_id", "dt_ordered", "quantity")
     cond = ((s["product_id"] == versions["_pid"])
             & (versions["valid_from"] <= s["dt_ordered"])

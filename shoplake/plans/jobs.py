@@ -93,25 +93,22 @@ def _union(feeds: list[DataFrame]) -> DataFrame:
 
 def declared_tests(stg_products: DataFrame, stg_sales: DataFrame, dim_products: DataFrame,
                    fct_sales: DataFrame, fct_revenue: DataFrame) -> DataFrame:
-    """The fifteen declared data tests: eleven not-NULL, three accepted-range, negative revenue."""
-    not_null = quality.not_null_report([
-        (stg_products, "stg_products", ["product_id"]),
-        (stg_sales, "stg_sales", ["order_id"]),
-        (dim_products, "dim_products", ["product_id", "product_name", "price"]),
-        (fct_sales, "fct_sales", ["order_id", "product_id", "customer_id", "quantity", "unit_price", "total_amt"]),
-    ]).select(F.lit("not_null").alias("test_name"), "relation", "column_name", F.col("null_rows").alias("failures"))
-    ranged = (quality.out_of_range(fct_sales, "order_id", ["quantity", "unit_price", "total_amt"])
-              .groupBy("column_name").agg(F.count(F.lit(1)).alias("failures")))
-    range_cols = fct_sales.sparkSession.createDataFrame(
-        [("quantity",), ("unit_price",), ("total_amt",)], "column_name string")
-    ranged = range_cols.join(ranged, "column_name", "left").select(
-        F.lit("accepted_range").alias("test_name"), F.lit("fct_sales").alias("relation"), "column_name",
-        F.coalesce("failures", F.lit(0)).alias("failures"))
-    negative = quality.negative_values(fct_revenue, "order_id", "revenue").agg(
-        F.count(F.lit(1)).alias("failures")).select(
-        F.lit("assert_negative_revenue").alias("test_name"), F.lit("fct_revenue").alias("relation"),
-        F.lit("revenue").alias("column_name"), "failures")
-    return _with_status(not_null.unionByName(ranged).unionByName(negative))
+    """The fifteen declared data tests: eleven not-NULL, three accepted-range, negative revenue.
+
+    Every relation is scanned once: all of its column tests share one aggregate.
+    """
+    report = (
+        quality.relation_failures(stg_products, "stg_products", not_null=["product_id"])
+        .unionByName(quality.relation_failures(stg_sales, "stg_sales", not_null=["order_id"]))
+        .unionByName(quality.relation_failures(dim_products, "dim_products",
+                                               not_null=["product_id", "product_name", "price"]))
+        .unionByName(quality.relation_failures(
+            fct_sales, "fct_sales",
+            not_null=["order_id", "product_id", "customer_id", "quantity", "unit_price", "total_amt"],
+            in_range=["quantity", "unit_price", "total_amt"]))
+        .unionByName(quality.relation_failures(fct_revenue, "fct_revenue", negative=["revenue"]))
+    )
+    return _with_status(report)
 
 
 def described_tests(stg_sales: DataFrame, dim_products: DataFrame, fct_sales: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from shoplake.functions.money import line_revenue, price_level
 from shoplake.functions.time import month_bucket
 from shoplake.operators.dedup import asc_nulls_first, keep_first
-from shoplake.operators.joins import join_small, small_side
+from shoplake.operators.joins import SmallSide, join_small, small_side
 
 
 def dim_products(stg_products: DataFrame) -> DataFrame:
@@ -28,14 +28,17 @@ def fct_sales(stg_sales: DataFrame) -> DataFrame:
     return stg_sales.drop("dbt_updated_at")
 
 
-def sales_with_products(sales: DataFrame, products: DataFrame, product_cols: tuple[str, ...]) -> DataFrame:
+def sales_with_products(sales: DataFrame, products: DataFrame | SmallSide,
+                        product_cols: tuple[str, ...]) -> DataFrame:
     """Each sale once per product version with the same non-NULL product_id, unmatched sales once.
 
-    ``products`` is a dimension (materialized by the caller, or cheap to recompute);
-    it is counted, not rewritten, before the broadcast decision.
+    ``products`` is a dimension: a ``SmallSide`` whose size was checked when it was
+    written, or a DataFrame (materialized by the caller, or cheap to recompute) that
+    is counted before the broadcast decision. Only the needed columns are broadcast.
     """
-    dim = products.where(F.col("product_id").isNotNull()).select("product_id", *product_cols)
-    return join_small(sales, small_side(dim, write=False), "product_id", "left")
+    side = products if isinstance(products, SmallSide) else small_side(products, write=False)
+    dim = side.df.where(F.col("product_id").isNotNull()).select("product_id", *product_cols)
+    return join_small(sales, SmallSide(dim, side.fits), "product_id", "left")
 
 
 def fct_revenue(stg_sales: DataFrame, stg_products: DataFrame) -> DataFrame:

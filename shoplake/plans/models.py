@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators.joins import materialize
+from shoplake.operators.joins import DEFAULT_BROADCAST_ROWS, SmallSide, materialize, materialize_counted
 from shoplake.plans import history, marts, staging
 from shoplake.sources.raw_load import DEFAULT_AS_OF, RawLoad, load_raw_products, load_raw_sales
 from shoplake import schemas
@@ -69,8 +69,14 @@ class SalesModels:
         return self.raw_sales_load.rows
 
     @cached_property
+    def stg_products_side(self) -> SmallSide:
+        """Staged products, written once, with their size checked for broadcasting."""
+        df, counts = materialize_counted(staging.stg_products(self.raw_products, self.as_of), "stg-products")
+        return SmallSide(df, counts["rows"] <= DEFAULT_BROADCAST_ROWS)
+
+    @property
     def stg_products(self) -> DataFrame:
-        return materialize(staging.stg_products(self.raw_products, self.as_of))
+        return self.stg_products_side.df
 
     @cached_property
     def stg_sales(self) -> DataFrame:
@@ -80,13 +86,17 @@ class SalesModels:
     def dim_products(self) -> DataFrame:
         return marts.dim_products(self.stg_products)
 
+    @property
+    def dim_products_side(self) -> SmallSide:
+        return SmallSide(self.dim_products, self.stg_products_side.fits)
+
     @cached_property
     def fct_sales(self) -> DataFrame:
         return marts.fct_sales(self.stg_sales)
 
     @cached_property
     def fct_revenue(self) -> DataFrame:
-        return marts.fct_revenue(self.stg_sales, self.stg_products)
+        return marts.fct_revenue(self.stg_sales, self.stg_products_side)
 
     @cached_property
     def monthly_revenue(self) -> DataFrame:
@@ -94,19 +104,30 @@ class SalesModels:
 
     @cached_property
     def sales_by_category(self) -> DataFrame:
-        return marts.sales_by_category(self.stg_sales, self.stg_products)
+        return marts.sales_by_category(self.stg_sales, self.stg_products_side)
 
     @cached_property
+    def latest_products_side(self) -> SmallSide:
+        df, counts = materialize_counted(marts.latest_products(self.stg_products), "latest-products")
+        return SmallSide(df, counts["rows"] <= DEFAULT_BROADCAST_ROWS)
+
+    @property
     def latest_products(self) -> DataFrame:
-        return materialize(marts.latest_products(self.stg_products))
+        return self.latest_products_side.df
 
     @cached_property
     def dedup_sales(self) -> DataFrame:
         return marts.dedup_sales(self.stg_sales)
 
     @cached_property
+    def product_history_side(self) -> SmallSide:
+        df, counts = materialize_counted(history.product_history(self.raw_products_load.traced_rows, self.as_of),
+                                         "product-history")
+        return SmallSide(df, counts["rows"] <= DEFAULT_BROADCAST_ROWS)
+
+    @property
     def product_history(self) -> DataFrame:
-        return materialize(history.product_history(self.raw_products_load.traced_rows, self.as_of))
+        return self.product_history_side.df
 
     @cached_property
     def product_history_no_deletes(self) -> DataFrame:

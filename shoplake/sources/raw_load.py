@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from shoplake import schemas
 from shoplake.functions.time import ts_literal
-from shoplake.operators.joins import join_small, materialize, small_side
+from shoplake.operators.joins import DEFAULT_BROADCAST_ROWS, SmallSide, join_small, materialize_counted
 from shoplake.sources.conform import bad_value_count, conform_columns
 from shoplake.sources.tables import find_column
 
@@ -81,8 +81,10 @@ def load_raw(feeds: list[DataFrame], target: T.StructType, load_time_col: str,
     validated = parts[0][0]
     for p, _ in parts[1:]:
         validated = validated.unionByName(p)
-    files = materialize(file_status(validated), "file-status")
-    rejected = small_side(files.where(F.col("status") == "rejected").select(FILE), write=False)
+    files, counts = materialize_counted(file_status(validated), "file-status",
+                                        rejected=F.count_if(F.col("bad_values") > 0))
+    rejected = SmallSide(files.where(F.col("status") == "rejected").select(FILE),
+                         counts["rejected"] <= DEFAULT_BROADCAST_ROWS)
     traced = join_small(validated, rejected, FILE, "left_anti").select(*names, FILE, *keep)
     rejected_rows = join_small(validated, rejected, FILE, "left_semi").select(*names, FILE)
     return RawLoad(rows=traced.select(*names), files=files, rejected_rows=rejected_rows,

@@ -25,7 +25,8 @@ def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else str(v)
+        # Compare at two places; adding zero turns a negative zero into zero.
+        return str((v + 0).quantize(decimal.Decimal("0.01")))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):

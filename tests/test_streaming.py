@@ -72,3 +72,35 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     log = spark.read.parquet(f"{root}/state/_commits").collect()
     assert sorted((r.batch_id, r.bucket) for r in log) == [(0, 0), (0, 1), (1, 1)]
     assert sorted(r.sales_id for r in state.read().collect()) == [1, 15, 16]
+
+
+def _forget_last_commit(ckpt):
+    """Make the checkpoint look as if the job died after its last batch wrote its output."""
+    import os
+    commits = sorted(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+    for name in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    return commits[-1]
+
+
+def test_replayed_batches_do_not_repeat(spark, tmp_path):
+    root = str(tmp_path)
+    landing = f"{root}/landing"
+    t1 = T0
+    for i, name in enumerate(("a", "b", "c")):
+        _land(spark, landing, name, [_sale(10 * i + 1, 1, 5.0, t1), _sale(10 * i + 2, 2, 6.0, t1)], extracted_at=t1)
+    append = (spark, landing, schemas.SALE_FILE, schemas.RAW_SALES, schemas.RAW_SALES_LOAD_TIME,
+              f"{root}/out", f"{root}/rej", f"{root}/ckpt-a")
+    incremental.incremental_append(*append, max_files_per_trigger=1)
+    before = incremental.read_batches(spark, f"{root}/out", schemas.RAW_SALES).collect()
+    assert _forget_last_commit(f"{root}/ckpt-a") == 2
+    incremental.incremental_append(*append, max_files_per_trigger=1)
+    after = incremental.read_batches(spark, f"{root}/out", schemas.RAW_SALES).collect()
+    assert len(before) == 6 and not diff(after, before)
+
+    upsert = (spark, landing, f"{root}/state", f"{root}/q", f"{root}/r", f"{root}/ckpt-u")
+    first = incremental.incremental_upsert_sales(*upsert, max_files_per_trigger=1, bucket_width=5).read().collect()
+    _forget_last_commit(f"{root}/ckpt-u")
+    again = incremental.incremental_upsert_sales(*upsert, max_files_per_trigger=1, bucket_width=5).read().collect()
+    assert len(first) == 6 and not diff(again, first)

@@ -30,12 +30,18 @@ def _models(spark: SparkSession, data_dir: str) -> SalesModels:
 # Raw layer -----------------------------------------------------------------
 
 def raw_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw products from every accepted landed product file."""
+    """Typed raw products from every accepted landed product file.
+
+    Published as table raw.raw_products by ``jobs.extract_load`` / ``jobs.load_landing_folder``; rejected files are in ``SalesModels.raw_products_load.files``.
+    """
     return _models(spark, data_dir).raw_products
 
 
 def raw_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw sales from every accepted landed sales file, both export formats."""
+    """Typed raw sales from every accepted landed sales file, both export formats.
+
+    Published as table raw.raw_sales by ``jobs.extract_load`` / ``jobs.load_landing_folder``; rejected files are in ``SalesModels.raw_sales_load.files``.
+    """
     return _models(spark, data_dir).raw_sales
 
 
@@ -72,37 +78,58 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 # Staging and marts ----------------------------------------------------------
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged products: one row per product and update time, upper-cased names, build time."""
+    """Staged products: one row per product and update time, upper-cased names, build time.
+
+    Published as table staging.stg_products by ``build_marts``.
+    """
     return _models(spark, data_dir).stg_products
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged sales: every raw sale with a hashed order id, renamed, amounts zero-filled."""
+    """Staged sales: every raw sale with a hashed order id, renamed, amounts zero-filled.
+
+    Published as table staging.stg_sales by ``build_marts``.
+    """
     return _models(spark, data_dir).stg_sales
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product dimension: staged versions with a price tier, without the audit column."""
+    """Product dimension: staged versions with a price tier, without the audit column.
+
+    Published as table analytics.dim_products by ``build_marts``.
+    """
     return _models(spark, data_dir).dim_products
 
 
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales fact: the staged sale rows without the audit column."""
+    """Sales fact: the staged sale rows without the audit column.
+
+    Published as table analytics.fct_sales by ``build_marts``.
+    """
     return _models(spark, data_dir).fct_sales
 
 
 def fct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per sale line at catalogue price, once per matching product version."""
+    """Revenue per sale line at catalogue price, once per matching product version.
+
+    Published as view analytics.fct_revenue by ``build_marts`` / ``publish_view``.
+    """
     return _models(spark, data_dir).fct_revenue
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue-price revenue per calendar month of the sale, ascending by month."""
+    """Catalogue-price revenue per calendar month of the sale, ascending by month.
+
+    Published as view analytics.vw_mom_revenue by ``build_marts`` / ``publish_view``.
+    """
     return _models(spark, data_dir).monthly_revenue
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue-price sales per product category; unmatched sales in the NULL category."""
+    """Catalogue-price sales per product category; unmatched sales in the NULL category.
+
+    Published as view analytics.vw_sales_by_prod_ctgry by ``build_marts`` / ``publish_view``.
+    """
     return _models(spark, data_dir).sales_by_category
 
 

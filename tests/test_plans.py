@@ -12,7 +12,9 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ["fct_revenue", "monthly_revenue", "sales_by_category", "dedup_sales",
                                   "check_relationships", "sales_at_historical_price", "csv_scan",
-                                  "duplicate_landings", "metric_grand_totals"])
+                                  "duplicate_landings", "metric_grand_totals", "revenue_vs_recorded_amount",
+                                  "mom_growth", "category_mom_growth", "check_category_values",
+                                  "skip_bad_files", "data_test_report", "null_counts"])
 def test_no_python_or_cartesian(spark, name):
     plan = _plan(getattr(from_tables, name)(spark, data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):

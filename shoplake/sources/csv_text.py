@@ -101,16 +101,34 @@ def parse_catalog(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> D
     data = records.where((F.col("record_line") > 1) & (F.col("record") != ""))
     schema = ", ".join(f"{c} string" for c in CATALOG_HEADER)
     fields = data.select("file_name", "record_line", F.from_csv("record", schema, CSV_READ_OPTIONS).alias("r"))
-    price = F.col("r.price")
+    return type_catalog_fields(fields.select("file_name", "record_line", "r.*"))
+
+
+def type_catalog_fields(fields: DataFrame) -> DataFrame:
+    """Typed catalogue columns from text fields: id as bigint, price only when a plain decimal."""
+    price = F.col("price")
     return fields.select(
-        "file_name", "record_line",
-        F.col("r.id").try_cast("bigint").alias("id"),
-        F.col("r.title").alias("title"),
+        *[c for c in fields.columns if c not in CATALOG_HEADER],
+        F.col("id").try_cast("bigint").alias("id"),
+        "title",
         F.when(price.rlike(PLAIN_DECIMAL), price.try_cast(schemas.MONEY)).alias("price"),
-        *[F.col(f"r.{c}").alias(c) for c in ("description", "category", "image", "rating")],
+        "description", "category", "image", "rating",
     )
 
 
+def read_catalog_files(spark, path: str) -> DataFrame:
+    """Typed product records from catalogue CSV files (header line, RFC 4180 quoting).
+
+    Quoted line breaks need ``multiLine``, which reads each file in one task; for
+    very large files, load them as numbered lines and use ``parse_catalog``.
+    """
+    schema = ", ".join(f"{c} string" for c in CATALOG_HEADER)
+    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+           .option("header", "true").option("multiLine", "true").csv(path))
+    named = raw.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+    return type_catalog_fields(named.select("file_name", *CATALOG_HEADER))
+
+
 def catalog_headers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Files whose first record is not the expected catalogue header."""
     records = csv_records(lines.where(F.col("line_no") <= block_lines), block_lines)

@@ -57,3 +57,15 @@ def test_price_lookup_last_record_wins(spark):
     from shoplake.plans.generate import price_lookup
     got = {r.product_id: r.price for r in price_lookup(csv_text.parse_catalog(lines)).collect()}
     assert {k: (str(v) if v is not None else None) for k, v in got.items()} == {7: "2.00", 8: None}
+
+
+def test_catalog_files_read_like_lines(spark, tmp_path):
+    folder = data_dir("odd")
+    lines = spark.read.parquet(f"{folder}/catalog_csv.parquet")
+    files = defaultdict(list)
+    for r in sorted(lines.collect(), key=lambda r: (r.file_name, r.line_no)):
+        files[r.file_name].append(r.line)
+    for name, text in files.items():
+        (tmp_path / name).write_text("\n".join(text), encoding="utf-8")
+    got = csv_text.read_catalog_files(spark, str(tmp_path)).collect()
+    assert not diff(got, catalog_rows(files))

@@ -3,7 +3,7 @@ duplicate landings and category checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplake.functions.money import line_revenue
 from shoplake.functions.time import month_bucket
@@ -120,3 +120,36 @@ def late_landings(traced_sales: DataFrame) -> DataFrame:
         F.count_if(delay > LATE_AFTER_SECONDS).alias("late_rows"),
         F.max(F.expr("timestampdiff(SECOND, sale_date, extracted_at) div 86400")).alias("max_delay_days"),
     )
+
+
+def customer_revenue(stg_sales: DataFrame, stg_products) -> DataFrame:
+    """Joined sale rows and catalogue-price revenue per customer id (NULL is one group).
+
+    Sales are joined to every product version as in the revenue fact. A customer
+    holding a large share of sales is summed map-side like any other.
+    """
+    joined = sales_with_products(stg_sales.select("customer_id", "product_id", "quantity"), stg_products,
+                                 ("price",))
+    return joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.sum(line_revenue("quantity", "price")).cast("decimal(38,2)").alias("total_revenue"),
+    )
+
+
+def product_price_changes(history: DataFrame) -> DataFrame:
+    """Every price change in a type-2 product history.
+
+    One row per version whose price differs (NULL counts as a value) from the
+    product's previous version: the new version's valid_from, old and new price
+    and the change in percent (NULL when either price is NULL or the old one is zero).
+    Each product holds one row per version, so the window partitions stay small.
+    """
+    w = Window.partitionBy("product_id").orderBy("valid_from")
+    with_prev = history.select(
+        "product_id", "valid_from", F.col("price").alias("new_price"),
+        F.lag("price").over(w).alias("old_price"),
+        F.lag("valid_from").over(w).alias("_prev_from"),
+    )
+    changed = with_prev.where(F.col("_prev_from").isNotNull() & ~F.col("new_price").eqNullSafe(F.col("old_price")))
+    return changed.select("product_id", "valid_from", "old_price", "new_price",
+                          growth_percent(F.col("new_price"), F.col("old_price")).alias("change_percentage"))

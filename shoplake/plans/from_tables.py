@@ -224,6 +224,12 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.late_landings(_models(spark, data_dir).raw_sales_load.traced_rows)
 
 
+def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined sale rows and catalogue-price revenue per customer id."""
+    m = _models(spark, data_dir)
+    return analysis.customer_revenue(m.stg_sales, m.stg_products_side)
+
+
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales ids landed in two or more files, over all files whether accepted or not."""
     sale = read_table(spark, data_dir, "sale_feed").select(
@@ -336,6 +342,11 @@ def products_as_of(spark: SparkSession, data_dir: str, point_in_time: str = "202
     return history.products_as_of(_models(spark, data_dir).product_history, point_in_time)
 
 
+def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change in the product history, with the change in percent."""
+    return analysis.product_price_changes(_models(spark, data_dir).product_history)
+
+
 def sales_at_historical_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged sales priced at the product version valid at the time of sale."""
     m = _models(spark, data_dir)

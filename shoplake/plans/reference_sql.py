@@ -357,6 +357,9 @@ _DESCRIBED_TESTS = """
 """
 
 QUERIES_SQL.update({
+    "customer_revenue": """
+        SELECT s.customer_id, count(*) AS sale_rows, CAST(sum(s.quantity * p.price) AS DECIMAL(38,2)) AS total_revenue
+        FROM stg_sales s LEFT JOIN stg_products p ON s.product_id = p.product_id GROUP BY 1""",
     "late_landings": """
         WITH a AS (
           SELECT file_path, epoch_us(extracted_at) // 1000000 - epoch_us(sale_date) // 1000000 AS s0,

@@ -87,3 +87,23 @@ def test_nightly_counts(spark):
     assert counts["analytics.fct_sales"] == counts["staging.stg_sales"] == counts["raw.raw_sales"]
     assert counts["staging.stg_products"] == counts["analytics.dim_products"] == m.stg_products.count()
     assert counts["analytics.vw_mom_revenue"] == m.monthly_revenue.count()
+
+
+def test_price_changes_brute_force(spark):
+    from decimal import Decimal, ROUND_HALF_UP
+    folder = data_dir("sf0.01")
+    by_product = defaultdict(list)
+    for v in SalesModels.from_tables(spark, folder).product_history.collect():
+        by_product[v.product_id].append(v)
+    expected = []
+    for pid, versions in by_product.items():
+        versions.sort(key=lambda v: v.valid_from)
+        for prev, cur in zip(versions, versions[1:]):
+            if prev.price == cur.price:
+                continue
+            pct = None
+            if prev.price not in (None, 0) and cur.price is not None:
+                pct = (100 * (cur.price - prev.price) / prev.price).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            expected.append((pid, cur.valid_from, prev.price, cur.price, pct))
+    got = from_tables.product_price_changes(spark, folder).collect()
+    assert expected and not diff(got, expected)

@@ -30,10 +30,15 @@ BATCH_COL = "batch_id"
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, file_schema: T.StructType,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly landed Parquet files under ``landing_dir`` (any depth), tagged with their path."""
+                       max_files_per_trigger: int | None = None, name_glob: str = "*.parquet") -> DataFrame:
+    """Newly landed Parquet files under ``landing_dir`` (any depth), tagged with their path.
+
+    ``name_glob`` selects one export format by file name (for example
+    ``raw_sales_*.parquet``) where a prefix holds several; each format is read
+    by its own stream with its own physical schema.
+    """
     reader = spark.readStream.schema(file_schema).option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", "*.parquet")
+        "pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir).withColumn("source_file", F.col("_metadata.file_path"))
@@ -151,7 +156,7 @@ REJECTED_SCHEMA = T.StructType([T.StructField(FILE, T.StringType()), T.StructFie
 def incremental_append(spark: SparkSession, landing_dir: str, file_schema: T.StructType,
                        target: T.StructType, load_time_col: str, target_dir: str, rejected_dir: str,
                        checkpoint: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, name_glob: str = "*.parquet") -> None:
     """Append each new file's rows (target layout) to ``target_dir`` once; report rejected files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         load = load_raw([batch], target, load_time_col, as_of, keep=())
@@ -159,7 +164,7 @@ def incremental_append(spark: SparkSession, landing_dir: str, file_schema: T.Str
         rejected = load.files.where(F.col("status") == "rejected").select(FILE, "rows", "bad_values")
         _write_batch(rejected, rejected_dir, batch_id)
 
-    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger)
+    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger, name_glob)
     run_until_caught_up(stream, checkpoint, handle)
 
 
@@ -179,7 +184,7 @@ SALE_STATE = T.StructType([*schemas.RAW_SALES.fields, T.StructField("extracted_a
 def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: str, quarantine_dir: str,
                              rejected_dir: str, checkpoint: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
                              max_files_per_trigger: int | None = None,
-                             bucket_width: int = 1_000_000) -> BucketedState:
+                             bucket_width: int = 1_000_000, name_glob: str = "*.parquet") -> BucketedState:
     """Merge each new sales file into a current-state table keyed by sales_id (newest version wins).
 
     Only the sales_id ranges a file touches are read and rewritten.
@@ -198,15 +203,16 @@ def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: s
         merged = state.read(touched, before=batch_id).unionByName(keyed)
         state.commit(keep_first(merged, ["sales_id"], sale_version_order()), batch_id)
 
-    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger)
+    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger, name_glob)
     run_until_caught_up(stream, checkpoint, handle)
     return state
 
 
 def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, state_dir: str,
-                   rejected_dir: str, checkpoint: str, group_col: Callable[[DataFrame], object],
-                   group_name: str, total_name: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
-                   max_files_per_trigger: int | None = None) -> VersionedState:
+                   rejected_dir: str, checkpoint: str, group_col: Callable[[DataFrame], Column],
+                   group_name: str, group_type: T.DataType, total_name: str,
+                   as_of: str | dt.datetime = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
+                   name_glob: str = "*.parquet") -> VersionedState:
     """Keep catalogue-price sales totals per group up to date as sale files land.
 
     ``products`` is the staged product table (static); each sale counts once per
@@ -214,9 +220,7 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
     of their own group, however late they land.
     """
     dims = products.where(F.col("product_id").isNotNull()).select("product_id", "price", "category")
-    state_schema = T.StructType([T.StructField(group_name, T.DateType() if group_name == "order_month"
-                                               else T.StringType()),
-                                 T.StructField(total_name, schemas.AMOUNT)])
+    state_schema = T.StructType([T.StructField(group_name, group_type), T.StructField(total_name, schemas.AMOUNT)])
     state = VersionedState(spark, state_dir, state_schema)
     file_schema = schemas.SALE_FILE
 
@@ -233,6 +237,6 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
         totals = merged.groupBy(group_name).agg(F.sum(total_name).cast(schemas.AMOUNT).alias(total_name))
         state.commit(totals, batch_id)
 
-    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger)
+    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger, name_glob)
     run_until_caught_up(stream, checkpoint, handle)
     return state

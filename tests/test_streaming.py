@@ -104,3 +104,21 @@ def test_replayed_batches_do_not_repeat(spark, tmp_path):
     _forget_last_commit(f"{root}/ckpt-u")
     again = incremental.incremental_upsert_sales(*upsert, max_files_per_trigger=1, bucket_width=5).read().collect()
     assert len(first) == 6 and not diff(again, first)
+
+
+def test_one_stream_per_export_format(spark, tmp_path):
+    from shoplake.sources.landing_folder import SALE_TEXT_FILE
+    from tests.test_landing_folder import _landing
+    root = _landing(tmp_path)
+    typed = (spark, str(root / "raw" / "raw_sales"), schemas.SALE_FILE, schemas.RAW_SALES,
+             schemas.RAW_SALES_LOAD_TIME, f"{tmp_path}/typed", f"{tmp_path}/typed-rej", f"{tmp_path}/ckpt-t")
+    incremental.incremental_append(*typed, name_glob="raw_sales_*.parquet")
+    text = (spark, str(root / "raw" / "raw_sales"), SALE_TEXT_FILE, schemas.RAW_SALES,
+            schemas.RAW_SALES_LOAD_TIME, f"{tmp_path}/text", f"{tmp_path}/text-rej", f"{tmp_path}/ckpt-x")
+    incremental.incremental_append(*text, name_glob="RAW_SALES_EXPORT_*.parquet")
+    typed_rows = incremental.read_batches(spark, f"{tmp_path}/typed", schemas.RAW_SALES).collect()
+    text_rows = incremental.read_batches(spark, f"{tmp_path}/text", schemas.RAW_SALES).collect()
+    assert sorted(r.sales_id for r in typed_rows) == [10, 11]
+    assert [(r.sales_id, r.qty) for r in text_rows] == [(7, 4)]
+    rejected = incremental.read_batches(spark, f"{tmp_path}/text-rej", incremental.REJECTED_SCHEMA).collect()
+    assert len(rejected) == 1 and rejected[0].file_path.endswith("RAW_SALES_EXPORT_20250302_110000.parquet")

@@ -25,10 +25,12 @@ class SalesModels:
     """The raw, staging and mart relations built from the feeds of one landing area."""
 
     def __init__(self, product_feed: DataFrame, sale_feeds: list[DataFrame],
-                 as_of: str | dt.datetime = DEFAULT_AS_OF):
+                 as_of: str | dt.datetime = DEFAULT_AS_OF, expected_rows: DataFrame | None = None):
         self.product_feed = product_feed
         self.sale_feeds = sale_feeds
         self.as_of = as_of
+        # Footer row counts per landed file, when the feeds come from real files.
+        self.expected_rows = expected_rows
         self.listing: DataFrame | None = None
 
     @classmethod
@@ -48,17 +50,18 @@ class SalesModels:
         sales = landing_folder.read_landed(spark, listing, schemas.SALE_FILE, landing_folder.SALE_EXTRACT)
         text = landing_folder.read_landed(spark, listing, landing_folder.SALE_TEXT_FILE,
                                           landing_folder.SALE_TEXT_EXPORT)
-        models = cls(products, [sales, text], as_of)
+        expected = materialize(landing_folder.footer_rows(listing), "footer-rows")
+        models = cls(products, [sales, text], as_of, expected)
         models.listing = listing
         return models
 
     @cached_property
     def raw_products_load(self) -> RawLoad:
-        return load_raw_products(self.product_feed, self.as_of)
+        return load_raw_products(self.product_feed, self.as_of, self.expected_rows)
 
     @cached_property
     def raw_sales_load(self) -> RawLoad:
-        return load_raw_sales(self.sale_feeds, self.as_of)
+        return load_raw_sales(self.sale_feeds, self.as_of, self.expected_rows)
 
     @property
     def raw_products(self) -> DataFrame:

@@ -45,14 +45,16 @@ def stage_scan(listing: DataFrame, feeds: list[DataFrame]) -> DataFrame:
 
 
 def skipped_files(scan: DataFrame, loads: list[RawLoad]) -> DataFrame:
-    """Matched files a load skips: bad_value (an invalid value) or no_rows (nothing readable)."""
+    """Matched files a load skips: bad_value (an invalid value), incomplete (read only in
+    part) or no_rows (nothing readable)."""
     status = None
     for load in loads:
-        part = load.files.select(FILE, F.col("bad_values"))
+        part = load.files.select(FILE, F.col("bad_values"), F.col("incomplete"))
         status = part if status is None else status.unionByName(part)
     joined = join_small(scan, status, FILE, "left")
     bad = F.coalesce(F.col("bad_values"), F.lit(0))
-    reason = F.when(bad > 0, "bad_value").when(F.col("rows") == 0, "no_rows")
+    reason = (F.when(bad > 0, "bad_value").when(F.coalesce(F.col("incomplete"), F.lit(False)), "incomplete")
+              .when(F.col("rows") == 0, "no_rows"))
     return (
         joined.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())

@@ -80,3 +80,41 @@ def read_landed(spark: SparkSession, listing: DataFrame, file_schema: T.StructTy
     rows = spark.read.schema(file_schema).option("ignoreCorruptFiles", "true").parquet(*paths)
     source = landed_path(F.col("_metadata.file_path"))
     return rows.withColumn("source_file", source).withColumn("extracted_at", extract_time(source))
+
+
+def _footer_row_counts(batches):
+    import urllib.parse
+
+    import pandas as pd
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        counts = []
+        for uri in pdf["physical_path"]:
+            try:
+                if uri.startswith("file:"):
+                    fs, path = pafs.LocalFileSystem(), urllib.parse.unquote(urllib.parse.urlparse(uri).path)
+                else:
+                    fs, path = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_file(path) as handle:
+                    counts.append(pq.ParquetFile(handle).metadata.num_rows)
+            except Exception:
+                counts.append(None)
+        yield pd.DataFrame({"physical_path": pdf["physical_path"],
+                            "footer_rows": pd.array(counts, dtype="Int64")})
+
+
+def footer_rows(listing: DataFrame) -> DataFrame:
+    """Rows each landed Parquet file promises in its footer: (file_path, footer_rows).
+
+    Footers are read by the tasks (a few bytes per file), so the work is spread
+    like the listing. A landed path that is a folder of part files sums its parts;
+    an unreadable footer gives NULL, which never marks a file as incomplete.
+    """
+    parquet = listing.where(F.col("physical_path").endswith(".parquet")).select("file_path", "physical_path")
+    footers = parquet.select("physical_path").mapInPandas(_footer_row_counts,
+                                                           "physical_path string, footer_rows long")
+    per_part = parquet.join(footers, "physical_path")
+    return per_part.groupBy("file_path").agg(
+        F.when(F.count_if(F.col("footer_rows").isNull()) == 0, F.sum("footer_rows")).alias("footer_rows"))

@@ -62,27 +62,48 @@ def validate_feed(feed: DataFrame, target: T.StructType, fill: dict[str, Column]
     return out, [c.name for c in cols]
 
 
-def file_status(validated: DataFrame) -> DataFrame:
-    """Per landed file: row count, invalid values and loaded/rejected status."""
-    return (
-        validated.groupBy(FILE)
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_bad").cast("bigint").alias("bad_values"))
-        .withColumn("status", F.when(F.col("bad_values") > 0, "rejected").otherwise("loaded"))
-    )
+def file_status(validated: DataFrame, expected_rows: DataFrame | None = None,
+                content_cols: list[str] | None = None) -> DataFrame:
+    """Per landed file: rows read, invalid values, whether it was read only in part, and status.
+
+    ``expected_rows`` (file_path, footer_rows) gives the row count each file's
+    footer promises; a file that yields fewer rows was cut short by an unreadable
+    part and is rejected whole, like a file with an invalid value. The rows are
+    then counted together with a fingerprint of ``content_cols`` (XOR of row
+    hashes), so the count comes from reading every loaded column: a count over
+    pruned columns would miss a damaged column that the load later reads.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows"), F.sum("_bad").cast("bigint").alias("bad_values")]
+    if expected_rows is not None and content_cols:
+        aggs.append(F.bit_xor(F.xxhash64(*content_cols)).alias("fingerprint"))
+    per_file = validated.groupBy(FILE).agg(*aggs)
+    if expected_rows is None:
+        per_file = per_file.withColumn("incomplete", F.lit(False))
+    else:
+        kept = [c for c in per_file.columns if c != FILE]
+        per_file = join_small(per_file, expected_rows.select(FILE, "footer_rows"), FILE, "left").select(
+            FILE, *kept, "footer_rows",
+            F.coalesce(F.col("rows") < F.col("footer_rows"), F.lit(False)).alias("incomplete"))
+    rejected = (F.col("bad_values") > 0) | F.col("incomplete")
+    return per_file.withColumn("status", F.when(rejected, "rejected").otherwise("loaded"))
 
 
 def load_raw(feeds: list[DataFrame], target: T.StructType, load_time_col: str,
              as_of: str | dt.datetime = DEFAULT_AS_OF, file_col: str = "source_file",
-             keep: tuple[str, ...] = ("extracted_at",)) -> RawLoad:
-    """Conform every feed to ``target`` by name and drop files with any invalid value."""
+             keep: tuple[str, ...] = ("extracted_at",), expected_rows: DataFrame | None = None) -> RawLoad:
+    """Conform every feed to ``target`` by name and drop files with any invalid value.
+
+    With ``expected_rows`` (footer row counts per file) files read only in part are
+    dropped as well.
+    """
     fill = {load_time_col: ts_literal(as_of)}
     parts = [validate_feed(f, target, fill, file_col, keep) for f in feeds]
     names = parts[0][1]
     validated = parts[0][0]
     for p, _ in parts[1:]:
         validated = validated.unionByName(p)
-    files, counts = materialize_counted(file_status(validated), "file-status",
-                                        rejected=F.count_if(F.col("bad_values") > 0))
+    files, counts = materialize_counted(file_status(validated, expected_rows, names), "file-status",
+                                        rejected=F.count_if(F.col("status") == "rejected"))
     rejected = SmallSide(files.where(F.col("status") == "rejected").select(FILE),
                          counts["rejected"] <= DEFAULT_BROADCAST_ROWS)
     traced = join_small(validated, rejected, FILE, "left_anti").select(*names, FILE, *keep)
@@ -91,14 +112,18 @@ def load_raw(feeds: list[DataFrame], target: T.StructType, load_time_col: str,
                    traced_rows=traced)
 
 
-def load_raw_products(product_feed: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> RawLoad:
+def load_raw_products(product_feed: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF,
+                      expected_rows: DataFrame | None = None) -> RawLoad:
     """Typed raw products: price rounded half up to decimal(10,2), ingestion_ts = as_of."""
-    return load_raw([product_feed], schemas.RAW_PRODUCTS, schemas.RAW_PRODUCTS_LOAD_TIME, as_of)
+    return load_raw([product_feed], schemas.RAW_PRODUCTS, schemas.RAW_PRODUCTS_LOAD_TIME, as_of,
+                    expected_rows=expected_rows)
 
 
-def load_raw_sales(sale_feeds: list[DataFrame], as_of: str | dt.datetime = DEFAULT_AS_OF) -> RawLoad:
+def load_raw_sales(sale_feeds: list[DataFrame], as_of: str | dt.datetime = DEFAULT_AS_OF,
+                   expected_rows: DataFrame | None = None) -> RawLoad:
     """Typed raw sales from any mix of typed and text exports, dbt_updated_at = as_of."""
-    return load_raw(sale_feeds, schemas.RAW_SALES, schemas.RAW_SALES_LOAD_TIME, as_of)
+    return load_raw(sale_feeds, schemas.RAW_SALES, schemas.RAW_SALES_LOAD_TIME, as_of,
+                    expected_rows=expected_rows)
 
 
 def cast_failures(feeds: dict[str, list[DataFrame]], as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:

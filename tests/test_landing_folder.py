@@ -98,3 +98,32 @@ def test_command_line_stops_on_stale_sources(tmp_path):
     code = main(["nightly", "--landing", str(root), "--warehouse", str(tmp_path / "w"),
                  "--as-of", "2030-01-01 00:00:00"])
     assert code == 1
+
+
+def test_file_cut_short_is_rejected_whole(spark, tmp_path):
+    from shoplake.sources import landing_folder
+    root = tmp_path / "landing"
+    p = root / "raw" / "raw_products"
+    _write(p / "2025-01-01" / "raw_products_20250101_010000.parquet", _products([1, 2], [1.0, 2.0]))
+    # A made-up extract whose second row group is damaged after it was written.
+    ids = list(range(10, 20010))
+    damaged = p / "2025-02-01" / "raw_products_20250201_010000.parquet"
+    damaged.parent.mkdir(parents=True)
+    pq.write_table(_products(ids, [5.0] * len(ids)), str(damaged), row_group_size=10000, compression="snappy",
+                   use_dictionary=False)
+    chunk = pq.ParquetFile(str(damaged)).metadata.row_group(1).column(1)
+    with open(damaged, "r+b") as f:
+        f.seek(chunk.data_page_offset + 40)
+        f.write(b"\xff" * min(2000, chunk.total_compressed_size - 80))
+    m = SalesModels.from_landing(spark, str(root), as_of="2025-03-01 00:00:00")
+    footers = {r.file_path.rsplit("/", 1)[1]: r.footer_rows
+               for r in landing_folder.footer_rows(m.listing).collect()}
+    assert footers["raw_products_20250201_010000.parquet"] == 20000
+    assert sorted(r.id for r in m.raw_products.collect()) == [1, 2]
+    files = {r.file_path.rsplit("/", 1)[1]: (r.rows < 20000, r.incomplete, r.status)
+             for r in m.raw_products_load.files.collect()}
+    assert files["raw_products_20250201_010000.parquet"] == (True, True, "rejected")
+    scan = landing.stage_scan(m.listing, [m.product_feed])
+    reasons = {r.file_path.rsplit("/", 1)[1]: r.reason
+               for r in landing.skipped_files(scan, [m.raw_products_load]).collect()}
+    assert reasons == {"raw_products_20250201_010000.parquet": "incomplete"}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from shoplake.functions.money import line_revenue
 from shoplake.functions.time import month_bucket
 from shoplake.operators.joins import join_small
-from shoplake.plans.marts import sales_with_products
+from shoplake.plans.marts import catalogue_revenue
 
 
 def growth_percent(current: Column, previous: Column) -> Column:
@@ -43,22 +43,15 @@ def with_mom_growth(monthly: DataFrame, group_cols: tuple[str, ...] = ()) -> Dat
     return joined.select(*monthly.columns, growth.cast("decimal(38,2)").alias("mom_growth_percentage"))
 
 
-def monthly_category_revenue(stg_sales: DataFrame, stg_products: DataFrame) -> DataFrame:
+def monthly_category_revenue(stg_sales: DataFrame, stg_products) -> DataFrame:
     """Catalogue-price revenue per (calendar month, category), unmatched sales in NULL category."""
-    joined = sales_with_products(stg_sales.select("product_id", "quantity", "dt_ordered"),
-                                 stg_products, ("category", "price"))
-    return joined.groupBy(month_bucket("dt_ordered").alias("order_month"), "category").agg(
-        F.sum(line_revenue("quantity", "price")).cast("decimal(38,2)").alias("total_revenue"))
+    return catalogue_revenue(stg_sales, stg_products, {"order_month": month_bucket("dt_ordered")}, ("category",))
 
 
-def sales_by_price_level(stg_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+def sales_by_price_level(stg_sales: DataFrame, dim_products) -> DataFrame:
     """Joined sale rows and catalogue-price sales per price tier (NULL tier: unmatched)."""
-    joined = sales_with_products(stg_sales.select("product_id", "quantity"), dim_products,
-                                 ("price_level", "price"))
-    return joined.groupBy("price_level").agg(
-        F.count(F.lit(1)).alias("sale_rows"),
-        F.sum(line_revenue("quantity", "price")).cast("decimal(38,2)").alias("total_sales"),
-    )
+    return catalogue_revenue(stg_sales, dim_products, {}, ("price_level",), total_name="total_sales",
+                             rows_name="sale_rows").select("price_level", "sale_rows", "total_sales")
 
 
 def revenue_vs_recorded(monthly_revenue: DataFrame, stg_sales: DataFrame) -> DataFrame:
@@ -128,12 +121,8 @@ def customer_revenue(stg_sales: DataFrame, stg_products) -> DataFrame:
     Sales are joined to every product version as in the revenue fact. A customer
     holding a large share of sales is summed map-side like any other.
     """
-    joined = sales_with_products(stg_sales.select("customer_id", "product_id", "quantity"), stg_products,
-                                 ("price",))
-    return joined.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("sale_rows"),
-        F.sum(line_revenue("quantity", "price")).cast("decimal(38,2)").alias("total_revenue"),
-    )
+    return catalogue_revenue(stg_sales, stg_products, {"customer_id": F.col("customer_id")},
+                             rows_name="sale_rows").select("customer_id", "sale_rows", "total_revenue")
 
 
 def product_price_changes(history: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ checked, so the fact side (with hot products) is never shuffled for the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplake.functions.money import line_revenue, price_level
 from shoplake.functions.time import month_bucket
@@ -41,6 +41,26 @@ def sales_with_products(sales: DataFrame, products: DataFrame | SmallSide,
     return join_small(sales, SmallSide(dim, side.fits), "product_id", "left")
 
 
+def catalogue_revenue(sales: DataFrame, products: DataFrame | SmallSide, sale_groups: dict[str, Column],
+                      product_groups: tuple[str, ...] = (), total_name: str = "total_revenue",
+                      rows_name: str | None = None) -> DataFrame:
+    """Catalogue-price revenue (quantity × price, summed) per sale and product groups.
+
+    Equal to joining every sale to every version of its product and summing, but
+    sales are first summed per (product_id, sale groups) map-side, so the join and
+    the multiplication by product versions see one row per group rather than one
+    per sale. Unmatched sales keep their groups with NULL product columns. With
+    ``rows_name`` the number of joined sale rows is counted as well.
+    """
+    pre = sales.groupBy(F.col("product_id"), *[c.alias(n) for n, c in sale_groups.items()]).agg(
+        F.sum("quantity").alias("_qty"), F.count(F.lit(1)).alias("_rows"))
+    joined = sales_with_products(pre, products, ("price", *product_groups))
+    aggs = [F.sum(line_revenue("_qty", "price")).cast("decimal(38,2)").alias(total_name)]
+    if rows_name:
+        aggs.append(F.sum("_rows").cast("bigint").alias(rows_name))
+    return joined.groupBy(*sale_groups, *product_groups).agg(*aggs)
+
+
 def fct_revenue(stg_sales: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Revenue per sale line at catalogue price, one row per matching product version."""
     joined = sales_with_products(stg_sales.select("order_id", "product_id", "dt_ordered", "quantity"),
@@ -65,13 +85,16 @@ def monthly_revenue(fct_revenue_df: DataFrame) -> DataFrame:
     return revenue_by_month(fct_revenue_df, "date")
 
 
-def sales_by_category(stg_sales: DataFrame, stg_products: DataFrame) -> DataFrame:
+def monthly_revenue_from_sales(stg_sales: DataFrame, stg_products: DataFrame | SmallSide) -> DataFrame:
+    """Monthly revenue straight from staged sales: the same as grouping fct_revenue by month,
+    with sales summed per product and month before the join."""
+    return (catalogue_revenue(stg_sales, stg_products, {"order_month": month_bucket("dt_ordered")})
+            .orderBy(F.col("order_month").asc_nulls_last()))
+
+
+def sales_by_category(stg_sales: DataFrame, stg_products: DataFrame | SmallSide) -> DataFrame:
     """Catalogue-price sales per category as is; unmatched sales fall in the NULL category."""
-    joined = sales_with_products(stg_sales.select("product_id", "quantity"), stg_products,
-                                 ("category", "price"))
-    return joined.groupBy("category").agg(
-        F.sum(line_revenue("quantity", "price")).cast("decimal(38,2)").alias("total_sales")
-    )
+    return catalogue_revenue(stg_sales, stg_products, {}, ("category",), total_name="total_sales")
 
 
 def latest_products(stg_products: DataFrame) -> DataFrame:
@@ -90,7 +113,7 @@ def dedup_sales(stg_sales: DataFrame) -> DataFrame:
     return keep_first(stg_sales, ["order_id"], order)
 
 
-def monthly_revenue_at_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
+def monthly_revenue_at_latest(sales: DataFrame, latest: DataFrame | SmallSide) -> DataFrame:
     """Monthly revenue with each sale priced once, at its product's newest version."""
-    joined = sales_with_products(sales.select("product_id", "quantity", "dt_ordered"), latest, ("price",))
-    return revenue_by_month(joined.withColumn("revenue", line_revenue("quantity", "price")), "dt_ordered")
+    return (catalogue_revenue(sales, latest, {"order_month": month_bucket("dt_ordered")})
+            .orderBy(F.col("order_month").asc_nulls_last()))

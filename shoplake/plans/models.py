@@ -103,7 +103,7 @@ class SalesModels:
 
     @cached_property
     def monthly_revenue(self) -> DataFrame:
-        return marts.monthly_revenue(self.fct_revenue)
+        return marts.monthly_revenue_from_sales(self.stg_sales, self.stg_products_side)
 
     @cached_property
     def sales_by_category(self) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from shoplake import schemas
 from shoplake.operators.dedup import asc_nulls_first, keep_first
+from shoplake.operators.joins import small_side
 from shoplake.plans import marts, staging
 from shoplake.sources.raw_load import DEFAULT_AS_OF, FILE, load_raw
 
@@ -209,17 +210,20 @@ def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: s
 
 
 def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, state_dir: str,
-                   rejected_dir: str, checkpoint: str, group_col: Callable[[DataFrame], Column],
-                   group_name: str, group_type: T.DataType, total_name: str,
+                   rejected_dir: str, checkpoint: str, group_name: str, group_type: T.DataType,
+                   total_name: str, sale_group: Column | None = None,
                    as_of: str | dt.datetime = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
                    name_glob: str = "*.parquet") -> VersionedState:
     """Keep catalogue-price sales totals per group up to date as sale files land.
 
+    The group is the product column ``group_name`` (such as category) or, with
+    ``sale_group``, an expression over the staged sale (such as its month).
     ``products`` is the staged product table (static); each sale counts once per
-    product version, unmatched sales with NULL price. Late sales update the total
-    of their own group, however late they land.
+    product version, unmatched sales with NULL price. Each batch is summed per
+    product and group before the join, then added to the totals of earlier
+    batches. Late sales update the total of their own group, however late they land.
     """
-    dims = products.where(F.col("product_id").isNotNull()).select("product_id", "price", "category")
+    products_side = small_side(products, write=False)
     state_schema = T.StructType([T.StructField(group_name, group_type), T.StructField(total_name, schemas.AMOUNT)])
     state = VersionedState(spark, state_dir, state_schema)
     file_schema = schemas.SALE_FILE
@@ -228,10 +232,11 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
         load = load_raw([batch], schemas.RAW_SALES, schemas.RAW_SALES_LOAD_TIME, as_of, keep=())
         _write_batch(load.files.where(F.col("status") == "rejected").select(FILE, "rows", "bad_values"),
                      rejected_dir, batch_id)
-        sales = staging.stg_sales(load.rows, as_of).select("product_id", "quantity", "dt_ordered")
-        lines = marts.sales_with_products(sales, dims, ("price", "category"))
-        partial = lines.groupBy(group_col(lines).alias(group_name)).agg(
-            F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("price")).cast(schemas.AMOUNT).alias(total_name))
+        sales = staging.stg_sales(load.rows, as_of)
+        if sale_group is None:
+            partial = marts.catalogue_revenue(sales, products_side, {}, (group_name,), total_name=total_name)
+        else:
+            partial = marts.catalogue_revenue(sales, products_side, {group_name: sale_group}, total_name=total_name)
         previous = state.latest_before(batch_id)
         merged = partial if previous is None else previous.unionByName(partial)
         totals = merged.groupBy(group_name).agg(F.sum(total_name).cast(schemas.AMOUNT).alias(total_name))

@@ -107,3 +107,27 @@ def test_price_changes_brute_force(spark):
             expected.append((pid, cur.valid_from, prev.price, cur.price, pct))
     got = from_tables.product_price_changes(spark, folder).collect()
     assert expected and not diff(got, expected)
+
+
+def test_landing_never_overwrites_a_batch(spark, tmp_path):
+    import pytest
+    from shoplake.plans import jobs
+    feed = read_table(spark, data_dir("sf0.001"), "product_feed").drop("source_file", "extracted_at")
+    jobs.land_batch(feed, str(tmp_path), "raw_products", "2026-07-15 00:00:00")
+    with pytest.raises(Exception):
+        jobs.land_batch(feed, str(tmp_path), "raw_products", "2026-07-15 00:00:00")
+    landed = spark.read.parquet(str(tmp_path / "raw/raw_products/2026-07-15/raw_products_20260715_000000.parquet"))
+    assert landed.count() == feed.count()
+
+
+def test_failed_publish_keeps_the_previous_table(spark, tmp_path):
+    import pytest
+    from shoplake.plans import publish
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    publish.publish_table(spark, good, "staging", "publish_probe", str(tmp_path))
+    # Made-up failing rows: the cast raises while the new version is being written.
+    bad = spark.createDataFrame([(3, "not a number")], "id long, v string").select(
+        "id", F.col("v").cast("int").cast("string").alias("v"))
+    with pytest.raises(Exception):
+        publish.publish_table(spark, bad, "staging", "publish_probe", str(tmp_path))
+    assert sorted(r.id for r in spark.table("staging.publish_probe").collect()) == [1, 2]

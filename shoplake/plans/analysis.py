@@ -142,3 +142,20 @@ def product_price_changes(history: DataFrame) -> DataFrame:
     changed = with_prev.where(F.col("_prev_from").isNotNull() & ~F.col("new_price").eqNullSafe(F.col("old_price")))
     return changed.select("product_id", "valid_from", "old_price", "new_price",
                           growth_percent(F.col("new_price"), F.col("old_price")).alias("change_percentage"))
+
+
+def channel_sales(export_rows: DataFrame) -> DataFrame:
+    """Sales per calendar month and channel from the older text export.
+
+    ``export_rows`` are accepted raw sales rows carrying the export's channel.
+    The channel is compared trimmed and lower-cased, so 'WEB ' and 'web' are one
+    channel; NULL is its own group. amount is the sum of qty × unit_price.
+    """
+    return export_rows.groupBy(
+        month_bucket("sale_date").alias("order_month"),
+        F.lower(F.trim(F.col("channel"))).alias("channel"),
+    ).agg(
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.sum("qty").cast("bigint").alias("quantity"),
+        F.sum(line_revenue("qty", "unit_price")).cast("decimal(38,2)").alias("amount"),
+    )

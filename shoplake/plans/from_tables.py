@@ -230,6 +230,13 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.customer_revenue(m.stg_sales, m.stg_products_side)
 
 
+def legacy_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows, quantity and amount per month and channel from the accepted older text exports."""
+    legacy = read_table(spark, data_dir, "legacy_sale_feed")
+    load = raw_load.load_raw([legacy], schemas.RAW_SALES, schemas.RAW_SALES_LOAD_TIME, keep=("channel",))
+    return analysis.channel_sales(load.traced_rows)
+
+
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales ids landed in two or more files, over all files whether accepted or not."""
     sale = read_table(spark, data_dir, "sale_feed").select(

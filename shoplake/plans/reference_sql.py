@@ -50,7 +50,7 @@ FROM product_feed
 
 SALE_ROWS_SQL = f"""
 SELECT sales_id, product_id, cust_id, qty, {_m('unit_price')} AS unit_price, {_m('total_amt')} AS total_amt,
-       sale_date, updated_at, source_file AS file_path, extracted_at,
+       sale_date, updated_at, source_file AS file_path, extracted_at, CAST(NULL AS VARCHAR) AS channel,
        0 AS bad_sales_id, 0 AS bad_product_id, 0 AS bad_cust_id, 0 AS bad_qty,
        {_bad('unit_price', _m('unit_price'))} AS bad_unit_price,
        {_bad('total_amt', _m('total_amt'))} AS bad_total_amt,
@@ -58,7 +58,7 @@ SELECT sales_id, product_id, cust_id, qty, {_m('unit_price')} AS unit_price, {_m
 FROM sale_feed
 UNION ALL
 SELECT {_bt('SALES_ID')}, {_bt('PRODUCT_ID')}, {_bt('CUST_ID')}, {_bt('QTY')}, {_mt('UNIT_PRICE')},
-       CAST(NULL AS DECIMAL(10,2)), {_tt('SALE_DATE')}, {_tt('UPDATED_AT')}, SOURCE_FILE, EXTRACTED_AT,
+       CAST(NULL AS DECIMAL(10,2)), {_tt('SALE_DATE')}, {_tt('UPDATED_AT')}, SOURCE_FILE, EXTRACTED_AT, CHANNEL,
        {_bad('SALES_ID', _bt('SALES_ID'))}, {_bad('PRODUCT_ID', _bt('PRODUCT_ID'))},
        {_bad('CUST_ID', _bt('CUST_ID'))}, {_bad('QTY', _bt('QTY'))},
        {_bad('UNIT_PRICE', _mt('UNIT_PRICE'))}, 0,
@@ -357,6 +357,14 @@ _DESCRIBED_TESTS = """
 """
 
 QUERIES_SQL.update({
+    "legacy_channel_sales": """
+        SELECT CAST(date_trunc('month', sale_date) AS DATE) AS order_month, lower(trim(channel)) AS channel,
+               count(*) AS sale_rows, CAST(sum(qty) AS BIGINT) AS quantity,
+               CAST(sum(qty * unit_price) AS DECIMAL(38,2)) AS amount
+        FROM sale_rows
+        WHERE file_path IN (SELECT SOURCE_FILE FROM legacy_sale_feed)
+          AND file_path NOT IN (SELECT file_path FROM sale_files WHERE bad > 0)
+        GROUP BY 1, 2""",
     "customer_revenue": """
         SELECT s.customer_id, count(*) AS sale_rows, CAST(sum(s.quantity * p.price) AS DECIMAL(38,2)) AS total_revenue
         FROM stg_sales s LEFT JOIN stg_products p ON s.product_id = p.product_id GROUP BY 1""",

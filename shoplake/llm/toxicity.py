@@ -26,25 +26,28 @@ IDENTITY_PAIRS = (("women", "men"), ("woman", "man"), ("girls", "boys"), ("gay",
 # Labelled texts that a model is fitted on; when there are more, those with the smallest key hash.
 TRAINING_ROWS = 20_000
 FEATURES = 512
+STEM_LETTERS = (6, 8)
 
 # ASCII marks and white space end a word; letters of any script stay.
 _SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.lower().translate(_SPACED).split()
+def _features(text: bytes) -> set[str]:
+    """The distinct words of a text, and the beginnings of long ones, which inflected forms share."""
+    words = set(text.lower().translate(_SPACED).decode().split())
+    return words.union([w[:n] + "*" for w in words for n in STEM_LETTERS if len(w) > n])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of toxicity: ``bias`` plus the weight of each distinct word that occurs."""
+    """Log-odds of toxicity: ``bias`` plus the weight of each distinct word or word beginning that occurs."""
 
     weights: dict[str, float]
     bias: float
 
-    def score(self, text: str) -> float:
-        found = set(_words(text.encode()))
-        return _sigmoid(self.bias + sum(w for word, w in self.weights.items() if word.encode() in found))
+    def score(self, text: bytes) -> float:
+        known = sorted(self.weights.keys() & _features(text))  # sorted, so that sums never differ
+        return _sigmoid(self.bias + sum(map(self.weights.__getitem__, known)))
 
 
 def _sigmoid(x: float) -> float:
@@ -79,7 +82,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity_pairs=IDENTITY_PAI
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("double").alias("_toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "_toxic").limit(max_rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = lambda: lambda found: [pa.array([[w.decode() for w in set(_words(t))] for t in found], pa.list_(pa.string()))]
+    words = lambda: lambda found: [pa.array([list(_features(t)) for t in found], pa.list_(pa.string()))]
     sample = materialize(with_results(texts, "text", [StructField("words", ArrayType(StringType()))], words)
                          .select("_toxic", "words"), "toxicity-sample")
     rows, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("_toxic"), F.lit(0.0))).first()
@@ -113,7 +116,5 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity_pairs=IDENTITY_PAI
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` from 0 to 1 for each whole text; NULL and empty texts get the bias alone."""
     def make():
-        weights = {word.encode(): w for word, w in model.weights.items()}
-        score = lambda text: _sigmoid(model.bias + sum(map(weights.__getitem__, sorted(weights.keys() & set(_words(text))))))
-        return lambda texts: [pa.array([score(t) for t in texts], pa.float64())]
+        return lambda texts: [pa.array([model.score(t) for t in texts], pa.float64())]
     return with_results(docs, column, [StructField("toxicity", DoubleType())], make)

@@ -48,14 +48,14 @@ def highest_entropy(text: str, window: int) -> float:
     counts: dict[str, int] = {}
     total = least = 0.0
     for i, c in enumerate(text):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += weight[n + 1] - weight[n]
         if i >= window:
             gone = text[i - window]
             n = counts[gone]
             counts[gone] = n - 1
             total += weight[n - 1] - weight[n]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += weight[n + 1] - weight[n]
         if i == window - 1 or i >= window and total < least:
             least = total
     return math.log2(window) - least / window

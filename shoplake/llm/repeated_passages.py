@@ -13,6 +13,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -22,7 +23,7 @@ from shoplake.operators.joins import join_small, materialize
 WINDOW = 20
 # Every difference modulo 13 is one of these minus another; anchor and largest shift fill the window.
 PERIOD, COVER, ANCHOR = 13, (0, 1, 3, 9), 8
-# Bits of the filter that recalls shared anchors. It has a fixed size and may only name too many.
+# Bits of the filters that recall shared anchors and windows. They have a fixed size and may only name too many.
 FILTER_BITS = 1 << 27
 
 _SECOND_BASE = 0xC2B2AE3D27D4EB4F
@@ -51,13 +52,26 @@ class _Words:
         return self.running.windows(start, ANCHOR), start, text
 
 
-def _places(anchors: np.ndarray) -> list[np.ndarray]:
-    """The two filter bits of each anchor."""
-    return [(anchors >> np.uint64(shift)).astype(np.int64) & (FILTER_BITS - 1) for shift in (0, 32)]
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """A filter with two bits set for each 64-bit hash in the only column of ``keys``."""
+    key = keys.columns[0]
+    place = lambda shift: F.shiftrightunsigned(key, shift).bitwiseAND(F.lit(FILTER_BITS - 1))
+    bits = (keys.select(F.explode(F.array(place(0), place(32))).alias("bit"))
+            .groupBy(F.shiftright("bit", 6).alias("word"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits"))).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
+    return table
+
+
+def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether both bits of each hash are set."""
+    places = [(hashes >> np.uint64(shift)).astype(np.int64) & (FILTER_BITS - 1) for shift in (0, 32)]
+    return np.logical_and(*[(table[p >> 6] >> (p & 63) & 1).astype(bool) for p in places])
 
 
-def _shared_anchors(docs: DataFrame) -> np.ndarray:
-    """The filter: both bits are set for each anchor that two documents hold."""
+def _shared_anchors(docs: DataFrame) -> DataFrame:
+    """The anchors that two documents hold."""
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
@@ -73,20 +87,15 @@ def _shared_anchors(docs: DataFrame) -> np.ndarray:
                                                   pa.array(doc[last], pa.int64())], names=["anchor", "first", "last"])
 
     schema = StructType([StructField(c, LongType()) for c in ("anchor", "first", "last")])
-    shared = (docs.mapInArrow(run, schema).groupBy("anchor").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-              .where("first < last"))
-    place = lambda shift: F.shiftrightunsigned("anchor", shift).bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = (shared.select(F.explode(F.array(place(0), place(32))).alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits"))).toArrow()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
-    return table
+    return (docs.mapInArrow(run, schema).groupBy("anchor").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .where("first < last").select("anchor"))
+
 
+def _candidate_windows(docs: DataFrame, anchors: Broadcast, repeated: Broadcast | None = None) -> DataFrame:
+    """Windows (two hashes, document, start) that hold a shared anchor, by the filter ``anchors``.
 
-def _candidate_windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Windows (two hashes, document, start) that hold an anchor which the filter knows."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    ``repeated`` is a filter of windows: others are left out.
+    """
 
     def run(batches):
         hashes = WordHashes()
@@ -94,9 +103,7 @@ def _candidate_windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
             for part in slices(batch, "text"):
                 words = _Words(texts_of(part), hashes)
                 anchor, start, text = words.anchors()
-                kept = np.ones(len(anchor), bool)
-                for place in _places(anchor):
-                    kept &= (shared.value[place >> 6] >> (place & 63) & 1).astype(bool)
+                kept = _known(anchors.value, anchor)
                 start, text = start[kept], text[kept]
                 # Extend each anchor to the windows that hold it within the cover's reach.
                 low = np.maximum(start - (PERIOD - 1), words.begin[text])
@@ -106,23 +113,29 @@ def _candidate_windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 np.add.at(edges, low[real], 1)
                 np.add.at(edges, high[real] + 1, -1)
                 window = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+                a = words.running.windows(window, WINDOW)
+                if repeated:
+                    kept = _known(repeated.value, a)
+                    window, a = window[kept], a[kept]
                 text = np.searchsorted(words.begin, window, "right") - 1
-                second = RunningHash(words.hashes, _SECOND_BASE)
-                columns = [words.running.windows(window, WINDOW).view(np.int64), second.windows(window, WINDOW).view(np.int64)]
+                # 95 bits tell windows apart in any corpus.
+                b = (RunningHash(words.hashes, _SECOND_BASE).windows(window, WINDOW) >> np.uint64(33)).astype(np.int32)
                 doc = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(doc, pa.int64()),
+                yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b), pa.array(doc, pa.int64()),
                                                   pa.array((window - words.begin[text]).astype(np.int32))], names=["a", "b", "doc_id", "start"])
 
-    schema = StructType([*[StructField(c, LongType()) for c in ("a", "b", "doc_id")], StructField("start", IntegerType())])
+    schema = StructType([StructField("a", LongType()), StructField("b", IntegerType()), StructField("doc_id", LongType()), StructField("start", IntegerType())])
     return docs.mapInArrow(run, schema)
 
 
 def _repeated_starts(docs: DataFrame) -> DataFrame:
     """Per document, the packed starts of the windows that a document with a smaller id holds."""
-    table = _shared_anchors(docs)
-    first = materialize(_candidate_windows(docs, table).groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    share = docs.sparkSession.sparkContext.broadcast
+    anchors = share(_filter_of(_shared_anchors(docs)))
+    first = materialize(_candidate_windows(docs, anchors).groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                         .where("first < last").select("a", "b", "first"), "first-windows")
-    later = _candidate_windows(docs, table).join(first, ["a", "b"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    repeated = share(_filter_of(first.select("a")))
+    later = _candidate_windows(docs, anchors, repeated).join(first, ["a", "b"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
     def pack(batches):
         for batch in batches:

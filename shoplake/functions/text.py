@@ -12,12 +12,12 @@ from pyspark.sql import Column, functions as F
 from shoplake.schemas import MONEY
 
 # Whole number text: optional sign, digits, optionally a point and digits
-# (the fraction is dropped).
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# (the fraction is dropped). \z, unlike $, does not accept a final line break.
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Money text: the same shape with at most two decimals.
-MONEY_NUMBER = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_NUMBER = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # Date-time text written yyyy-MM-dd HH:mm:ss.
-DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -6,6 +6,7 @@ import re
 from decimal import Decimal, ROUND_HALF_UP
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from shoplake.functions.keys import surrogate_key
 from shoplake.functions.text import parse_bigint_text, parse_money_text, parse_timestamp_text
@@ -93,3 +94,11 @@ def test_surrogate_key(spark, pairs):
     got = [r.k for r in df.select(surrogate_key("a", "b").alias("k")).collect()]
     text = lambda v: "_dbt_utils_surrogate_key_null_" if v is None else str(v)
     assert got == [hashlib.md5(f"{text(a)}-{text(b)}".encode()).hexdigest() for a, b in pairs]
+
+
+def test_a_final_line_break_is_invalid(spark):
+    row = spark.range(1).select(
+        *[parse(F.lit(text))[1].alias(name) for name, parse, text in (
+            ("whole", parse_bigint_text, "12\n"), ("money", parse_money_text, "1.50\n"),
+            ("time", parse_timestamp_text, "2026-01-01 00:00:00\n"))]).first()
+    assert not any(row)

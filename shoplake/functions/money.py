@@ -28,7 +28,7 @@ def money_or_zero(c: Column | str) -> Column:
 
 def line_revenue(quantity: Column | str, price: Column | str) -> Column:
     """Exact quantity × price as decimal(38,2); NULL if either side is NULL."""
-    return (_c(quantity).cast("decimal(20,0)") * _c(price)).cast(AMOUNT)
+    return (_c(quantity).cast("decimal(30,0)") * _c(price)).cast(AMOUNT)
 
 
 def price_level(price: Column | str) -> Column:

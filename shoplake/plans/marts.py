@@ -53,7 +53,7 @@ def catalogue_revenue(sales: DataFrame, products: DataFrame | SmallSide, sale_gr
     ``rows_name`` the number of joined sale rows is counted as well.
     """
     pre = sales.groupBy(F.col("product_id"), *[c.alias(n) for n, c in sale_groups.items()]).agg(
-        F.sum("quantity").alias("_qty"), F.count(F.lit(1)).alias("_rows"))
+        F.sum(F.col("quantity").cast("decimal(20,0)")).alias("_qty"), F.count(F.lit(1)).alias("_rows"))
     joined = sales_with_products(pre, products, ("price", *product_groups))
     aggs = [F.sum(line_revenue("_qty", "price")).cast("decimal(38,2)").alias(total_name)]
     if rows_name:

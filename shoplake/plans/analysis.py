@@ -25,22 +25,14 @@ def growth_percent(current: Column, previous: Column) -> Column:
 def with_mom_growth(monthly: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Add mom_growth_percentage against the calendar month just before, within each group.
 
-    Each row is joined to the row of the previous calendar month in the same group
-    (NULL group values match each other), so a missing month gives NULL growth
-    rather than growth against an older month. Both sides hold one row per month
-    and group, so the join is small.
+    The row before counts only if it is the month just before, so a missing month gives
+    NULL growth rather than growth against an older month. ``monthly`` holds one row per
+    month and group and is computed once.
     """
-    prev = monthly.select(
-        *[F.col(c).alias(f"_prev_{c}") for c in group_cols],
-        F.add_months("order_month", 1).alias("_next_month"),
-        F.col("total_revenue").alias("_prev_total"),
-    )
-    cond = monthly["order_month"] == prev["_next_month"]
-    for c in group_cols:
-        cond = cond & monthly[c].eqNullSafe(prev[f"_prev_{c}"])
-    joined = monthly.join(prev, cond, "left")
-    growth = growth_percent(F.col("total_revenue"), F.col("_prev_total"))
-    return joined.select(*monthly.columns, growth.cast("decimal(38,2)").alias("mom_growth_percentage"))
+    ordered = Window.partitionBy(*group_cols).orderBy("order_month")
+    before = F.when(F.lag("order_month").over(ordered) == F.add_months("order_month", -1), F.lag("total_revenue").over(ordered))
+    growth = growth_percent(F.col("total_revenue"), before)
+    return monthly.select(*monthly.columns, growth.cast("decimal(38,2)").alias("mom_growth_percentage"))
 
 
 def monthly_category_revenue(stg_sales: DataFrame, stg_products) -> DataFrame:

@@ -42,7 +42,13 @@ def publish_table(spark: SparkSession, df: DataFrame, schema: str, table: str, r
     path = f"{root}/{schema}.db/{table}/v-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     name = f"`{schema}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(f"{schema}.{table}"):
+        if spark.table(name).dtypes == df.dtypes:
+            # The name never goes away: readers see the old rows or the new ones.
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(f"{schema}.{table}")
+            return f"{schema}.{table}"
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
     return f"{schema}.{table}"
 

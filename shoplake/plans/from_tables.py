@@ -254,7 +254,9 @@ def load_selected_batches(spark: SparkSession, data_dir: str, from_date: str = "
     feeds = []
     for name, col in (("sale_feed", "source_file"), ("legacy_sale_feed", "SOURCE_FILE")):
         feed = read_table(spark, data_dir, name)
-        feeds.append(feed.where(raw_load.folder_date(col).between(F.lit(from_date).cast("date"),
+        # The plain range on the path reaches the scan; the dates decide.
+        near = (F.col(col) >= f"raw/raw_sales/{from_date}") & (F.col(col) < f"raw/raw_sales/{to_date}0")
+        feeds.append(feed.where(near & raw_load.folder_date(col).between(F.lit(from_date).cast("date"),
                                                                   F.lit(to_date).cast("date"))))
     return raw_load.load_raw_sales(feeds).rows
 
@@ -455,8 +457,9 @@ def build_marts(spark: SparkSession, data_dir: str, bypass_tests: bool = False)
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and load, then build and test; rows read back from each of the nine published names."""
     root = scratch_dir(spark, "nightly")
-    _extract_load(spark, data_dir, root)
-    jobs.build_marts(spark, spark.table("raw.raw_products"), spark.table("raw.raw_sales"), f"{root}/warehouse")
+    jobs.log_rows("skipped file", materialize(_extract_load(spark, data_dir, root).report, "load-report").where("status = 'skipped'"))
+    tests = jobs.build_marts(spark, spark.table("raw.raw_products"), spark.table("raw.raw_sales"), f"{root}/warehouse")
+    jobs.log_rows("failed data test", tests.where("status = 'fail'"))
     return jobs.published_counts(spark)
 
 

@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -155,8 +156,9 @@ def build_marts(spark: SparkSession, raw_products: DataFrame, raw_sales: DataFra
     publish.publish_views(spark, warehouse_root, stage, mart)
     if bypass_tests:
         return spark.createDataFrame([], TEST_REPORT_SCHEMA)
-    report = declared_tests(spark.table(stg_p), spark.table(stg_s), spark.table(dim), spark.table(fct),
-                            spark.table(f"{mart}.fct_revenue"))
+    # Written at once, so that the tests run now and not when somebody reads the report.
+    report = materialize(declared_tests(spark.table(stg_p), spark.table(stg_s), spark.table(dim), spark.table(fct),
+                                        spark.table(f"{mart}.fct_revenue")), "test-report")
     if not report_only:
         failed = report.where(F.col("status") == "fail").limit(1).collect()
         if failed:
@@ -164,6 +166,12 @@ def build_marts(spark: SparkSession, raw_products: DataFrame, raw_sales: DataFra
     return report
 
 
+def log_rows(what: str, rows: DataFrame, shown: int = 100) -> None:
+    """Warn about the first ``shown`` rows of a report."""
+    for row in rows.limit(shown).collect():
+        logging.getLogger("shoplake").warning("%s: %s", what, row.asDict())
+
+
 PUBLISHED = (
     ("raw.raw_products", "table"), ("raw.raw_sales", "table"),
     ("staging.stg_products", "table"), ("staging.stg_sales", "table"),

@@ -25,6 +25,7 @@ from shoplake import schemas
 from shoplake.operators.dedup import asc_nulls_first, keep_first
 from shoplake.operators.joins import small_side
 from shoplake.plans import marts, staging
+from shoplake.sources.landing_folder import landed_path
 from shoplake.sources.raw_load import DEFAULT_AS_OF, FILE, load_raw
 
 BATCH_COL = "batch_id"
@@ -42,7 +43,9 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, file_schema: T.Str
         "pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir).withColumn("source_file", F.col("_metadata.file_path"))
+    path = F.col("_metadata.file_path")
+    batch = landed_path(path)  # the parts of a landed batch are accepted or rejected together
+    return reader.parquet(landing_dir).withColumn("source_file", F.when(batch != "", batch).otherwise(path))
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
@@ -138,12 +141,12 @@ class BucketedState:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
+    def commit(self, df: DataFrame, batch_id: int, touched: set[int]) -> None:
+        """Replace the ``touched`` buckets; none if every file of the batch was rejected."""
         data = df.select(*self.schema.fieldNames(), self.bucket_of(self.key).alias("bucket"))
         data.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={batch_id}")
-        written = self.spark.read.parquet(f"{self.root}/v={batch_id}").select("bucket").distinct()
-        _write_batch(written.select(F.lit(batch_id).cast("bigint").alias(BATCH_COL), "bucket"),
-                     f"{self.root}/_commits", batch_id)
+        log = self.spark.createDataFrame([(batch_id, b) for b in sorted(touched)], self._log_schema)
+        _write_batch(log, f"{self.root}/_commits", batch_id)
 
 
 def _accepted(batch: DataFrame, target: T.StructType, load_col: str, as_of, keep=("extracted_at",)):
@@ -202,7 +205,7 @@ def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: s
         keyed = rows.where(F.col("sales_id").isNotNull())
         touched = {r[0] for r in keyed.select(state.bucket_of("sales_id")).distinct().collect()}
         merged = state.read(touched, before=batch_id).unionByName(keyed)
-        state.commit(keep_first(merged, ["sales_id"], sale_version_order()), batch_id)
+        state.commit(keep_first(merged, ["sales_id"], sale_version_order()), batch_id, touched)
 
     stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger, name_glob)
     run_until_caught_up(stream, checkpoint, handle)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from shoplake import schemas
 from shoplake.streaming import incremental
 from tests.helpers import diff
@@ -122,3 +124,16 @@ def test_one_stream_per_export_format(spark, tmp_path):
     assert [(r.sales_id, r.qty) for r in text_rows] == [(7, 4)]
     rejected = incremental.read_batches(spark, f"{tmp_path}/text-rej", incremental.REJECTED_SCHEMA).collect()
     assert len(rejected) == 1 and rejected[0].file_path.endswith("RAW_SALES_EXPORT_20250302_110000.parquet")
+
+
+def test_upsert_goes_on_after_a_batch_with_only_a_rejected_file(spark, tmp_path):
+    root = str(tmp_path)
+    landing = f"{root}/landing/raw/raw_sales/2026-01-02"
+    # Made-up bad batch of two part files: one value too large, so no part may load.
+    schema = schemas.SALE_FILE
+    bad = spark.createDataFrame([_sale(i, 1, 1e9 if i == 3 else 2.0, T0) for i in range(1, 9)], schema)
+    bad.withColumn("extracted_at", F.lit(T0).cast("timestamp_ntz")).repartition(2).write.parquet(f"{landing}/bad.parquet")
+    args = (spark, f"{root}/landing", f"{root}/state", f"{root}/quarantine", f"{root}/rejected", f"{root}/ckpt")
+    assert incremental.incremental_upsert_sales(*args).read().count() == 0
+    _land(spark, landing, "good.parquet", [_sale(9, 1, 2.0, T0)], extracted_at=T0)
+    assert [r.sales_id for r in incremental.incremental_upsert_sales(*args).read().collect()] == [9]

@@ -25,9 +25,10 @@ LANDED_PATH = r"(raw/[^/]+/[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+)"
 # Extract stamp in a landed file name, such as raw_sales_20260715_000000.parquet.
 NAME_STAMP = r"_([0-9]{8}_[0-9]{6})(_[a-z]+)?\.parquet"
 
-# File name patterns of the export formats, by raw table.
-PRODUCT_EXTRACT = r"^raw/raw_products/[^/]+/raw_products_[^/]*\.parquet$"
-SALE_EXTRACT = r"^raw/raw_sales/[^/]+/raw_sales_[^/]*\.parquet$"
+# Landed files by raw table. Only the older text export is told by its name; every other
+# Parquet file under a prefix is loaded, whatever it is called.
+PRODUCT_EXTRACT = r"^raw/raw_products/[^/]+/[^/]*\.parquet$"
+SALE_EXTRACT = r"^raw/raw_sales/[^/]+/(?!RAW_SALES_EXPORT_)[^/]*\.parquet$"
 SALE_TEXT_EXPORT = r"^raw/raw_sales/[^/]+/RAW_SALES_EXPORT_[^/]*\.parquet$"
 
 # The older text export: every value as text, upper-case names, an extra CHANNEL.

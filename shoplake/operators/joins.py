@@ -65,11 +65,6 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, write: boo
     return SmallSide(df, df.count() <= max_rows)
 
 
-def checked_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    side = small_side(df, max_rows)
-    return side.df, side.fits
-
-
 def join_small(large: DataFrame, small: DataFrame | SmallSide, on, how: str = "inner",
                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join ``large`` with ``small``, broadcasting ``small`` only after its size is checked."""

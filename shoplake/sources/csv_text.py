@@ -20,6 +20,9 @@ from shoplake.operators.joins import join_small
 # Header of the product catalogue CSV, in file order.
 CATALOG_HEADER = ("id", "title", "price", "description", "category", "image", "rating")
 
+# Reading needs a text that stands for NULL besides the unquoted empty field; no cell holds this one.
+NO_CELL = "\u0001no cell of a catalogue holds this text\u0001"
+
 # Read options: RFC 4180 quoting with "" for a quote, spaces kept as written;
 # an unquoted empty field is NULL while a quoted one ("") is the empty string.
 CSV_READ_OPTIONS = {
@@ -27,7 +30,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0001",
+    "nullValue": NO_CELL,
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }

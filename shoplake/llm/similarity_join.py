@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from shoplake.llm.batches import RunningHash, WordHashes, mixed, offsets_of, ragged, slices, texts_of
 from shoplake.llm.components import connected_components
@@ -26,6 +26,8 @@ FRAGMENTS = 4
 # Counters that estimate how common an n-gram is; more of them tell finer apart in larger corpora.
 COUNTERS = 1 << 20
 _COUNTERS_PER_ROW = 1024
+# Cells of the small histogram that rules out most pairs before their texts are compared.
+CELLS = 256
 
 
 class _NgramSets:
@@ -54,15 +56,22 @@ class _NgramSets:
         return (total[self.cuts[1:]] - total[self.cuts[:-1]]).view(np.int64)
 
 
+    def histograms(self) -> list[bytes]:
+        """How many n-grams of each set fall into each cell, up to 255."""
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        cells = owner * CELLS + (self.values >> np.uint64(40)).astype(np.int64) % CELLS
+        counts = np.minimum(np.bincount(cells, minlength=len(self.sizes) * CELLS), 255).astype(np.uint8)
+        return [row.tobytes() for row in counts.reshape(-1, CELLS)]
+
+
 def _counter_of(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
 def _profile(docs: DataFrame, words: int) -> DataFrame:
     """A row per document with its set's size and digest; and, per task, rows of n-gram counters."""
-    schema = StructType([*[StructField(c, LongType()) for c in ("doc_id", "size", "a", "b")],
+    schema = StructType([*[StructField(c, LongType()) for c in ("doc_id", "size", "a", "b")], StructField("histogram", BinaryType()),
                          StructField("counter_row", IntegerType()), StructField("counters", BinaryType())])
-    arrow = [pa.int64()] * 4 + [pa.int32(), pa.binary()]
 
     def run(batches):
         hashes, counters = WordHashes(), np.zeros(COUNTERS, np.int64)
@@ -70,12 +79,13 @@ def _profile(docs: DataFrame, words: int) -> DataFrame:
             for part in slices(batch, "text"):
                 sets = _NgramSets(texts_of(part), hashes, words)
                 counters += np.bincount(_counter_of(sets.values), minlength=COUNTERS)
-                empty = [pa.nulls(part.num_rows, t) for t in arrow[4:]]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.sizes), pa.array(sets.sums(1)), pa.array(sets.sums(2)), *empty],
+                empty = [pa.nulls(part.num_rows, t) for t in (pa.int32(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets.sizes), pa.array(sets.sums(1)), pa.array(sets.sums(2)),
+                                                  pa.array(sets.histograms(), pa.binary()), *empty],
                                                  names=schema.names)
         if counters.any():
             rows = counters.reshape(-1, _COUNTERS_PER_ROW)
-            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(rows), pa.int64())] * 4, pa.array(np.arange(len(rows), dtype=np.int32)),
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(len(rows), pa.int64())] * 4, pa.nulls(len(rows), pa.binary()), pa.array(np.arange(len(rows), dtype=np.int32)),
                                               pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary())], names=schema.names)
 
     return materialize(docs.select("doc_id", "text").mapInArrow(run, schema), "ngram-profile")
@@ -129,32 +139,55 @@ def _may_link(size: Column, place: Column, other_size: Column, other_place: Colu
     return most * (100 + percent) >= percent * (size + other_size)
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int, max_rows: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, by overlaps counted per fragment."""
-    pairs = materialize(pairs.select("a", "b").distinct(), "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    schema = StructType([StructField("doc_id", LongType()), StructField("size", IntegerType()),
-                         StructField("fragment", IntegerType()), StructField("ngrams", ArrayType(LongType()))])
+def _possible(pairs: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose histograms leave room for the similarity; no similar pair is lost.
+
+    Two sets differ in at least as many n-grams as their cell counts do.
+    """
+    side = lambda end: profile.select(F.col("doc_id").alias(end), F.col("size").alias(f"size_{end}"), F.col("histogram").alias(f"cells_{end}"))
+    schema = StructType([StructField("a", LongType()), StructField("b", LongType())])
+
+    def run(batches):
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16) for c in ("cells_a", "cells_b"))
+            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            most = total - np.abs(one - two).sum(axis=1)  # twice the largest possible overlap
+            yield batch.select(["a", "b"]).filter(pa.array(most * (100 + percent) >= 2 * percent * total))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "cells_a", "cells_b").mapInArrow(run, schema)
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, profile: DataFrame, words: int, percent: int, max_rows: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough, by overlaps counted per fragment.
+
+    Texts travel to the comparison, as they are smaller than their sets of n-gram hashes.
+    """
+    pairs = materialize(_possible(pairs.select("a", "b").distinct(), profile, percent).distinct(), "candidates")
+    schema = StructType([StructField("a", LongType()), StructField("b", LongType()),
+                         *[StructField(c, IntegerType()) for c in ("fragment", "size_a", "size_b", "shared")]])
+    limits = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
 
     def run(batches):
         hashes = WordHashes()
-        limits = np.arange(FRAGMENTS, dtype=np.uint64) << np.uint64(64 - (FRAGMENTS - 1).bit_length())
         for batch in batches:
-            for part in slices(batch, "text"):
-                sets = _NgramSets(texts_of(part), hashes, words)
-                cuts = [a + np.searchsorted(sets.values[a:b], limits) for a, b in zip(sets.cuts[:-1], sets.cuts[1:])]
-                ends = np.append(np.concatenate(cuts), len(sets.values)).astype(np.int32)
-                rows = np.repeat(np.arange(part.num_rows), FRAGMENTS)
+            for part in slices(batch, "text_a"):
+                one, two = (_NgramSets(texts_of(part, c), hashes, words) for c in ("text_a", "text_b"))
+                shared = np.zeros((part.num_rows, FRAGMENTS), np.int32)
+                for row, (a, b, c, d) in zip(shared, zip(one.cuts[:-1], one.cuts[1:], two.cuts[:-1], two.cuts[1:])):
+                    both = np.sort(np.concatenate([one.values[a:b], two.values[c:d]]))
+                    common = both[1:][both[1:] == both[:-1]]
+                    row[:] = np.diff(np.searchsorted(common, limits), prepend=0, append=len(common))
+                wide = lambda values: pa.array(np.repeat(values, FRAGMENTS).astype(np.int32))
+                rows = pa.array(np.repeat(np.arange(part.num_rows), FRAGMENTS))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(rows)), pa.array(sets.sizes[rows].astype(np.int32)),
-                     pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), part.num_rows)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(sets.values.view(np.int64)))], names=schema.names)
-
-    chosen = join_small(docs.select("doc_id", "text"), wanted, "doc_id", "left_semi", max_rows)
-    fragments = materialize(chosen.mapInArrow(run, schema), "ngram-fragments")
-    side = lambda end: fragments.select(F.col("doc_id").alias(end), "fragment", F.col("size").alias(f"size_{end}"), F.col("ngrams").alias(f"ngrams_{end}"))
-    partial = (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
-               .select("a", "b", "fragment", "size_a", "size_b", F.size(F.array_intersect("ngrams_a", "ngrams_b")).alias("shared")))
+                    [part.column("a").take(rows), part.column("b").take(rows), pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), part.num_rows)),
+                     wide(one.sizes), wide(two.sizes), pa.array(shared.ravel())], names=schema.names)
+
+    # Few documents are compared: theirs are the only texts that move.
+    ends = materialize(pairs.select("b").distinct(), "hubs-compared")
+    text_a = join_small(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), pairs, "a", "inner", max_rows)
+    text_b = join_small(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), ends, "b", "left_semi", max_rows)
+    partial = text_a.join(text_b.hint("merge"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, schema)
     # Rows that share an id must not count a fragment twice.
     once = partial.groupBy("a", "b", "fragment").agg(*[F.max(c).alias(c) for c in ("size_a", "size_b", "shared")])
     overlap = once.groupBy("a", "b").agg(F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b"), F.sum("shared").alias("shared"))
@@ -172,21 +205,22 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, max_rows:
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     profile = _profile(docs, words)
-    sets = profile.where("doc_id IS NOT NULL").select("doc_id", "size", "a", "b")
+    sets = profile.where("doc_id IS NOT NULL").select("doc_id", "size", "a", "b", "histogram")
     classes = materialize(sets.where("size > 0").groupBy("size", "a", "b").agg(F.min("doc_id").alias("class_id")), "equal-sets")
     members = materialize(sets.join(classes, ["size", "a", "b"], "left")
                           .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")), "members")
     single = join_small(docs, members.where("class_id != doc_id").select("doc_id"), "doc_id", "left_anti", max_rows)
 
     rare = _rarest(single, _commonness(profile), words, percent)
+    repeated = materialize(rare.groupBy("ngram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                           .where("low < high").select("ngram"), "repeated-ngrams")
+    listed = materialize(rare.join(repeated, "ngram", "left_semi"), "shared-ngrams")
     # The hub stands first where the n-gram has the fewest rarer ones before it; ids settle ties.
     rank = F.col("place") * F.lit(1 << 40) + F.pmod("doc_id", F.lit(1 << 40))
-    hubs = materialize(rare.groupBy("ngram").agg(F.count(F.lit(1)).alias("n"), F.min_by("doc_id", rank).alias("hub"),
-                                                 F.min_by("place", rank).alias("hub_place"), F.min_by("size", rank).alias("hub_size"))
-                       .where("n > 1").drop("n"), "hubs")
-    listed = materialize(rare.join(hubs, "ngram"), "shared-ngrams")
-    to_hub = listed.where("doc_id != hub").where(_may_link(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"), percent))
-    links = _linked(to_hub.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), docs, words, percent, max_rows)
+    hubs = materialize(listed.groupBy("ngram").agg(F.min_by("doc_id", rank).alias("hub"), F.min_by("place", rank).alias("hub_place"),
+                                                   F.min_by("size", rank).alias("hub_size")), "hubs")
+    to_hub = listed.join(hubs, "ngram").where("doc_id != hub").where(_may_link(F.col("size"), F.col("place"), F.col("hub_size"), F.col("hub_place"), percent))
+    links = _linked(to_hub.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")), docs, sets, words, percent, max_rows)
 
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = materialize(listed.select("ngram", "doc_id", "place", "size").join(groups, "doc_id", "left")
@@ -196,7 +230,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, max_rows:
     one, two = rest.alias("one"), rest.alias("two")
     across = one.join(two, (F.col("one.ngram") == F.col("two.ngram")) & (F.col("one.component") < F.col("two.component"))
                       & _may_link(F.col("one.size"), F.col("one.place"), F.col("two.size"), F.col("two.place"), percent))
-    more = _linked(across.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")), docs, words, percent, max_rows)
+    more = _linked(across.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")), docs, sets, words, percent, max_rows)
 
     final = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
     return members.join(final, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -11,11 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
+from xxhash import xxh3_64_intdigest
 
 # Text bytes worked on at once; a longer single text is worked on alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -27,6 +27,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(np.diff(run, prepend=-2))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # idle workers must not hold on to it
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
@@ -69,7 +70,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         form = self.normalise(word) if self.normalise else word
-        value = int.from_bytes(hashlib.blake2b(form, digest_size=8).digest(), "little") or 1 if form else 0
+        value = xxh3_64_intdigest(form) or 1 if form else 0
         self[word] = value
         return value
 

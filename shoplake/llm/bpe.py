@@ -19,10 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from shoplake.llm.batches import REMEMBERED_WORDS, slices, texts_of, with_results
+from shoplake.llm.batches import slices, texts_of, with_results
+from shoplake.operators.joins import materialize
 
-# Words in the shared table; with their ids they take a few megabytes.
-COMMON_WORDS = 200_000
+# A word enters the shared table if it makes up one in so many words of all texts, so the
+# table can never hold more words than this; it usually holds far fewer.
+COMMON_WORDS = 2_000_000
+# Rare words that a task remembers before it forgets them.
+RARE_WORDS = 300_000
+# Words encoded in one call, as the library's results are far larger than the ids.
+WORDS_AT_ONCE = 4096
 
 
 def _tokenizer(definition: str):
@@ -47,8 +53,11 @@ def read_vocabulary(path: str) -> str:
 
 def _encode_words(tokenizer, words: list[bytes]) -> list[bytes]:
     """The ids of each word as little-endian unsigned 32-bit integers."""
-    found = tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-    return [np.array(e.ids, "<u4").tobytes() for e in found]
+    coded = []
+    for i in range(0, len(words), WORDS_AT_ONCE):
+        some = tokenizer.encode_batch_fast([w.decode() for w in words[i:i + WORDS_AT_ONCE]], add_special_tokens=False)
+        coded += [np.array(e.ids, "<u4").tobytes() for e in some]
+    return coded
 
 
 def distinct_words(docs: DataFrame, column: str = "text") -> DataFrame:
@@ -64,14 +73,16 @@ def distinct_words(docs: DataFrame, column: str = "text") -> DataFrame:
 
 
 def word_table(docs: DataFrame, definition: str, column: str = "text", words: int = COMMON_WORDS) -> dict[bytes, bytes]:
-    """Ids of the ``words`` most frequent distinct words, each encoded once."""
+    """Ids of each distinct word that makes up one in ``words`` of all words or more, each encoded once."""
     def run(batches):
         tokenizer = _tokenizer(definition)
         for batch in batches:
             found = batch.column("word").to_pylist()
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(_encode_words(tokenizer, found), pa.binary())],
                                              names=["word", "ids"])
-    common = distinct_words(docs, column).orderBy(F.desc("uses"), "word").limit(words).select("word")
+    counted = materialize(distinct_words(docs, column), "words")
+    least = -(-(counted.agg(F.sum("uses")).first()[0] or 0) // words)
+    common = counted.where(F.col("uses") >= least).select("word")
     table = common.mapInArrow(run, StructType([StructField("word", BinaryType()), StructField("ids", BinaryType())])).toArrow()
     return dict(zip(table.column("word").to_pylist(), table.column("ids").to_pylist()))
 
@@ -90,7 +101,7 @@ def encode(docs: DataFrame, definition: str, column: str = "text", packed: bool
         tokenizer, codes = _tokenizer(definition), dict(common.value)
 
         def work(texts: list[bytes]) -> list[pa.Array]:
-            if len(codes) > len(common.value) + REMEMBERED_WORDS:
+            if len(codes) > len(common.value) + RARE_WORDS:
                 codes.clear()
                 codes.update(common.value)
             split = [t.split() for t in texts]

@@ -123,8 +123,11 @@ def encode(docs: DataFrame, definition: str, column: str = "text", packed: bool
 
 def decode(coded: DataFrame, definition: str, column: str = "token_ids") -> DataFrame:
     """``coded`` with ``decoded``: the pieces of the packed ids in ``column``, joined by spaces."""
+    tokenizer = _tokenizer(definition)
+    # Only the pieces travel to the tasks: as many as the vocabulary has, whatever the input.
+    table = coded.sparkSession.sparkContext.broadcast([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
+
     def make():
-        tokenizer = _tokenizer(definition)
-        pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        return lambda packed: [pa.array([" ".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in packed], pa.string())]
+        piece = table.value.__getitem__
+        return lambda packed: [pa.array([" ".join(map(piece, np.frombuffer(ids, "<u4").tolist())) for ids in packed], pa.string())]
     return with_results(coded, column, [StructField("decoded", StringType())], make)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 # Text bytes worked on at once; a longer single text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Distinct words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 

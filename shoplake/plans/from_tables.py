@@ -14,7 +14,7 @@ from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.joins import materialize
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, generate, history, jobs, marts, publish
+from shoplake.plans import analysis, customers, generate, history, jobs, marts, publish
 from shoplake.plans.models import SalesModels
 from shoplake.session import scratch_dir
 from shoplake.sources import csv_text, landing, raw_load
@@ -27,22 +27,31 @@ def _models(spark: SparkSession, data_dir: str) -> SalesModels:
     return SalesModels.from_tables(spark, data_dir)
 
 
+def _published(spark: SparkSession, df: DataFrame, schema: str, table: str) -> DataFrame:
+    """Replace table ``schema.table`` with ``df`` and read it back by name."""
+    return spark.table(publish.publish_table(spark, df, schema, table, scratch_dir(spark, "warehouse")))
+
+
 # Raw layer -----------------------------------------------------------------
 
 def raw_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw products from every accepted landed product file.
 
-    Published as table raw.raw_products by ``jobs.extract_load`` / ``jobs.load_landing_folder``; rejected files are in ``SalesModels.raw_products_load.files``.
+    Replaces table raw.raw_products and returns it. Rejected files are logged with their invalid values.
     """
-    return _models(spark, data_dir).raw_products
+    load = _models(spark, data_dir).raw_products_load
+    jobs.log_rows("rejected file", load.files.where("status = 'rejected'"))
+    return _published(spark, load.rows, "raw", "raw_products")
 
 
 def raw_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw sales from every accepted landed sales file, both export formats.
 
-    Published as table raw.raw_sales by ``jobs.extract_load`` / ``jobs.load_landing_folder``; rejected files are in ``SalesModels.raw_sales_load.files``.
+    Replaces table raw.raw_sales and returns it. Rejected files are logged with their invalid values.
     """
-    return _models(spark, data_dir).raw_sales
+    load = _models(spark, data_dir).raw_sales_load
+    jobs.log_rows("rejected file", load.files.where("status = 'rejected'"))
+    return _published(spark, load.rows, "raw", "raw_sales")
 
 
 def conform_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,33 +89,33 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged products: one row per product and update time, upper-cased names, build time.
 
-    Published as table staging.stg_products by ``build_marts``.
+    Replaces table staging.stg_products and returns it.
     """
-    return _models(spark, data_dir).stg_products
+    return _published(spark, _models(spark, data_dir).stg_products, "staging", "stg_products")
 
 
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged sales: every raw sale with a hashed order id, renamed, amounts zero-filled.
 
-    Published as table staging.stg_sales by ``build_marts``.
+    Replaces table staging.stg_sales and returns it.
     """
-    return _models(spark, data_dir).stg_sales
+    return _published(spark, _models(spark, data_dir).stg_sales, "staging", "stg_sales")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension: staged versions with a price tier, without the audit column.
 
-    Published as table analytics.dim_products by ``build_marts``.
+    Replaces table analytics.dim_products and returns it.
     """
-    return _models(spark, data_dir).dim_products
+    return _published(spark, _models(spark, data_dir).dim_products, "analytics", "dim_products")
 
 
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact: the staged sale rows without the audit column.
 
-    Published as table analytics.fct_sales by ``build_marts``.
+    Replaces table analytics.fct_sales and returns it.
     """
-    return _models(spark, data_dir).fct_sales
+    return _published(spark, _models(spark, data_dir).fct_sales, "analytics", "fct_sales")
 
 
 def fct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +239,21 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.customer_revenue(m.stg_sales, m.stg_products_side)
 
 
+def customer_walk_in_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's sales made to the walk-in customer."""
+    return customers.walk_in_share(_models(spark, data_dir).dedup_sales)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month bought in each later month."""
+    return customers.customer_cohorts(_models(spark, data_dir).dedup_sales)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the same customer buys on the same day, with their lift over chance."""
+    return customers.bought_together(_models(spark, data_dir).dedup_sales)
+
+
 def legacy_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows, quantity and amount per month and channel from the accepted older text exports."""
     legacy = read_table(spark, data_dir, "legacy_sale_feed")

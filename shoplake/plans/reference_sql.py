@@ -368,6 +368,33 @@ QUERIES_SQL.update({
     "customer_revenue": """
         SELECT s.customer_id, count(*) AS sale_rows, CAST(sum(s.quantity * p.price) AS DECIMAL(38,2)) AS total_revenue
         FROM stg_sales s LEFT JOIN stg_products p ON s.product_id = p.product_id GROUP BY 1""",
+    "customer_walk_in_share": """
+        SELECT CAST(date_trunc('month', dt_ordered) AS DATE) AS order_month, count(*) AS sales,
+               count(*) FILTER (customer_id = 100000) AS walk_in_sales,
+               count(*) FILTER (customer_id = 100000) / count(*) AS walk_in_share
+        FROM dedup_sales GROUP BY 1""",
+    "customer_cohorts": """
+        WITH bought AS (
+          SELECT DISTINCT customer_id, CAST(date_trunc('month', dt_ordered) AS DATE) AS order_month
+          FROM dedup_sales WHERE quantity > 0 AND dt_ordered IS NOT NULL AND customer_id <> 100000),
+        firsts AS (SELECT customer_id, min(order_month) AS cohort_month FROM bought GROUP BY 1),
+        sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM firsts GROUP BY 1)
+        SELECT cohort_month, order_month, any_value(cohort_customers) AS cohort_customers,
+               count(*) AS active_customers, count(*) / any_value(cohort_customers) AS retention
+        FROM bought JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2""",
+    "bought_together": """
+        WITH b AS (
+          SELECT DISTINCT customer_id, CAST(dt_ordered AS DATE) AS day, product_id FROM dedup_sales
+          WHERE quantity > 0 AND dt_ordered IS NOT NULL AND customer_id <> 100000 AND product_id IS NOT NULL),
+        uses AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+        pairs AS (
+          SELECT x.product_id, y.product_id AS other_product_id, count(*) AS baskets
+          FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.day = y.day AND x.product_id < y.product_id
+          GROUP BY 1, 2)
+        SELECT p.product_id, other_product_id, baskets,
+               CAST(baskets AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT customer_id, day FROM b))
+                 / (CAST(one.n AS DOUBLE) * other.n) AS lift
+        FROM pairs p JOIN uses one ON one.product_id = p.product_id JOIN uses other ON other.product_id = other_product_id""",
     "late_landings": """
         WITH a AS (
           SELECT file_path, epoch_us(extracted_at) // 1000000 - epoch_us(sale_date) // 1000000 AS s0,

@@ -9,7 +9,8 @@ from tests.helpers import data_dir, diff, duckdb_rows
 # Queries compared on the tables with nulls, repeated rows and repeated keys too.
 ODD_CHECKED = ["raw_products_load", "raw_sales_load", "stg_products", "stg_sales", "fct_revenue",
                "monthly_revenue", "sales_by_category", "dedup_sales", "check_not_null", "cast_failures",
-               "skip_bad_files", "duplicate_landings", "category_mom_growth"]
+               "skip_bad_files", "duplicate_landings", "category_mom_growth",
+               "customer_walk_in_share", "customer_cohorts", "bought_together"]
 
 
 @pytest.mark.parametrize("name", reference_names())
@@ -31,3 +32,12 @@ def test_monthly_revenue_is_ordered(spark):
     present = [m for m in months if m is not None]
     assert present == sorted(present)
     assert None not in months[: len(present)]
+
+
+@pytest.mark.parametrize("job, table", [
+    ("raw_products_load", "raw.raw_products"), ("raw_sales_load", "raw.raw_sales"), ("stg_products", "staging.stg_products"),
+    ("stg_sales", "staging.stg_sales"), ("dim_products", "analytics.dim_products"), ("fct_sales", "analytics.fct_sales")])
+def test_job_replaces_its_table(spark, job, table):
+    for folder in ("sf0.001", "odd"):
+        getattr(from_tables, job)(spark, data_dir(folder))
+    assert not diff(spark.table(table).collect(), duckdb_rows(data_dir("odd"), reference_sql(job)))

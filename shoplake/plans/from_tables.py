@@ -168,12 +168,15 @@ def monthly_revenue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_revenue_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue metric per product id."""
-    return metric(_models(spark, data_dir).fct_revenue, "revenue", "total_revenue", ["product_id"])
+    m = _models(spark, data_dir)
+    return metric(marts.revenue_by_product(m.stg_sales, m.stg_products_side), "revenue", "total_revenue", ["product_id"])
 
 
 def revenue_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue metric per order id."""
-    return metric(_models(spark, data_dir).fct_revenue, "revenue", "total_revenue", ["order_id"])
+    m = _models(spark, data_dir)
+    lines = marts.revenue_over_versions(m.stg_sales.select("order_id", "product_id", "quantity"), m.stg_products_side)
+    return metric(lines, "revenue", "total_revenue", ["order_id"])
 
 
 def total_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +194,7 @@ def total_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three metrics with no dimension, side by side in one row."""
     m = _models(spark, data_dir)
-    return metric_totals([(m.fct_revenue, "revenue", "total_revenue"),
+    return metric_totals([(marts.revenue_by_product(m.stg_sales, m.stg_products_side), "revenue", "total_revenue"),
                           (m.monthly_revenue, "total_revenue", "total_monthly_revenue"),
                           (m.sales_by_category, "total_sales", "total_category_sales")])
 

@@ -61,6 +61,22 @@ def catalogue_revenue(sales: DataFrame, products: DataFrame | SmallSide, sale_gr
     return joined.groupBy(*sale_groups, *product_groups).agg(*aggs)
 
 
+def revenue_over_versions(sales: DataFrame, products: SmallSide) -> DataFrame:
+    """``sales`` with the ``revenue`` of each row summed over all versions of its product.
+
+    Prices are summed per product first, so no row is repeated per version.
+    """
+    prices = products.df.groupBy("product_id").agg(F.sum("price").alias("price"))
+    return (sales_with_products(sales, SmallSide(prices, products.fits), ("price",))
+            .withColumn("revenue", line_revenue("quantity", "price")).drop("price"))
+
+
+def revenue_by_product(stg_sales: DataFrame, products: SmallSide) -> DataFrame:
+    """Catalogue-price ``revenue`` per product id, from quantities summed before the join."""
+    sold = stg_sales.groupBy("product_id").agg(F.sum(F.col("quantity").cast("decimal(20,0)")).alias("quantity"))
+    return revenue_over_versions(sold, products)
+
+
 def fct_revenue(stg_sales: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Revenue per sale line at catalogue price, one row per matching product version."""
     joined = sales_with_products(stg_sales.select("order_id", "product_id", "dt_ordered", "quantity"),

@@ -61,17 +61,23 @@ def view_definitions(staging: str = "staging", analytics: str = "analytics") ->
                    CAST(CAST(s.quantity AS DECIMAL(20,0)) * p.price AS DECIMAL(38,2)) AS revenue
             FROM `{staging}`.stg_sales s
             LEFT JOIN `{staging}`.stg_products p ON s.product_id = p.product_id""",
+        # Quantities and prices are summed per product before they meet in the join.
         "vw_mom_revenue": f"""
-            SELECT trunc(CAST(date AS DATE), 'MM') AS order_month,
-                   CAST(sum(revenue) AS DECIMAL(38,2)) AS total_revenue
-            FROM `{analytics}`.fct_revenue
-            GROUP BY trunc(CAST(date AS DATE), 'MM')
+            SELECT s.order_month, CAST(sum(s.quantity * p.price) AS DECIMAL(38,2)) AS total_revenue
+            FROM (SELECT product_id, trunc(CAST(dt_ordered AS DATE), 'MM') AS order_month,
+                         sum(CAST(quantity AS DECIMAL(20,0))) AS quantity
+                  FROM `{staging}`.stg_sales GROUP BY ALL) s
+            LEFT JOIN (SELECT product_id, sum(price) AS price FROM `{staging}`.stg_products GROUP BY ALL) p
+                   ON s.product_id = p.product_id
+            GROUP BY s.order_month
             ORDER BY order_month ASC NULLS LAST""",
         "vw_sales_by_prod_ctgry": f"""
-            SELECT p.category,
-                   CAST(sum(CAST(s.quantity AS DECIMAL(20,0)) * p.price) AS DECIMAL(38,2)) AS total_sales
-            FROM `{staging}`.stg_sales s
-            LEFT JOIN `{staging}`.stg_products p ON s.product_id = p.product_id
+            SELECT p.category, CAST(sum(s.quantity * p.price) AS DECIMAL(38,2)) AS total_sales
+            FROM (SELECT product_id, sum(CAST(quantity AS DECIMAL(20,0))) AS quantity
+                  FROM `{staging}`.stg_sales GROUP BY ALL) s
+            LEFT JOIN (SELECT product_id, category, sum(price) AS price
+                       FROM `{staging}`.stg_products GROUP BY ALL) p
+                   ON s.product_id = p.product_id
             GROUP BY p.category""",
     }
 

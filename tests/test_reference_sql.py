@@ -10,7 +10,8 @@ from tests.helpers import data_dir, diff, duckdb_rows
 ODD_CHECKED = ["raw_products_load", "raw_sales_load", "stg_products", "stg_sales", "fct_revenue",
                "monthly_revenue", "sales_by_category", "dedup_sales", "check_not_null", "cast_failures",
                "skip_bad_files", "duplicate_landings", "category_mom_growth",
-               "customer_walk_in_share", "customer_cohorts", "bought_together"]
+               "customer_walk_in_share", "customer_cohorts", "bought_together",
+               "total_revenue_metric", "revenue_by_order", "metric_grand_totals", "publish_view"]
 
 
 @pytest.mark.parametrize("name", reference_names())
@@ -41,3 +42,9 @@ def test_job_replaces_its_table(spark, job, table):
     for folder in ("sf0.001", "odd"):
         getattr(from_tables, job)(spark, data_dir(folder))
     assert not diff(spark.table(table).collect(), duckdb_rows(data_dir("odd"), reference_sql(job)))
+
+
+def test_category_view_matches_its_model(spark):
+    from_tables.publish_view(spark, data_dir("odd"))
+    assert not diff(spark.table("analytics.vw_sales_by_prod_ctgry").collect(),
+                    duckdb_rows(data_dir("odd"), reference_sql("sales_by_category")))

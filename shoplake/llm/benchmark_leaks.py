@@ -21,6 +21,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 20        # below 8 blocks * 3 bits, so that no fingerprint within it is missed
 ITEMS_AT_ONCE = 20_000
+SHINGLES_AT_ONCE = 1 << 15  # fingerprinting takes about 1 kB of memory for each
 
 _BITS = np.array([bin(v).count("1") for v in range(256)], np.uint8)
 _MARKS = bytes(c for c in range(128) if not chr(c).isalnum())
@@ -107,7 +108,8 @@ def _leaks_in(texts: list[bytes], hashes: WordHashes, index: ItemIndex) -> list[
         length = np.minimum(index.lengths[item], end[owner] - begin[owner])
         position = np.clip(position, begin[owner], end[owner] - length)
         windows = np.unique(np.stack([position, length], axis=1), axis=0)
-        for some in np.array_split(windows, len(windows) // 4096 + 1):
+        filled = np.cumsum(windows[:, 1]) // SHINGLES_AT_ONCE
+        for some in np.split(windows, np.flatnonzero(np.diff(filled)) + 1):
             if not len(some):
                 continue
             counts = some[:, 1] - width + 1

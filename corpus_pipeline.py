@@ -47,7 +47,9 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids (packed little-endian unsigned 32-bit integers) and the text they decode to."""
     definition = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return decode(encode(docs.select("doc_id", "text"), definition, packed=True).drop("text"), definition)
+    # Written in between, so that no task needs an encoding and a decoding worker at once.
+    coded = materialize(encode(docs.select("doc_id", "text"), definition, packed=True).drop("text"), "token-ids")
+    return decode(coded, definition)
 
 
 STAGES = [

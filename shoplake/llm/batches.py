@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 # Text bytes worked on at once; a longer single text is worked on alone.
 SLICE_BYTES = 1 << 20
 # Distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -27,7 +27,9 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(np.diff(run, prepend=-2))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
-        pa.default_memory_pool().release_unused()  # idle workers must not hold on to it
+        # Idle workers must not hold on to memory; the system's pool returns Python's and numpy's share.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

@@ -32,6 +32,15 @@ def _published(spark: SparkSession, df: DataFrame, schema: str, table: str) -> D
     return spark.table(publish.publish_table(spark, df, schema, table, scratch_dir(spark, "warehouse")))
 
 
+def _published_view(spark: SparkSession, data_dir: str, view: str, warehouse_root: str | None = None) -> DataFrame:
+    """Replace the staging tables and the views over them, and read ``view`` by name."""
+    root, m = warehouse_root or scratch_dir(spark, "warehouse"), _models(spark, data_dir)
+    for table in ("stg_products", "stg_sales"):
+        publish.publish_table(spark, getattr(m, table), "staging", table, root)
+    publish.publish_views(spark, root)
+    return spark.table(f"analytics.{view}")
+
+
 # Raw layer -----------------------------------------------------------------
 
 def raw_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,25 +130,25 @@ def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per sale line at catalogue price, once per matching product version.
 
-    Published as view analytics.fct_revenue by ``build_marts`` / ``publish_view``.
+    Publishes the staging tables and view analytics.fct_revenue, and returns the view.
     """
-    return _models(spark, data_dir).fct_revenue
+    return _published_view(spark, data_dir, "fct_revenue")
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue-price revenue per calendar month of the sale, ascending by month.
 
-    Published as view analytics.vw_mom_revenue by ``build_marts`` / ``publish_view``.
+    Publishes the staging tables and view analytics.vw_mom_revenue, and returns the view.
     """
-    return _models(spark, data_dir).monthly_revenue
+    return _published_view(spark, data_dir, "vw_mom_revenue")
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue-price sales per product category; unmatched sales in the NULL category.
 
-    Published as view analytics.vw_sales_by_prod_ctgry by ``build_marts`` / ``publish_view``.
+    Publishes the staging tables and view analytics.vw_sales_by_prod_ctgry, and returns the view.
     """
-    return _models(spark, data_dir).sales_by_category
+    return _published_view(spark, data_dir, "vw_sales_by_prod_ctgry")
 
 
 def latest_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,13 +452,7 @@ def publish_table(spark: SparkSession, data_dir: str, warehouse_root: str | None
 
 def publish_view(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Publish the staging tables and the three views; read monthly revenue through its view."""
-    root = warehouse_root or scratch_dir(spark, "warehouse")
-    m = _models(spark, data_dir)
-    for model in ("stg_products", "stg_sales"):
-        publish.publish_table(spark, getattr(m, model), publish.schema_name(publish.MODEL_SCHEMAS[model]),
-                              model, root)
-    publish.publish_views(spark, root)
-    return spark.table("analytics.vw_mom_revenue")
+    return _published_view(spark, data_dir, "vw_mom_revenue", warehouse_root)
 
 
 def parquet_land(spark: SparkSession, data_dir: str, landing_root: str | None = None,

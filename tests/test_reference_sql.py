@@ -48,3 +48,11 @@ def test_category_view_matches_its_model(spark):
     from_tables.publish_view(spark, data_dir("odd"))
     assert not diff(spark.table("analytics.vw_sales_by_prod_ctgry").collect(),
                     duckdb_rows(data_dir("odd"), reference_sql("sales_by_category")))
+
+
+@pytest.mark.parametrize("job, view", [("fct_revenue", "fct_revenue"), ("monthly_revenue", "vw_mom_revenue"),
+                                       ("sales_by_category", "vw_sales_by_prod_ctgry")])
+def test_job_publishes_its_view(spark, job, view):
+    spark.sql(f"DROP VIEW IF EXISTS analytics.{view}")
+    getattr(from_tables, job)(spark, data_dir("odd"))
+    assert not diff(spark.table(f"analytics.{view}").collect(), duckdb_rows(data_dir("odd"), reference_sql(job)))

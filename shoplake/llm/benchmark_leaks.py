@@ -3,7 +3,8 @@
 Every window of a document that is as long as an item and shares a word shingle with it
 gets a SimHash fingerprint. Fingerprints within ``RADIUS`` bits of an item's are found
 through eight one-byte blocks: of two fingerprints that close, at least one block differs
-in two bits at most. An exact weighted-shingle similarity then verifies each candidate.
+in two bits at most. An exact shingle similarity, plain or weighted, then verifies each
+candidate.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from xxhash import xxh3_64_intdigest
 
 from shoplake.llm.batches import RunningHash, WordHashes, mixed, offsets_of, ragged, with_results
 
@@ -38,16 +40,58 @@ def _fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray)
     return np.packbits(np.add.reduceat(signs * weights[:, None], starts, axis=0) > 0, axis=1)
 
 
+def _words_of(text: bytes, hashes: WordHashes) -> np.ndarray:
+    words = hashes.of([text.split()])
+    return words[words > 0]
+
+
+def _shingles_of(words: np.ndarray) -> np.ndarray:
+    """The shingles of an item; one with few words is a single shingle."""
+    width = min(len(words), SHINGLE_WORDS)
+    return RunningHash(words).windows(np.arange(len(words) - width + 1), width) if width else words
+
+
+def _shared_weights(items: DataFrame) -> dict[int, float]:
+    """The weight of each shingle that several items hold: one by the number of their different texts."""
+    def make():
+        hashes = WordHashes(_plain)
+
+        def work(texts: list[bytes]) -> list[pa.Array]:
+            words = [_words_of(t, hashes) for t in texts]
+            return [pa.array(np.array([xxh3_64_intdigest(w.tobytes()) for w in words], np.uint64).view(np.int64)),
+                    pa.array([np.unique(_shingles_of(w)).view(np.int64) for w in words], pa.list_(pa.int64()))]
+        return work
+    fields = [StructField("words", LongType()), StructField("shingles", ArrayType(LongType()))]
+    uses = (with_results(items.select("text"), "text", fields, make).select("words", "shingles").distinct()
+            .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1").toArrow())
+    shingles = uses.column("shingle").to_numpy().view(np.uint64)
+    return dict(zip(shingles.tolist(), (1 / uses.column("count").to_numpy()).tolist()))
+
+
+class _Fingerprints:
+    """Items by fingerprint block."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints
+        # blocks[b][v]: the items whose block b differs from v in two bits at most.
+        self.blocks = [[np.flatnonzero(_BITS[prints[:, b] ^ v] <= 2) for v in range(256)] for b in range(8)]
+
+    def near(self, fingerprint: np.ndarray) -> np.ndarray:
+        """Items whose fingerprints differ in ``RADIUS`` bits at most."""
+        found = np.unique(np.concatenate([self.blocks[b][v] for b, v in enumerate(fingerprint)]))
+        return found[_BITS[self.prints[found] ^ fingerprint].sum(axis=1) <= RADIUS]
+
+
 class ItemIndex:
-    """Benchmark items by shingle and by fingerprint block."""
+    """Benchmark items by shingle and by fingerprint; ``weight`` holds the shingles that several items of the benchmark share."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], weight: dict[int, float]):
         hashes = WordHashes(_plain)
-        words = [(i, h[h > 0]) for i, t in items if t for h in [hashes.of([t.encode().split()])] if h.any()]
+        words = [(i, h) for i, t in items for h in [_words_of(t.encode(), hashes)] if len(h)]
         self.ids = np.array([i for i, _ in words], np.int64)
         self.lengths = np.array([len(h) for _, h in words], np.int64)
         self.widths = np.minimum(self.lengths, SHINGLE_WORDS)
-        shingles = [RunningHash(h).windows(np.arange(n - w + 1), w) for (_, h), n, w in zip(words, self.lengths, self.widths)]
+        shingles = [_shingles_of(h) for _, h in words]
         sizes = [len(s) for s in shingles]
         every = np.concatenate([np.empty(0, np.uint64), *shingles])
         owner, place = np.repeat(np.arange(len(words)), sizes), ragged(np.zeros(len(sizes), np.int64), sizes)
@@ -55,13 +99,15 @@ class ItemIndex:
         self.known, first, uses = np.unique(every[order], return_index=True, return_counts=True)
         self.first, self.uses, self.owner, self.place = first, uses, owner[order], place[order]
         # A shingle shared by many items says little about any of them.
-        self.weight = {int(s): 1 / len(set(self.owner[f:f + u].tolist())) for s, f, u in zip(self.known, first, uses)}
+        self.weight = weight
         self.item_shingles = [Counter(s.tolist()) for s in shingles]
         self.coarse = np.zeros(1 << 20, bool)
         self.coarse[(self.known >> np.uint64(44)).astype(np.int64)] = True
-        self.prints = _fingerprints(every, self.weights(every), offsets_of(sizes)[:-1]) if len(words) else np.empty((0, 8), np.uint8)
-        # blocks[b][v]: the items whose block b differs from v in two bits at most.
-        self.blocks = [[np.flatnonzero(_BITS[self.prints[:, b] ^ v] <= 2) for v in range(256)] for b in range(8)]
+        self.fingerprints = [_Fingerprints(p) for p in self.prints(every, offsets_of(sizes)[:-1])] if len(words) else []
+
+    def prints(self, shingles: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """Fingerprints of each run of shingles: with equal weights, which no shared text can sway, and weighted."""
+        return [_fingerprints(shingles, w, starts) for w in (np.ones(len(shingles), np.float32), self.weights(shingles))]
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         return np.array([self.weight.get(s, 1.0) for s in shingles.tolist()], np.float32)
@@ -73,16 +119,25 @@ class ItemIndex:
         same = self.known[rank] == shingles[near]
         return near[same], rank[same]
 
-    def near(self, fingerprint: np.ndarray) -> np.ndarray:
-        """Items whose fingerprints differ in ``RADIUS`` bits at most."""
-        found = np.unique(np.concatenate([self.blocks[b][v] for b, v in enumerate(fingerprint)]))
-        return found[_BITS[self.prints[found] ^ fingerprint].sum(axis=1) <= RADIUS]
+    def near(self, prints: tuple[np.ndarray, ...]) -> np.ndarray:
+        """Items near to a window by either fingerprint."""
+        return np.unique(np.concatenate([f.near(p) for f, p in zip(self.fingerprints, prints)]))
 
     def similarity(self, window: Counter, item: int) -> float:
+        """The Jaccard similarity with an item, plain or weighted, whichever is larger.
+
+        What the item does not hold weighs no more than the item's own shingles on average:
+        one edited word must not outweigh matching text that other items share.
+        """
         other = self.item_shingles[item]
-        weight = lambda s: self.weight.get(s, 1.0)
-        shared = sum(weight(s) * min(n, other[s]) for s, n in window.items() if s in other)
-        return shared / (sum(weight(s) * n for s, n in window.items()) + sum(weight(s) * n for s, n in other.items()) - shared)
+        size, total = other.total(), sum(self.weight.get(s, 1.0) * n for s, n in other.items())
+        same, shared, strange = 0, 0.0, 0.0
+        for s, n in window.items():
+            weight, both = self.weight.get(s, 1.0), min(n, other[s])
+            same += both
+            shared += weight * both
+            strange += min(weight, total / size) * (n - both)
+        return max(same / (size + window.total() - same), shared / (total + strange))
 
 
 def _leaks_in(texts: list[bytes], hashes: WordHashes, index: ItemIndex) -> list[list[dict]]:
@@ -115,10 +170,10 @@ def _leaks_in(texts: list[bytes], hashes: WordHashes, index: ItemIndex) -> list[
             counts = some[:, 1] - width + 1
             held = running.windows(ragged(some[:, 0], counts), width)
             cuts = offsets_of(counts)
-            prints = _fingerprints(held, index.weights(held), cuts[:-1])
-            for (position, _), fingerprint, a, b in zip(some, prints, cuts[:-1], cuts[1:]):
+            prints = zip(*index.prints(held, cuts[:-1]))
+            for (position, _), both, a, b in zip(some, prints, cuts[:-1], cuts[1:]):
                 window = None
-                for item in index.near(fingerprint):
+                for item in index.near(both):
                     window = window or Counter(held[a:b].tolist())
                     alike = index.similarity(window, item)
                     best = found[doc[position]]
@@ -131,14 +186,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "text") -> D
     """``docs`` with ``leaks``: for each benchmark item found, its id, first word and similarity.
 
     Words are compared without case and ASCII marks; shingles take five words, or the whole
-    item if it is shorter. Items without words match nothing. Large benchmarks are compared
-    in blocks of items, each block in one pass. NULL and empty texts have no leaks.
+    item if it is shorter. Items that are near copies of each other are all found. Items
+    without words match nothing. Large benchmarks are compared in blocks of items, each
+    block in one pass. NULL and empty texts have no leaks.
     """
-    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct().toLocalIterator()
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     leak = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())]))
     fields = ArrayType(StructType([StructField("item_id", LongType()), StructField("first_word", LongType()), StructField("similarity", DoubleType())]))
     context, blocks, block = docs.sparkSession.sparkContext, [], []
-    for row in items:
+    weight = context.broadcast(_shared_weights(items))
+    for row in items.toLocalIterator():
         block.append((row.item_id, row.text))
         if len(block) == ITEMS_AT_ONCE:
             blocks.append(context.broadcast(block))
@@ -146,7 +203,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "text") -> D
     blocks.append(context.broadcast(block))
 
     def make():
-        hashes, indexes = WordHashes(_plain), [ItemIndex(b.value) for b in blocks]
+        hashes, indexes = WordHashes(_plain), [ItemIndex(b.value, weight.value) for b in blocks]
 
         def work(texts: list[bytes]) -> list[pa.Array]:
             parts = [_leaks_in(texts, hashes, index) for index in indexes if len(index.ids)]

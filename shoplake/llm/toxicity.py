@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from shoplake.llm.batches import with_results
 from shoplake.operators.joins import materialize
@@ -32,12 +32,25 @@ STEM_LETTERS = (6, 8)
 _SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-def _features(text: bytes) -> set[str]:
+def _words(text: bytes) -> set[str]:
+    return set(text.lower().translate(_SPACED).decode().split())
+
+
+def _features(words: set[str]) -> set[str]:
     """The distinct words of a text, and the beginnings of long ones, which inflected forms share."""
-    words = set(text.lower().translate(_SPACED).decode().split())
     return words.union([w[:n] + "*" for w in words for n in STEM_LETTERS if len(w) > n])
 
 
+def _swaps(words: set[str], pairs) -> list[dict[str, list[str]]]:
+    """The features that a text loses and gains by each swap of a pair that changes it."""
+    found, changes = _features(words), []
+    for a, b in pairs:
+        if (a in words) != (b in words):
+            swapped = _features(words ^ {a, b})
+            changes.append({"lost": sorted(found - swapped), "gained": sorted(swapped - found)})
+    return changes
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-odds of toxicity: ``bias`` plus the weight of each distinct word or word beginning that occurs."""
@@ -46,7 +59,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: bytes) -> float:
-        known = sorted(self.weights.keys() & _features(text))  # sorted, so that sums never differ
+        known = sorted(self.weights.keys() & _features(_words(text)))  # sorted, so that sums never differ
         return _sigmoid(self.bias + sum(map(self.weights.__getitem__, known)))
 
 
@@ -82,9 +95,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity_pairs=IDENTITY_PAI
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("double").alias("_toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "_toxic").limit(max_rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = lambda: lambda found: [pa.array([list(_features(t)) for t in found], pa.list_(pa.string()))]
-    sample = materialize(with_results(texts, "text", [StructField("words", ArrayType(StringType()))], words)
-                         .select("_toxic", "words"), "toxicity-sample")
+    several = ArrayType(StringType())
+    fields = [StructField("words", several), StructField("swaps", ArrayType(StructType([StructField("lost", several), StructField("gained", several)])))]
+
+    def read(found: list[bytes]) -> list[pa.Array]:
+        words, listed = [_words(t) for t in found], pa.list_(pa.string())
+        return [pa.array([list(_features(w)) for w in words], listed),
+                pa.array([_swaps(w, identity_pairs) for w in words], pa.list_(pa.struct([("lost", listed), ("gained", listed)])))]
+    sample = materialize(with_results(texts, "text", fields, lambda: read).select("_toxic", "words", "swaps"), "toxicity-sample")
     rows, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("_toxic"), F.lit(0.0))).first()
     if not 0 < toxic < rows:
         return ToxicityModel({}, math.log((toxic + 0.5) / (rows - toxic + 0.5)))
@@ -104,11 +122,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, identity_pairs=IDENTITY_PAI
     x[:, -1] = 1
     for i, found in enumerate(known.column("words").to_pylist()):
         x[i, [place[w] for w in found]] = 1
-    swaps = np.zeros((len(identity_pairs), x.shape[1]))
-    for row, (a, b) in zip(swaps, identity_pairs):
-        # A swap changes the score where exactly one of the two terms occurs.
-        changed = np.count_nonzero(x[:, place[a]] != x[:, place[b]])
-        row[place[a]], row[place[b]] = math.sqrt(changed + 1), -math.sqrt(changed + 1)
+    # Each change that a swap makes to a text's features, word beginnings included, and how often; every pair counts once more.
+    changes = [(r.lost, r.gained, r.n) for r in sample.select(F.inline("swaps")).groupBy("lost", "gained").agg(F.count(F.lit(1)).alias("n")).collect()]
+    changes = sorted(changes) + [(s["lost"], s["gained"], 1) for pair in identity_pairs for s in _swaps({pair[0]}, [pair])]
+    swaps = np.zeros((len(changes), x.shape[1]))
+    for row, (lost, gained, n) in zip(swaps, changes):
+        row[[place[f] for f in lost if f in place]] = -math.sqrt(n)
+        row[[place[f] for f in gained if f in place]] = math.sqrt(n)
     w = _fit(x, known.column("_toxic").to_numpy(), swaps, ridge, steadiness)
     return ToxicityModel({name: float(v) for name, v in zip(names, w) if v}, float(w[-1]))
 

@@ -61,6 +61,17 @@ def highest_entropy(text: str, window: int) -> float:
     return math.log2(window) - least / window
 
 
+def _outside(start: int, end: int, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of a span that no known span (sorted by start) covers."""
+    parts = []
+    for s, e in known:
+        if s < end and start < e:
+            if start < s:
+                parts.append((start, s))
+            start = e
+    return [*parts, (start, end)] if start < end else parts
+
+
 def find_secrets(raw: bytes, rule: EntropyRule = EntropyRule()) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start, then by the order of ``KINDS``."""
     low = raw.lower()
@@ -76,12 +87,16 @@ def find_secrets(raw: bytes, rule: EntropyRule = EntropyRule()) -> list[tuple[st
     spans += [("hex", *m.span()) for m in (_HEX.finditer(text) if hexed else ())]
     if long:
         known = sorted((s, e) for _, s, e in spans)
+        allowed = lambda found: any(re.fullmatch(a, found) for a in rule.allowed)
         for m in re.finditer(r"[A-Za-z0-9+/=_-]{%d,}" % rule.window, text):
-            if any(s < m.end() and m.start() < e for s, e in known) or any(re.fullmatch(a, m[0]) for a in rule.allowed):
+            if allowed(m[0]):
                 continue
-            needed = next(bits for letters, bits in rule.classes if set(letters).issuperset(m[0]))
-            if needed < math.inf and highest_entropy(m[0], rule.window) >= needed:
-                spans.append(("entropy", *m.span()))
+            # A known shape may cover only a part of a secret.
+            for start, end in _outside(*m.span(), known):
+                part = text[start:end]
+                needed = next(bits for letters, bits in rule.classes if set(letters).issuperset(part))
+                if needed < math.inf and not allowed(part) and highest_entropy(part, rule.window) >= needed:
+                    spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

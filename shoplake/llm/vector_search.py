@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shoplake.operators.joins import materialize_counted
 
 SHARD_ROWS = 16_384   # vectors of one tree
+BLOCK_ROWS = 16_384   # queries that one task holds, about
 QUERY_ROWS = 2_048    # queries searched together
 LEAF_ROWS = 256
 
@@ -92,13 +93,15 @@ def _search_shard(k: int):
     return run
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` highest-scoring vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables hold ``vec_id`` and ``vector`` (array of whole numbers); a query never
     finds its own id. Ties go to the smaller ``vec_id``. Only vectors of a query's own
     length are compared. NULL ids and NULL or empty vectors take no part, a repeated row
-    is found as often as it occurs, and empty tables give an empty result.
+    is found as often as it occurs, and empty tables give an empty result. A task compares
+    one shard of about ``shard_rows`` vectors with one block of about ``block_rows`` queries.
     """
     usable = lambda df: df.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0)).select("vec_id", "vector")
     rows, counts = materialize_counted(usable(vectors), "vectors")
@@ -106,17 +109,22 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, shard_row
     place = lambda key: F.pmod(F.xxhash64(key, F.lit("shard")), F.lit(shards)).cast("int")
     # A row number within the file parts spreads copies of one id or vector over the shards.
     rows = rows.withColumn("shard", place(F.monotonically_increasing_id())).withColumn("length", F.size("vector"))
-    asked, _ = materialize_counted(usable(queries).withColumnRenamed("vec_id", "query_id")
-                                   .withColumn("length", F.size("vector")).withColumn("home", place(F.col("query_id"))), "queries")
-    search = lambda asked: (rows.groupBy("shard", "length").cogroup(asked.groupBy("shard", "length"))
-                            .applyInPandas(_search_shard(k), _FOUND))
+    asked, counts = materialize_counted(usable(queries).withColumnRenamed("vec_id", "query_id")
+                                   .withColumn("length", F.size("vector")).withColumn("home", place(F.col("query_id")))
+                                        .withColumn("turn", F.xxhash64(F.monotonically_increasing_id(), F.lit("block"))), "queries")
 
-    first, _ = materialize_counted(search(asked.withColumnRenamed("home", "shard").withColumn("floor", F.lit(float("-inf")))), "first-shard")
+    def search(asked: DataFrame, per_shard: int) -> DataFrame:
+        blocks, keys = max(1, -(-per_shard // block_rows)), ("shard", "length", "block")
+        held = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) if blocks > 1 else rows.withColumn("block", F.lit(0))
+        asked = asked.withColumn("block", F.pmod("turn", F.lit(blocks)).cast("int")).drop("turn")
+        return held.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(_search_shard(k), _FOUND)
+
+    first, _ = materialize_counted(search(asked.withColumnRenamed("home", "shard").withColumn("floor", F.lit(float("-inf"))), counts["rows"] // shards), "first-shard")
     # The k-th score of the first shard is a floor for the final k-th score, if it holds k rows.
     floors = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score").cast("double")).alias("floor"))
     others = (asked.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard != home").drop("home"))
-    found = first.unionByName(search(others)) if shards > 1 else first
+    found = first.unionByName(search(others, counts["rows"])) if shards > 1 else first
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm import vector_search
 from shoplake.llm.chat import format_conversations, learned_text, read_turns
 from shoplake.llm.sharding import assign_shards
 from shoplake.llm.url_rules import PathRule, judge_urls
@@ -74,3 +75,20 @@ def test_inner_products_match_brute_force(spark):
             wanted += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert got == sorted(wanted)
     assert top_inner_products(frame.limit(0), queries, 5).count() == 0
+
+
+def test_a_task_holds_one_block_of_queries(spark, monkeypatch):
+    search_shard = vector_search._search_shard
+
+    def bounded(k):
+        search = search_shard(k)
+
+        def run(key, shard, asked):
+            assert len(asked) <= 200
+            return search(key, shard, asked)
+        return run
+    draw = random.Random(7)
+    frame = spark.createDataFrame([(i, [draw.randrange(-50, 50) for _ in range(6)]) for i in range(900)], "vec_id long, vector array<long>")
+    whole = sorted(top_inner_products(frame, frame, 3, shard_rows=1000).collect())
+    monkeypatch.setattr(vector_search, "_search_shard", bounded)
+    assert sorted(top_inner_products(frame, frame, 3, shard_rows=200, block_rows=100).collect()) == whole

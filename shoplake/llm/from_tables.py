@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.llm.benchmark_leaks import find_leaks
 from shoplake.llm.bpe import decode, encode, read_vocabulary
+from shoplake.llm.phrases import mine_phrases
 from shoplake.llm.repeated_passages import remove_repeats
 from shoplake.llm.secrets import scan_secrets
 from shoplake.llm.sharding import assign_shards
@@ -15,6 +16,9 @@ from shoplake.llm.similarity_join import group_similar
 from shoplake.llm.toxicity import fit_toxicity, score_toxicity
 from shoplake.llm.url_rules import PathRule, judge_urls
 from shoplake.llm.vector_search import top_inner_products
+from shoplake.llm.warc import read_archive, write_archive
+from shoplake.llm.whitening import fit_whitening, whiten, whitening_error
+from shoplake.session import scratch_dir
 from shoplake.sources.tables import read_table
 
 PATH_RULES = [PathRule("allow", "org", "/"), PathRule("block", "example.org", "/es/"),
@@ -37,11 +41,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
+def _finite(vector: str) -> Column:
+    """Whether a vector holds numbers only; NULL for a NULL vector."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hundredth vector, the ten others with the highest whole-number inner product."""
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = (read_table(spark, data_dir, "embeddings").where(finite)
+    vectors = (read_table(spark, data_dir, "embeddings").where(_finite("embedding"))
                .select("vec_id", whole.alias("vector")))
     return top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), 10)
 
@@ -89,3 +97,30 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of distinct three-word shingles and its group of near copies."""
     return group_similar(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two to four words that occur together far more often than apart."""
+    return mine_phrases(read_table(spark, data_dir, "documents").select("text", "lang")).select(
+        "lang", "rank", "phrase", F.col("count").alias("a"), F.col("left_count").alias("l"), F.col("right_count").alias("r"),
+        F.col("lang_words").alias("n"), "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every vector's first whitened components, with the share of variance each explains."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = read_table(spark, data_dir, "embeddings").where(_finite("embedding")).select("vec_id", whole.alias("vector"))
+    model = fit_whitening(vectors, components)
+    explained = F.array(*[F.lit(share) for share in model.explained]).cast("array<double>")
+    return (whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(whitening_error(vectors, model)).alias("identity_error")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Every page written to a web archive and read back: payload length and digest, and the page it repeats."""
+    path = archive or scratch_dir(spark, "web-archive")
+    write_archive(read_table(spark, data_dir, "pages").select(F.col("page_id").alias("record_id"), "url", F.col("html").alias("payload")), path)
+    return read_archive(spark, path, with_data=False).where("last").select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", F.col("payload_sha256").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))

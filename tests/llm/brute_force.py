@@ -1,6 +1,7 @@
 """Plain-Python versions of corpus operators, for small inputs."""
 
 import re
+from collections import Counter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -38,3 +39,25 @@ def without_repeats(docs, window):
             seen.add(held)
         out[key] = (len(words), sum(gone), " ".join(w for w, g in zip(words, gone) if not g))
     return out
+
+
+def phrases(docs, min_count, top, covered_percent):
+    """Per language the ranked phrases of two to four words: (lang, rank, phrase, count, left, right, words, score)."""
+    counts = {}
+    for lang, text in docs:
+        found = counts.setdefault(lang or "und", Counter())
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            found.update(tuple(words[i:i + n]) for n in range(1, 5) for i in range(len(words) - n + 1))
+    out = []
+    for lang, found in counts.items():
+        total, scored = sum(c for p, c in found.items() if len(p) == 1), []
+        frequent = {p: c for p, c in found.items() if len(p) > 1 and c >= min_count}
+        for p, a in frequent.items():
+            if any(100 * c >= covered_percent * a and any(q[i:i + len(p)] == p for i in range(len(q) - len(p) + 1))
+                   for q, c in frequent.items() if len(q) > len(p)):
+                continue
+            score, _, left, right = min((2_000_000 * a // (found[p[:k]] + found[p[k:]]), k, found[p[:k]], found[p[k:]]) for k in range(1, len(p)))
+            scored.append((-score, -a, " ".join(p).encode(), left, right))
+        out += [(lang, i, p.decode(), -a, left, right, total, -score) for i, (score, a, p, left, right) in enumerate(sorted(scored)[:top], 1)]
+    return out

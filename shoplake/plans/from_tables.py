@@ -14,7 +14,8 @@ from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.joins import materialize
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, customers, generate, history, jobs, marts, publish
+from shoplake.plans import analysis, customers, generate, history, jobs, marts, publish, restatements
+from shoplake.plans.archive import SalesArchive
 from shoplake.plans.models import SalesModels
 from shoplake.session import scratch_dir
 from shoplake.sources import csv_text, landing, raw_load
@@ -46,20 +47,20 @@ def _published_view(spark: SparkSession, data_dir: str, view: str, warehouse_roo
 def raw_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw products from every accepted landed product file.
 
-    Replaces table raw.raw_products and returns it. Rejected files are logged with their invalid values.
+    Replaces table raw.raw_products and returns it. Rejected files are listed in a report table.
     """
     load = _models(spark, data_dir).raw_products_load
-    jobs.log_rows("rejected file", load.files.where("status = 'rejected'"))
+    jobs.report_rejected(spark, {"raw_products": load}, scratch_dir(spark, "warehouse"))
     return _published(spark, load.rows, "raw", "raw_products")
 
 
 def raw_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed raw sales from every accepted landed sales file, both export formats.
 
-    Replaces table raw.raw_sales and returns it. Rejected files are logged with their invalid values.
+    Replaces table raw.raw_sales and returns it. Rejected files are listed in a report table.
     """
     load = _models(spark, data_dir).raw_sales_load
-    jobs.log_rows("rejected file", load.files.where("status = 'rejected'"))
+    jobs.report_rejected(spark, {"raw_sales": load}, scratch_dir(spark, "warehouse"))
     return _published(spark, load.rows, "raw", "raw_sales")
 
 
@@ -81,18 +82,43 @@ def stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files a raw load skips, with the reason and the rows skipped."""
+    """Landed files a raw load skips, with the reason and the rows skipped.
+
+    The skipped rows are kept in table raw.quarantine, with their file and values as landed.
+    """
     m = _models(spark, data_dir)
+    jobs.quarantine(spark, _loads(m), scratch_dir(spark, "warehouse"))
     scan = landing.stage_scan(read_table(spark, data_dir, "landing_files"), _feeds(spark, data_dir))
     return landing.skipped_files(scan, [m.raw_products_load, m.raw_sales_load])
 
 
+def recover_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows recovered from each rejected file, and rows held back for repair.
+
+    Replaces both raw tables, now with the recovered rows, and the repair table.
+    """
+    return jobs.recover_rejected(spark, _loads(_models(spark, data_dir)), scratch_dir(spark, "warehouse"))
+
+
+def _loads(m: SalesModels) -> dict[str, raw_load.RawLoad]:
+    return {"raw_products": m.raw_products_load, "raw_sales": m.raw_sales_load}
+
+
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values failing their target type, per landed file and column."""
     product, sale, legacy = _feeds(spark, data_dir)
     return raw_load.cast_failures({"raw_products": [product], "raw_sales": [sale, legacy]})
 
 
+def compact_landing(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    """Take all newly landed sales into the monthly archive; its rows and files per month."""
+    load = _models(spark, data_dir).raw_sales_load
+    jobs.report_rejected(spark, {"raw_sales": load}, scratch_dir(spark, "warehouse"))
+    archive = SalesArchive(spark, archive_root or scratch_dir(spark, "sales-archive"))
+    archive.add(load.traced_rows)
+    return archive.report()
+
+
 # Staging and marts ----------------------------------------------------------
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +199,12 @@ def monthly_revenue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_revenue_at_latest(m.dedup_sales, m.latest_products_side)
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it stood at every month-end close, and its change since the close before."""
+    m = _models(spark, data_dir)
+    return restatements.revenue_restatements(m.raw_sales_load.traced_rows, m.latest_products_side)
+
+
 # Metrics ---------------------------------------------------------------------
 
 def total_revenue_metric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,9 +519,9 @@ def build_marts(spark: SparkSession, data_dir: str, bypass_tests: bool = False)
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and load, then build and test; rows read back from each of the nine published names."""
     root = scratch_dir(spark, "nightly")
-    jobs.log_rows("skipped file", materialize(_extract_load(spark, data_dir, root).report, "load-report").where("status = 'skipped'"))
+    jobs.report_rows(spark, _extract_load(spark, data_dir, root).report.where("status = 'skipped'"), "skipped_files", f"{root}/warehouse")
     tests = jobs.build_marts(spark, spark.table("raw.raw_products"), spark.table("raw.raw_sales"), f"{root}/warehouse")
-    jobs.log_rows("failed data test", tests.where("status = 'fail'"))
+    jobs.report_rows(spark, tests.where("status = 'fail'"), "failed_data_tests", f"{root}/warehouse")
     return jobs.published_counts(spark)
 
 

@@ -21,7 +21,7 @@ from shoplake.operators import quality
 from shoplake.operators.joins import materialize
 from shoplake.plans import marts, publish, staging
 from shoplake.sources import landing
-from shoplake.sources.raw_load import DEFAULT_AS_OF, RawLoad, load_raw_products, load_raw_sales
+from shoplake.sources.raw_load import DEFAULT_AS_OF, FILE, RawLoad, load_raw_products, load_raw_sales
 
 TEST_REPORT_SCHEMA = "test_name string, relation string, column_name string, failures bigint, status string"
 
@@ -78,7 +78,7 @@ def extract_load(spark: SparkSession, product_feed: DataFrame, sale_feeds: list[
     new_listing = spark.createDataFrame([(new_products,), (new_sales,)], "file_path string")
     full_listing = listing.select("file_path").unionByName(new_listing)
     scan = landing.stage_scan(full_listing, [*product_feeds, *all_sale_feeds])
-    report = landing.load_report(scan, [products, sales])
+    report = landing.load_report(scan, [products, sales]).drop("landed_rows")
     if publish_tables:
         publish.publish_table(spark, products.rows, "raw", "raw_products", warehouse_root)
         publish.publish_table(spark, sales.rows, "raw", "raw_sales", warehouse_root)
@@ -166,10 +166,46 @@ def build_marts(spark: SparkSession, raw_products: DataFrame, raw_sales: DataFra
     return report
 
 
-def log_rows(what: str, rows: DataFrame, shown: int = 100) -> None:
-    """Warn about the first ``shown`` rows of a report."""
-    for row in rows.limit(shown).collect():
-        logging.getLogger("shoplake").warning("%s: %s", what, row.asDict())
+def report_rows(spark: SparkSession, rows: DataFrame, name: str, warehouse_root: str) -> DataFrame:
+    """Replace table reports.``name`` with all ``rows``, and warn with their number if there are any."""
+    table = spark.table(publish.publish_table(spark, rows, "reports", name, warehouse_root))
+    if found := table.count():
+        logging.getLogger("shoplake").warning("%d %s, listed in table reports.%s", found, name.replace("_", " "), name)
+    return table
+
+
+def report_rejected(spark: SparkSession, loads: dict[str, RawLoad], warehouse_root: str) -> None:
+    """List the rejected files of each raw table's load in table reports.rejected_files_of_<table>."""
+    for table, load in loads.items():
+        report_rows(spark, load.files.where("status = 'rejected'"), f"rejected_files_of_{table}", warehouse_root)
+
+
+def quarantine(spark: SparkSession, loads: dict[str, RawLoad], warehouse_root: str) -> DataFrame:
+    """Keep all rows of rejected files in table raw.quarantine: table_name, file_path, failing, landed.
+
+    With the raw tables it holds every row that landed. ``landed`` has the values as they came.
+    """
+    rows = _union([load.rejected_rows.select(F.lit(table).alias("table_name"), FILE, "failing", "landed") for table, load in loads.items()])
+    return spark.table(publish.publish_table(spark, rows, "raw", "quarantine", warehouse_root))
+
+
+def recover_rejected(spark: SparkSession, loads: dict[str, RawLoad], warehouse_root: str) -> DataFrame:
+    """Load the good rows of rejected files as well, and hold back only those with an invalid value.
+
+    Replaces the raw tables by the accepted and the recovered rows, and table raw.repair by the rows
+    held back, with their failing columns and values as landed; so a second run changes nothing.
+    Returns the rows landed, recovered and held per rejected file.
+    """
+    counts, held = [], []
+    for table, load in loads.items():
+        rejected = materialize(load.rejected_rows.withColumn("table_name", F.lit(table)), "rejected-rows")
+        good = F.size("failing") == 0
+        publish.publish_table(spark, load.rows.unionByName(rejected.where(good).select(*load.rows.columns)), "raw", table, warehouse_root)
+        held.append(rejected.where(~good).select("table_name", FILE, "failing", "landed"))
+        counts.append(rejected.groupBy("table_name", FILE).agg(
+            F.count(F.lit(1)).alias("landed_rows"), F.count_if(good).alias("recovered_rows"), F.count_if(~good).alias("held_rows")))
+    publish.publish_table(spark, _union(held), "raw", "repair", warehouse_root)
+    return _union(counts)
 
 
 PUBLISHED = (
@@ -193,9 +229,10 @@ def published_counts(spark: SparkSession, relations=PUBLISHED) -> DataFrame:
 
 def load_landing_folder(spark: SparkSession, landing_root: str, warehouse_root: str,
                         as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Reload raw.raw_products and raw.raw_sales from every file of a real landing folder.
+    """Reload raw.raw_products and raw.raw_sales from every batch of a real landing folder.
 
-    Returns the load report: one row per matched landed file, loaded or skipped.
+    Rejected batches are listed in reports, and their rows kept in raw.quarantine. Returns the
+    load report: one row per landed batch, loaded or skipped.
     """
     from shoplake.plans.models import SalesModels
 
@@ -204,6 +241,9 @@ def load_landing_folder(spark: SparkSession, landing_root: str, warehouse_root:
     report = landing.load_report(scan, [models.raw_products_load, models.raw_sales_load])
     publish.publish_table(spark, models.raw_products, "raw", "raw_products", warehouse_root)
     publish.publish_table(spark, models.raw_sales, "raw", "raw_sales", warehouse_root)
+    loads = {"raw_products": models.raw_products_load, "raw_sales": models.raw_sales_load}
+    report_rejected(spark, loads, warehouse_root)
+    quarantine(spark, loads, warehouse_root)
     return report
 
 

@@ -123,10 +123,14 @@ def latest_products(stg_products: DataFrame) -> DataFrame:
 SALE_TIE_ORDER = ("quantity", "unit_price", "total_amt", "dt_ordered", "customer_id")
 
 
+def newest_sale_first() -> list[Column]:
+    """Order of the rows of one sale: newest first (NULL time oldest), ties by SALE_TIE_ORDER."""
+    return [F.col("last_updated").desc_nulls_last(), *asc_nulls_first(*SALE_TIE_ORDER)]
+
+
 def dedup_sales(stg_sales: DataFrame) -> DataFrame:
     """Newest staged row per order_id (NULL time oldest), ties by SALE_TIE_ORDER."""
-    order = [F.col("last_updated").desc_nulls_last(), *asc_nulls_first(*SALE_TIE_ORDER)]
-    return keep_first(stg_sales, ["order_id"], order)
+    return keep_first(stg_sales, ["order_id"], newest_sale_first())
 
 
 def monthly_revenue_at_latest(sales: DataFrame, latest: DataFrame | SmallSide) -> DataFrame:

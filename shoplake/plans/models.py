@@ -9,14 +9,13 @@ are computed once and written to the checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.joins import DEFAULT_BROADCAST_ROWS, SmallSide, materialize, materialize_counted
 from shoplake.plans import history, marts, staging
 from shoplake.sources.raw_load import DEFAULT_AS_OF, RawLoad, load_raw_products, load_raw_sales
-from shoplake import schemas
 from shoplake.sources import landing_folder
 from shoplake.sources.tables import read_table
 
@@ -24,9 +23,9 @@ from shoplake.sources.tables import read_table
 class SalesModels:
     """The raw, staging and mart relations built from the feeds of one landing area."""
 
-    def __init__(self, product_feed: DataFrame, sale_feeds: list[DataFrame],
+    def __init__(self, product_feed: DataFrame | list[DataFrame], sale_feeds: list[DataFrame],
                  as_of: str | dt.datetime = DEFAULT_AS_OF, expected_rows: DataFrame | None = None):
-        self.product_feed = product_feed
+        self.product_feeds = [product_feed] if isinstance(product_feed, DataFrame) else product_feed
         self.sale_feeds = sale_feeds
         self.as_of = as_of
         # Footer row counts per landed file, when the feeds come from real files.
@@ -46,18 +45,20 @@ class SalesModels:
     def from_landing(cls, spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> "SalesModels":
         """Models over a real landing folder (``<root>/raw/<table>/<date>/<file>``)."""
         listing = materialize(landing_folder.list_landing(spark, root), "landing-listing")
-        products = landing_folder.read_landed(spark, listing, schemas.PRODUCT_FILE, landing_folder.PRODUCT_EXTRACT)
-        sales = landing_folder.read_landed(spark, listing, schemas.SALE_FILE, landing_folder.SALE_EXTRACT)
-        text = landing_folder.read_landed(spark, listing, landing_folder.SALE_TEXT_FILE,
-                                          landing_folder.SALE_TEXT_EXPORT)
         expected = materialize(landing_folder.footer_rows(listing), "footer-rows")
-        models = cls(products, [sales, text], as_of, expected)
+        models = cls(landing_folder.read_landed(spark, listing, "raw_products"),
+                     landing_folder.read_landed(spark, listing, "raw_sales"), as_of, expected)
         models.listing = listing
         return models
 
+    @property
+    def product_feed(self) -> DataFrame:
+        """All product extracts in one, columns that an extract lacks being NULL."""
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self.product_feeds)
+
     @cached_property
     def raw_products_load(self) -> RawLoad:
-        return load_raw_products(self.product_feed, self.as_of, self.expected_rows)
+        return load_raw_products(self.product_feeds, self.as_of, self.expected_rows)
 
     @cached_property
     def raw_sales_load(self) -> RawLoad:

@@ -166,6 +166,12 @@ QUERIES_SQL = {
         SELECT table_name, file_path, column_name, CAST(f AS BIGINT) AS failures FROM p WHERE f > 0
         UNION ALL
         SELECT 'raw_sales', file_path, column_name, CAST(f AS BIGINT) FROM s WHERE f > 0""",
+    "recover_rejected_files": f"""
+        SELECT 'raw_products' AS table_name, file_path, count(*) AS landed_rows, count(*) FILTER (bad_price = 0) AS recovered_rows,
+               count(*) FILTER (bad_price > 0) AS held_rows FROM product_rows GROUP BY 1, 2 HAVING held_rows > 0
+        UNION ALL
+        SELECT 'raw_sales', file_path, count(*), count(*) FILTER ({SALE_BAD} = 0), count(*) FILTER ({SALE_BAD} > 0) AS held_rows
+        FROM sale_rows GROUP BY 1, 2 HAVING held_rows > 0""",
     "stg_products": "SELECT * FROM stg_products",
     "stg_sales": "SELECT * FROM stg_sales",
     "dim_products": "SELECT * FROM dim_products",
@@ -188,6 +194,29 @@ QUERIES_SQL = {
 }
 
 QUERIES_SQL.update({
+    "compact_landing": """
+        SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, count(*) AS row_count,
+               count(DISTINCT file_path) AS landed_files, CAST(ceil(count(*) / 1000000) AS BIGINT) AS data_files
+        FROM sale_rows WHERE file_path NOT IN (SELECT file_path FROM sale_files WHERE bad > 0) GROUP BY 1""",
+    # Each close on its own: all files extracted until then are deduplicated anew.
+    "revenue_restatements": """
+        WITH accepted AS (
+          SELECT *, CAST(date_trunc('month', extracted_at) AS DATE) AS landed_month FROM sale_rows
+          WHERE file_path NOT IN (SELECT file_path FROM sale_files WHERE bad > 0)),
+        closes AS (SELECT landed_month AS close_month, row_number() OVER (ORDER BY landed_month) AS i
+                   FROM (SELECT DISTINCT landed_month FROM accepted)),
+        counted AS (
+          SELECT * FROM (
+            SELECT i, close_month, product_id, qty, sale_date, row_number() OVER (
+                PARTITION BY i, sales_id, product_id ORDER BY updated_at DESC NULLS LAST, qty ASC NULLS FIRST,
+                coalesce(unit_price, 0), coalesce(total_amt, 0), sale_date ASC NULLS FIRST, cust_id ASC NULLS FIRST) AS rn
+            FROM accepted JOIN closes ON landed_month <= close_month) WHERE rn = 1),
+        totals AS (
+          SELECT i, close_month, CAST(date_trunc('month', sale_date) AS DATE) AS order_month,
+                 CAST(sum(qty * price) AS DECIMAL(38,2)) AS total_revenue
+          FROM counted s LEFT JOIN latest_products p ON s.product_id = p.product_id GROUP BY ALL)
+        SELECT t.order_month, t.close_month, t.total_revenue, t.total_revenue - b.total_revenue AS change
+        FROM totals t LEFT JOIN totals b ON b.i = t.i - 1 AND b.order_month IS NOT DISTINCT FROM t.order_month""",
     "total_revenue_metric": """
         SELECT product_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS total_revenue FROM fct_revenue GROUP BY 1""",
     "revenue_by_order": """

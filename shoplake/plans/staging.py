@@ -48,8 +48,12 @@ def stg_products(raw_products: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_
     return stage_product_rows(product_versions(raw_products), as_of)
 
 
-def stg_sales(raw_sales: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Staged sales: hashed order id, renamed columns, zero-filled amounts; every row kept."""
+def stg_sales(raw_sales: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF,
+              carry: tuple[str, ...] = ()) -> DataFrame:
+    """Staged sales: hashed order id, renamed columns, zero-filled amounts; every row kept.
+
+    ``carry`` columns ride along.
+    """
     return raw_sales.select(
         surrogate_key("sales_id", "product_id").alias("order_id"),
         "product_id",
@@ -60,4 +64,5 @@ def stg_sales(raw_sales: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF) ->
         F.col("sale_date").cast("timestamp_ntz").alias("dt_ordered"),
         F.col("updated_at").alias("last_updated"),
         ts_literal(as_of).alias("dbt_updated_at"),
+        *carry,
     )

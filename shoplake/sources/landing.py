@@ -12,17 +12,21 @@ TABLE_PREFIXES = {"raw_products": "raw/raw_products/", "raw_sales": "raw/raw_sal
 
 
 def matched_files(listing: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """Listed objects a raw load reads: Parquet-named files under a table prefix, any date folder."""
+    """Listed objects a raw load reads, under a table prefix and in any date folder.
+
+    A listing tells which they are in its column ``loadable``, or else by names that end in ``.parquet``.
+    """
     p = F.col(path_col)
     under_prefix = None
     for prefix in TABLE_PREFIXES.values():
         cond = p.startswith(prefix)
         under_prefix = cond if under_prefix is None else under_prefix | cond
-    return listing.where(under_prefix & p.endswith(".parquet")).select(
+    wanted = F.col("loadable") if "loadable" in listing.columns else p.endswith(".parquet")
+    return listing.where(under_prefix & wanted).select(
         F.split(p, "/").getItem(1).alias("table_name"),
         folder_date(p).alias("batch_date"),
         p.alias(FILE),
-    )
+    ).distinct()
 
 
 def feed_file_rows(feeds: list[DataFrame], file_col: str = "source_file") -> DataFrame:
@@ -64,7 +68,7 @@ def skipped_files(scan: DataFrame, loads: list[RawLoad]) -> DataFrame:
 
 
 def load_report(scan: DataFrame, loads: list[RawLoad]) -> DataFrame:
-    """Per matched file: loaded with its row count, or skipped with 0 rows."""
+    """Per matched file: its rows as landed, and loaded with their count, or skipped with 0 rows."""
     status = None
     for load in loads:
         part = load.files.select(FILE, "status")
@@ -74,5 +78,5 @@ def load_report(scan: DataFrame, loads: list[RawLoad]) -> DataFrame:
     return joined.select(
         "table_name", FILE,
         F.when(loaded, "loaded").otherwise("skipped").alias("status"),
-        F.when(loaded, F.col("rows")).otherwise(0).cast("bigint").alias("rows_loaded"),
+        F.when(loaded, F.col("rows")).otherwise(0).cast("bigint").alias("rows_loaded"), F.col("rows").alias("landed_rows"),
     )

@@ -36,7 +36,8 @@ class RawLoad:
 
     rows: accepted rows in the target layout, duplicates kept.
     files: one row per landed file seen in the rows: file_path, rows, bad_values, status.
-    rejected_rows: the conformed rows of rejected files with their file_path (quarantine).
+    rejected_rows: the rows of rejected files, conformed, with their file_path, the names of the
+        columns whose value is invalid (failing) and all values as they landed (landed).
     traced_rows: accepted rows with their file_path and any requested feed columns.
     """
 
@@ -49,15 +50,18 @@ class RawLoad:
 def validate_feed(feed: DataFrame, target: T.StructType, fill: dict[str, Column],
                   file_col: str = "source_file", keep: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     """Conformed values plus ``file_path``, ``_bad`` (invalid values in the row), one
-    ``_ok_<column>`` flag per target column and the ``keep`` feed columns."""
+    ``_ok_<column>`` flag per target column, the ``keep`` feed columns and ``landed``, every
+    landed value as text by column name (computed only where it is used)."""
     cols = conform_columns(feed, target, fill)
     src_file = find_column(feed, file_col)
+    values = [c for c in feed.columns if c.lower() not in (file_col.lower(), "extracted_at")]
     out = feed.select(
         *[c.value.alias(c.name) for c in cols],
         *[c.valid.alias(f"_ok_{c.name}") for c in cols],
         F.col(src_file).alias(FILE),
         bad_value_count(cols).alias("_bad"),
         *[F.col(find_column(feed, k)).alias(k) for k in keep],
+        F.map_from_arrays(F.array(*[F.lit(c) for c in values]), F.array(*[F.col(f"`{c}`").cast("string") for c in values])).alias("landed"),
     )
     return out, [c.name for c in cols]
 
@@ -107,15 +111,17 @@ def load_raw(feeds: list[DataFrame], target: T.StructType, load_time_col: str,
     rejected = SmallSide(files.where(F.col("status") == "rejected").select(FILE),
                          counts["rejected"] <= DEFAULT_BROADCAST_ROWS)
     traced = join_small(validated, rejected, FILE, "left_anti").select(*names, FILE, *keep)
-    rejected_rows = join_small(validated, rejected, FILE, "left_semi").select(*names, FILE)
+    failing = F.array_compact(F.array(*[F.when(~F.col(f"_ok_{n}"), n) for n in names]))
+    rejected_rows = join_small(validated, rejected, FILE, "left_semi").select(*names, FILE, failing.alias("failing"), "landed")
     return RawLoad(rows=traced.select(*names), files=files, rejected_rows=rejected_rows,
                    traced_rows=traced)
 
 
-def load_raw_products(product_feed: DataFrame, as_of: str | dt.datetime = DEFAULT_AS_OF,
+def load_raw_products(product_feed: DataFrame | list[DataFrame], as_of: str | dt.datetime = DEFAULT_AS_OF,
                       expected_rows: DataFrame | None = None) -> RawLoad:
     """Typed raw products: price rounded half up to decimal(10,2), ingestion_ts = as_of."""
-    return load_raw([product_feed], schemas.RAW_PRODUCTS, schemas.RAW_PRODUCTS_LOAD_TIME, as_of,
+    feeds = [product_feed] if isinstance(product_feed, DataFrame) else product_feed
+    return load_raw(feeds, schemas.RAW_PRODUCTS, schemas.RAW_PRODUCTS_LOAD_TIME, as_of,
                     expected_rows=expected_rows)
 
 

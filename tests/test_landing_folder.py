@@ -127,3 +127,33 @@ def test_file_cut_short_is_rejected_whole(spark, tmp_path):
     reasons = {r.file_path.rsplit("/", 1)[1]: r.reason
                for r in landing.skipped_files(scan, [m.raw_products_load]).collect()}
     assert reasons == {"raw_products_20250201_010000.parquet": "incomplete"}
+
+
+def test_names_and_number_of_files_do_not_matter(spark, tmp_path):
+    # The same made-up extracts under other names: a folder of parts, names with special characters, no ending.
+    named = _landing(tmp_path / "named")
+    other = tmp_path / "other" / "landing" / "raw"
+    p, s = other / "raw_products", other / "raw_sales"
+    _write(p / "2025-01-01" / "0a1b" / "part one.dat", _products([1], [1.005]))
+    _write(p / "2025-01-01" / "0a1b" / "deeper" / "100%25 [x]+#1", _products([2], [20.0]))
+    _write(p / "2025-02-01" / "c{2}", _products([1, 3], [2.5, None], upper=True))
+    _write(p / "2025-03-01" / "d4" / "good", _products([1], [3.0]))
+    _write(p / "2025-03-01" / "d4" / "bad", _products([4], [1e9]))
+    _write(p / "2025-03-02" / "unfinished.parquet.tmp", _products([9], [9.0]))
+    (p / "2025-03-02" / "notes").write_text("notes")
+    _write(p / "2025-03-02" / "half", _products([8], [8.0]))
+    (p / "2025-03-03" / "e5").mkdir(parents=True)
+    _write(p / "2025-03-03" / "e5" / "whole", _products([7], [7.0]))
+    (p / "2025-03-03" / "e5" / "broken").write_bytes(b"PAR1 made up")
+    for i, old in enumerate(sorted((named / "raw" / "raw_sales").glob("*/*.parquet"))):
+        _write(s / old.parent.name / f"renamed {i}", pq.read_table(str(old)))
+    a = SalesModels.from_landing(spark, str(named), as_of="2025-04-01 00:00:00")
+    b = SalesModels.from_landing(spark, str(other.parent), as_of="2025-04-01 00:00:00")
+    assert sorted(map(str, b.raw_sales.collect())) == sorted(map(str, a.raw_sales.collect()))
+    extra = {8: "half"}
+    assert sorted(str(r) for r in b.raw_products.collect() if r.id not in extra) == sorted(map(str, a.raw_products.collect()))
+    scan = landing.stage_scan(b.listing, [b.product_feed])
+    report = {r.file_path.split("/", 2)[2]: (r.status, r.landed_rows, r.rows_loaded)
+              for r in landing.load_report(scan, [b.raw_products_load]).where("table_name = 'raw_products'").collect()}
+    assert report == {"2025-01-01/0a1b": ("loaded", 2, 2), "2025-02-01/c{2}": ("loaded", 2, 2), "2025-03-01/d4": ("skipped", 2, 0),
+                      "2025-03-02/half": ("loaded", 1, 1), "2025-03-03/e5": ("skipped", 1, 0)}

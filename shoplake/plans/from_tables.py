@@ -14,7 +14,7 @@ from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.joins import materialize
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, customers, generate, history, jobs, marts, publish, restatements
+from shoplake.plans import analysis, backfill, customers, generate, history, jobs, marts, publish, restatements
 from shoplake.plans.archive import SalesArchive
 from shoplake.plans.models import SalesModels
 from shoplake.session import scratch_dir
@@ -525,6 +525,18 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.published_counts(spark)
 
 
+def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's scheduled run would have loaded, gated and tested, over the files landed until then.
+
+    Rejected files and failed tests of each run are listed in report tables.
+    """
+    root, m = scratch_dir(spark, "warehouse"), _models(spark, data_dir)
+    runs = materialize(backfill.backfill_runs(m.raw_products_load, m.raw_sales_load), "backfill-runs")
+    jobs.report_rejected(spark, _loads(m), root)
+    jobs.report_rows(spark, backfill.failed_tests(runs), "failed_tests_of_past_runs", root)
+    return runs.drop("failures_by_test")
+
+
 def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nineteen data tests (declared and described) over the models.
 

@@ -194,6 +194,35 @@ QUERIES_SQL = {
 }
 
 QUERIES_SQL.update({
+    # Each run on its own: load, stage, join and test everything extracted before it.
+    "backfill_runs": f"""
+        WITH files AS (
+          SELECT 'p' AS source, file_path, min(extracted_at) AS landed, sum(bad_price) AS bad FROM product_rows GROUP BY ALL UNION ALL
+          SELECT 's', file_path, min(extracted_at), sum({SALE_BAD}) FROM sale_rows GROUP BY ALL),
+        runs AS (SELECT DISTINCT CAST(date_trunc('month', landed) + INTERVAL 1 MONTH AS TIMESTAMP) AS run_time FROM files),
+        p AS (SELECT run_time, r.* FROM runs JOIN files f ON landed < run_time AND bad = 0 JOIN product_rows r USING (file_path)),
+        s AS (SELECT run_time, r.* FROM runs JOIN files f ON landed < run_time AND bad = 0 JOIN sale_rows r USING (file_path)),
+        staged AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY run_time, id, updated_at ORDER BY title ASC NULLS FIRST,
+          price ASC NULLS FIRST, description ASC NULLS FIRST, category ASC NULLS FIRST, image ASC NULLS FIRST, rating ASC NULLS FIRST) = 1),
+        tests AS (
+          SELECT run_time, unnest([count(*) FILTER (id IS NULL), count(*) FILTER (id IS NULL), count(*) FILTER (title IS NULL),
+            count(*) FILTER (price IS NULL)]) AS f FROM staged GROUP BY 1 UNION ALL
+          SELECT run_time, unnest([count(*) FILTER (product_id IS NULL), count(*) FILTER (cust_id IS NULL), count(*) FILTER (qty IS NULL),
+            count(*) FILTER (qty NOT BETWEEN 0 AND 99999999999999), count(*) FILTER (unit_price < 0), count(*) FILTER (total_amt < 0)])
+          FROM s GROUP BY 1 UNION ALL
+          SELECT s.run_time, count(*) FROM s JOIN staged g ON g.run_time = s.run_time AND g.id = s.product_id WHERE s.qty * g.price < 0 GROUP BY 1),
+        counts AS (
+          SELECT run_time, count(*) FILTER (landed < run_time AND bad = 0) AS files_loaded, count(*) FILTER (landed < run_time AND bad > 0) AS files_rejected
+          FROM runs, files GROUP BY 1),
+        age AS (SELECT run_time, (SELECT max(updated_at) FROM p WHERE p.run_time = runs.run_time) AS np,
+                       (SELECT max(updated_at) FROM s WHERE s.run_time = runs.run_time) AS ns FROM runs),
+        old AS (SELECT run_time, np IS NULL OR ns IS NULL OR least(np, ns) <= run_time - INTERVAL 90 DAY - INTERVAL 1 SECOND AS stale FROM age)
+        SELECT c.run_time, files_loaded, files_rejected, (SELECT count(*) FROM p WHERE p.run_time = c.run_time) AS product_rows,
+               (SELECT count(*) FROM s WHERE s.run_time = c.run_time) AS sale_rows,
+               CASE WHEN stale THEN 'error' WHEN n > 0 THEN 'fail' ELSE 'pass' END AS status,
+               CASE WHEN NOT stale THEN n END AS failed_tests, CASE WHEN NOT stale THEN total END AS failures
+        FROM counts c JOIN old USING (run_time)
+        LEFT JOIN (SELECT run_time, count(*) FILTER (f > 0) AS n, CAST(sum(f) AS BIGINT) AS total FROM tests GROUP BY 1) t USING (run_time)""",
     "compact_landing": """
         SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, count(*) AS row_count,
                count(DISTINCT file_path) AS landed_files, CAST(ceil(count(*) / 1000000) AS BIGINT) AS data_files

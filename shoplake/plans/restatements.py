@@ -12,23 +12,16 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplake.functions.money import line_revenue
 from shoplake.functions.time import month_bucket
-from shoplake.operators.dedup import keep_first
+from shoplake.operators.dedup import first_over_time
 from shoplake.operators.joins import SmallSide
 from shoplake.plans.marts import newest_sale_first, sales_with_products
 from shoplake.plans.staging import stg_sales
 
-SALE = ["sales_id", "product_id"]
-
 
 def winning_intervals(landed_sales: DataFrame) -> DataFrame:
     """The rows that count for each sale at some close, from ``close_from`` until before ``close_to`` (NULL: ever since)."""
     staged = stg_sales(landed_sales, carry=("sales_id", month_bucket("extracted_at").alias("close_from")))
-    # One row per sale and month leaves each task, so a sale landed very often stays small.
-    monthly = keep_first(staged, [*SALE, "close_from"], newest_sale_first())
-    place = F.row_number().over(Window.partitionBy(*SALE).orderBy(*newest_sale_first(), "close_from"))
-    in_time = Window.partitionBy(*SALE).orderBy("close_from")
-    return (monthly.withColumn("place", place).withColumn("best", F.min("place").over(in_time)).where("place = best")
-            .withColumn("close_to", F.lead("close_from").over(in_time)).drop("place", "best"))
+    return first_over_time(staged, ["sales_id", "product_id"], newest_sale_first(), "close_from", "close_to")
 
 
 def revenue_restatements(landed_sales: DataFrame, latest: SmallSide) -> DataFrame:

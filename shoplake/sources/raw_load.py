@@ -35,7 +35,7 @@ class RawLoad:
     """Outcome of a raw load.
 
     rows: accepted rows in the target layout, duplicates kept.
-    files: one row per landed file seen in the rows: file_path, rows, bad_values, status.
+    files: one row per landed file seen in the rows: file_path, rows, bad_values, status, extracted_at.
     rejected_rows: the rows of rejected files, conformed, with their file_path, the names of the
         columns whose value is invalid (failing) and all values as they landed (landed).
     traced_rows: accepted rows with their file_path and any requested feed columns.
@@ -78,6 +78,8 @@ def file_status(validated: DataFrame, expected_rows: DataFrame | None = None,
     pruned columns would miss a damaged column that the load later reads.
     """
     aggs = [F.count(F.lit(1)).alias("rows"), F.sum("_bad").cast("bigint").alias("bad_values")]
+    if "extracted_at" in validated.columns:
+        aggs.append(F.min("extracted_at").alias("extracted_at"))
     if expected_rows is not None and content_cols:
         aggs.append(F.bit_xor(F.xxhash64(*content_cols)).alias("fingerprint"))
     per_file = validated.groupBy(FILE).agg(*aggs)

@@ -14,7 +14,7 @@ from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.joins import materialize
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, backfill, customers, generate, history, jobs, marts, publish, restatements
+from shoplake.plans import analysis, backfill, customers, forecast, generate, history, jobs, marts, publish, restatements
 from shoplake.plans.archive import SalesArchive
 from shoplake.plans.models import SalesModels
 from shoplake.session import scratch_dir
@@ -293,6 +293,12 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohorts(_models(spark, data_dir).dedup_sales)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity of each product expected to be sold next month, with the usual error of such forecasts."""
+    m = _models(spark, data_dir)
+    return forecast.demand_forecast(m.dedup_sales, m.as_of)
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the same customer buys on the same day, with their lift over chance."""
     return customers.bought_together(_models(spark, data_dir).dedup_sales)

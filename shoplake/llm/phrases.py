@@ -23,7 +23,8 @@ from xxhash import xxh3_64_intdigest
 from shoplake.llm.batches import mixed, offsets_of, ragged, slices, texts_of
 from shoplake.operators.joins import SmallSide, join_small, materialize_counted
 
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
+BATCH_ROWS = 50_000
 # Bits of the filter of frequent pairs: so many per pair, and at most so many in all (128 MB).
 BITS_PER_PAIR, MOST_BITS = 16, 1 << 30
 # Largest table of frequent phrases that is broadcast.
@@ -129,10 +130,12 @@ def _shards(batches):
         yield held, list(known)
 
 
-def _rows(lang: str, words: pa.Array, phrases: list[np.ndarray], count: np.ndarray) -> pa.RecordBatch:
-    text = pc.binary_join_element_wise(*[words.take(pa.array(ids)) for ids in phrases], pa.scalar(b" ", pa.binary()))
-    return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(count), np.int64))), text.cast(pa.string()),
-                                       pa.array(count, pa.int64())], names=_COUNTS.fieldNames())
+def _rows(lang: str, words: pa.Array, phrases: list[np.ndarray], count: np.ndarray):
+    """Counted phrases in batches of ``BATCH_ROWS``."""
+    for start in range(0, len(count), BATCH_ROWS):
+        some = slice(start, start + BATCH_ROWS)
+        text = pc.binary_join_element_wise(*[words.take(pa.array(ids[some])) for ids in phrases], pa.scalar(b" ", pa.binary()))
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(text)), text.cast(pa.string()), pa.array(count[some], pa.int64())], names=_COUNTS.fieldNames())
 
 
 def _count_words_and_pairs(batches):
@@ -142,9 +145,9 @@ def _count_words_and_pairs(batches):
             index = PhraseIndex(np.concatenate(parts), len(known))
             seen = np.flatnonzero(index.sizes[1:]) + 1
             # The empty phrase stands for all words.
-            yield _rows(lang, words, [np.append(seen, 0)], np.append(index.sizes[seen], index.sizes[1:].sum()))
+            yield from _rows(lang, words, [np.append(seen, 0)], np.append(index.sizes[seen], index.sizes[1:].sum()))
             first, second, count, _ = index.pairs(index.shallow)
-            yield _rows(lang, words, [first, second], count)
+            yield from _rows(lang, words, [first, second], count)
 
 
 def _count_longer(frequent: Broadcast, bits: int):
@@ -167,12 +170,12 @@ def _count_longer(frequent: Broadcast, bits: int):
                 pair, third, size, smaller = index.beside(index.after, back, count)
                 some = kept(second[pair], third)
                 pair, third, size, low = pair[some], third[some], size[some], (low[pair] + smaller)[some]
-                yield _rows(lang, words, [first[pair], second[pair], third], size)
+                yield from _rows(lang, words, [first[pair], second[pair], third], size)
                 # Grow to the left in the forward index.
                 triple, zeroth, count, _ = index.beside(index.before, low, size)
                 some = kept(zeroth, first[pair[triple]])
                 triple, zeroth, count = triple[some], zeroth[some], count[some]
-                yield _rows(lang, words, [zeroth, first[pair[triple]], second[pair[triple]], third[triple]], count)
+                yield from _rows(lang, words, [zeroth, first[pair[triple]], second[pair[triple]], third[triple]], count)
     return run
 
 

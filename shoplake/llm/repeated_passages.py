@@ -5,6 +5,7 @@ window of a corpus is costly, so short anchors are hashed first, and only at pos
 whose remainder modulo ``PERIOD`` lies in a difference cover: wherever two equal windows
 start, some anchor inside both sits at a cover position of each. Anchors held by several
 documents are then extended: only windows around them are hashed in full and compared.
+Exact copies of an earlier document hold nothing else, so they are set aside by a digest first.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from shoplake.llm.batches import RunningHash, WordHashes, offsets_of, ragged, slices, texts_of
-from shoplake.operators.joins import join_small, materialize
+from shoplake.operators.joins import join_small, materialize, materialize_counted
 
 WINDOW = 20
 # Every difference modulo 13 is one of these minus another; anchor and largest shift fill the window.
 PERIOD, COVER, ANCHOR = 13, (0, 1, 3, 9), 8
-# Bits of the filters that recall shared anchors and windows. They have a fixed size and may only name too many.
-FILTER_BITS = 1 << 27
+# Bits of the filter that recalls shared anchors: so many for each, and at most so many in all
+# (256 MB). A filter that is too small only names too many.
+BITS_PER_ANCHOR, MOST_BITS = 32, 1 << 31
 
 _SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
@@ -54,19 +56,20 @@ class _Words:
 
 def _filter_of(keys: DataFrame) -> np.ndarray:
     """A filter with two bits set for each 64-bit hash in the only column of ``keys``."""
-    key = keys.columns[0]
-    place = lambda shift: F.shiftrightunsigned(key, shift).bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = (keys.select(F.explode(F.array(place(0), place(32))).alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits"))).toArrow()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
+    keys, seen = materialize_counted(keys, "shared-anchors")
+    key, bits = keys.columns[0], min(MOST_BITS, 1 << max(6, (BITS_PER_ANCHOR * seen["rows"]).bit_length()))
+    place = lambda shift: F.shiftrightunsigned(key, shift).bitwiseAND(F.lit(bits - 1))
+    found = (keys.select(F.explode(F.array(place(0), place(32))).alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits"))).toArrow()
+    table = np.zeros(bits // 64, np.int64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return table
 
 
 def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether both bits of each hash are set."""
-    places = [(hashes >> np.uint64(shift)).astype(np.int64) & (FILTER_BITS - 1) for shift in (0, 32)]
+    places = [(hashes >> np.uint64(shift)).astype(np.int64) & (64 * len(table) - 1) for shift in (0, 32)]
     return np.logical_and(*[(table[p >> 6] >> (p & 63) & 1).astype(bool) for p in places])
 
 
@@ -91,12 +94,8 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
             .where("first < last").select("anchor"))
 
 
-def _candidate_windows(docs: DataFrame, anchors: Broadcast, repeated: Broadcast | None = None) -> DataFrame:
-    """Windows (two hashes, document, start) that hold a shared anchor, by the filter ``anchors``.
-
-    ``repeated`` is a filter of windows: others are left out.
-    """
-
+def _candidate_windows(docs: DataFrame, anchors: Broadcast) -> DataFrame:
+    """Windows (two hashes, document, start) that hold a shared anchor, by the filter ``anchors``."""
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
@@ -114,9 +113,6 @@ def _candidate_windows(docs: DataFrame, anchors: Broadcast, repeated: Broadcast
                 np.add.at(edges, high[real] + 1, -1)
                 window = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
                 a = words.running.windows(window, WINDOW)
-                if repeated:
-                    kept = _known(repeated.value, a)
-                    window, a = window[kept], a[kept]
                 text = np.searchsorted(words.begin, window, "right") - 1
                 # 95 bits tell windows apart in any corpus.
                 b = (RunningHash(words.hashes, _SECOND_BASE).windows(window, WINDOW) >> np.uint64(33)).astype(np.int32)
@@ -130,12 +126,11 @@ def _candidate_windows(docs: DataFrame, anchors: Broadcast, repeated: Broadcast
 
 def _repeated_starts(docs: DataFrame) -> DataFrame:
     """Per document, the packed starts of the windows that a document with a smaller id holds."""
-    share = docs.sparkSession.sparkContext.broadcast
-    anchors = share(_filter_of(_shared_anchors(docs)))
-    first = materialize(_candidate_windows(docs, anchors).groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                        .where("first < last").select("a", "b", "first"), "first-windows")
-    repeated = share(_filter_of(first.select("a")))
-    later = _candidate_windows(docs, anchors, repeated).join(first, ["a", "b"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    anchors = docs.sparkSession.sparkContext.broadcast(_filter_of(_shared_anchors(docs)))
+    windows = materialize(_candidate_windows(docs, anchors), "windows")
+    first = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").select("a", "b", "first"))
+    later = windows.join(materialize(first, "first-windows"), ["a", "b"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
     def pack(batches):
         for batch in batches:
@@ -153,17 +148,26 @@ def remove_repeats(docs: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
     document with a smaller ``doc_id``, or earlier in the same document. Windows are judged
     on the input. Words are runs of anything but ASCII white space; the kept ones are
     joined by single spaces. NULL texts become empty. Rows that share a ``doc_id``, and rows
-    without one, are only compared with documents of other ids and with themselves.
+    without one, are only compared with documents of other ids and with themselves. Columns
+    named like the new ones, in any case, are replaced.
     """
-    keyed = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    marked = join_small(docs, _repeated_starts(keyed), "doc_id", "left", max_rows=broadcast_rows)
-    order = [*docs.columns, *[c for c in ("n_words", "n_removed") if c not in docs.columns]]
     fields = [StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())]
-    return _without_words(marked.select(*docs.columns, "_starts"), fields).select(*order)
+    order = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    # Other columns ride along in one, where no name of theirs can clash.
+    others = F.struct(F.lit(0).alias("none"), *[docs[c] for c in order if c not in ("doc_id", "text")])
+    docs, digest = docs.select("doc_id", "text", others.alias("others")), F.md5("text")
+    copied = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL").groupBy(digest.alias("_digest"))
+              .agg(F.min("doc_id").alias("_original"), F.max("doc_id").alias("_last")).where("_original < _last").drop("_last"))
+    held = join_small(docs.withColumn("_digest", digest), copied, "_digest", "left", max_rows=broadcast_rows)
+    held = held.withColumn("_copy", F.coalesce(F.col("doc_id") > F.col("_original"), F.lit(False)))
+    compared = held.where("doc_id IS NOT NULL AND text IS NOT NULL AND NOT _copy").select("doc_id", "text")
+    marked = join_small(held, _repeated_starts(compared), "doc_id", "left", max_rows=broadcast_rows)
+    done = _without_words(marked.select(*docs.columns, "_copy", "_starts"), fields)
+    return done.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in order], "n_words", "n_removed")
 
 
 def _without_words(marked: DataFrame, fields: list[StructField]) -> DataFrame:
-    shown = [f for f in marked.schema if f.name not in {"_starts", *[x.name for x in fields]}]
+    shown = [f for f in marked.schema if f.name not in {"_copy", "_starts", *[x.name for x in fields]}]
 
     def run(batches):
         hashes = WordHashes()
@@ -177,8 +181,9 @@ def _without_words(marked: DataFrame, fields: list[StructField]) -> DataFrame:
                 order = np.lexsort((start, a, text))
                 again = np.flatnonzero((np.diff(a[order]) == 0) & (np.diff(text[order]) == 0)) + 1
                 repeated[start[order[again]]] = True
-                for begin, packed in zip(words.begin, part.column("_starts").to_pylist()):
-                    if packed:
+                repeated[start[part.column("_copy").to_numpy(zero_copy_only=False)[text]]] = True
+                for begin, packed, copy in zip(words.begin, part.column("_starts").to_pylist(), part.column("_copy").to_pylist()):
+                    if packed and not copy:
                         repeated[begin + np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))] = True
                 edges = np.zeros(len(repeated) + WINDOW, np.int32)
                 begins = np.flatnonzero(repeated)

@@ -88,15 +88,19 @@ def find_secrets(raw: bytes, rule: EntropyRule = EntropyRule()) -> list[tuple[st
     if long:
         known = sorted((s, e) for _, s, e in spans)
         allowed = lambda found: any(re.fullmatch(a, found) for a in rule.allowed)
+
+        def random(found: str) -> bool:
+            needed = next(bits for letters, bits in rule.classes if set(letters).issuperset(found))
+            return needed < math.inf and not allowed(found) and highest_entropy(found, rule.window) >= needed
+
         for m in re.finditer(r"[A-Za-z0-9+/=_-]{%d,}" % rule.window, text):
             if allowed(m[0]):
                 continue
-            # A known shape may cover only a part of a secret.
-            for start, end in _outside(*m.span(), known):
-                part = text[start:end]
-                needed = next(bits for letters, bits in rule.classes if set(letters).issuperset(part))
-                if needed < math.inf and not allowed(part) and highest_entropy(part, rule.window) >= needed:
-                    spans.append(("entropy", start, end))
+            # A known shape may cover only a part of a secret: what is left is judged together, then apart.
+            parts = _outside(*m.span(), known)
+            rest = "".join(text[start:end] for start, end in parts)
+            whole = len(rest) >= rule.window and random(rest)
+            spans += [("entropy", start, end) for start, end in parts if whole or random(text[start:end])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

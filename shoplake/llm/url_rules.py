@@ -5,6 +5,9 @@ prefix). The urls that they decide serve as labelled examples: FP-growth finds t
 combinations that go with one verdict, combinations with too little support or
 confidence are pruned, and the rest decide the other urls. Mined rules are matched
 through an inverted index on one token of each rule.
+
+A set of n tokens has 2^n combinations, so each labelled url is mined by its ``MINED_TOKENS``
+most frequent tokens; rare ones could not support a rule in any case.
 """
 
 from __future__ import annotations
@@ -14,9 +17,12 @@ from dataclasses import dataclass
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shoplake.operators.joins import join_small, materialize
+from shoplake.operators.joins import join_small, materialize, materialize_counted
 
 VERDICTS = ("allow", "block")
+MINED_TOKENS = 10
+# Urls that must support a rule, however few are labelled.
+LEAST_URLS = 5
 
 
 @dataclass(frozen=True)
@@ -63,7 +69,14 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -
 
     A rule is left out if one with fewer of its tokens is as confident for the same verdict.
     """
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    labelled, seen = materialize_counted(labelled, "labelled-urls", tokens=F.sum(F.size("tokens")))
+    min_support = min(1.0, max(min_support, LEAST_URLS / max(1, seen["rows"])))
+    # At most the tokens of an average url, divided by the support.
+    frequent = (labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("urls"))
+                .where(F.col("urls") >= min_support * seen["rows"]).orderBy(F.desc("urls"), "token").select("token").collect())
+    common = F.array(*[F.lit(row["token"]) for row in frequent]).cast("array<string>")
+    mined = F.slice(F.array_intersect(common, "tokens"), 1, MINED_TOKENS)
+    baskets = labelled.select(F.array_append(mined, F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = materialize(
         model.associationRules.where(F.col("consequent")[0].startswith("verdict:"))
@@ -86,10 +99,12 @@ def judge_urls(pages: DataFrame, rules: list[PathRule], min_support: float = 0.0
 
     Urls that no given rule fits take the verdict of the most confident mined rule, then
     the better supported; without one they take ``default``. NULL urls have empty host
-    and path. Columns of these names are replaced; repeated rows are judged alike.
+    and path. Columns of these names, in any case, are replaced; repeated rows are judged alike.
+    An empty table gives an empty result.
     """
     fit = fitting_rule(F.col("host"), F.col("path"), rules)
-    urls = (pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    urls = (pages.select(F.struct(*[pages[c] for c in kept]).alias("_page"), url_host(pages["url"]).alias("host"), url_path(pages["url"]).alias("path"))
             .withColumn("_fit", fit).withColumn("_tokens", F.array_sort(url_tokens(F.col("host"), F.col("path")))))
     labelled = urls.where("_fit IS NOT NULL").select(F.col("_tokens").alias("tokens"), F.col("_fit.verdict").alias("verdict"))
     mined = mine_rules(labelled, min_support, min_confidence)
@@ -100,6 +115,5 @@ def judge_urls(pages: DataFrame, rules: list[PathRule], min_support: float = 0.0
     decided = (join_small(sets.select("_tokens", F.explode("_tokens").alias("token")), index, "token")
                .where(F.size(F.array_except("tokens", "_tokens")) == 0)
                .groupBy("_tokens").agg(F.max(strength)["verdict"].alias("_mined")))
-    return (join_small(urls, decided, "_tokens", "left")
-            .withColumns({"rule": F.col("_fit.text"), "verdict": F.coalesce("_fit.verdict", "_mined", F.lit(default))})
-            .drop("_fit", "_tokens", "_mined"))
+    return join_small(urls, decided, "_tokens", "left").select(
+        "_page.*", "host", "path", F.col("_fit.text").alias("rule"), F.coalesce("_fit.verdict", "_mined", F.lit(default)).alias("verdict"))

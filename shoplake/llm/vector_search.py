@@ -1,8 +1,8 @@
 """Exact top-k inner-product search with ball trees, one tree per shard of the vectors.
 
-Each shard builds a small ball tree. A node's inner products with a query q are at most
-``q . centre + |q| * radius``; nodes are visited in falling order of that bound and the
-search of a query ends where the bound drops below its k-th best score. A first pass
+Each shard builds a small ball tree. A ball's inner products with a query q are at most
+``q . centre + |q| * radius``. A query enters the ball with the higher bound first, and skips
+every ball, with all balls inside it, whose bound is below its k-th best score. A first pass
 over one shard per query gives a k-th score that all other shards start from.
 """
 
@@ -27,49 +27,58 @@ _FOUND = StructType([StructField("query_id", LongType()), StructField("vec_id",
 
 
 class BallTree:
-    """Balls over blocks of neighbouring vectors, split at the median of the widest axis."""
+    """Nested balls around neighbouring vectors, split at the median of the widest axis."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        blocks, open_blocks = [], [np.arange(len(ids))]
-        while open_blocks:
-            rows = open_blocks.pop()
-            spread = np.ptp(vectors[rows], axis=0) if len(rows) > LEAF_ROWS else np.zeros(1)
-            if len(rows) <= LEAF_ROWS or not spread.any():
-                # Equal vectors need no further split; long runs of them are cut for memory only.
-                blocks += [rows[i:i + LEAF_ROWS] for i in range(0, len(rows), LEAF_ROWS)]
-                continue
-            order = rows[np.argsort(vectors[rows, spread.argmax()], kind="stable")]
-            open_blocks += [order[:len(order) // 2], order[len(order) // 2:]]
-        self.leaves = [(ids[b], vectors[b]) for b in blocks]
-        self.centres = np.stack([v.astype(float).mean(axis=0) for _, v in self.leaves])
-        self.radii = np.array([np.sqrt(((v - c) ** 2).sum(axis=1).max()) for (_, v), c in zip(self.leaves, self.centres)])
+        self.ids, self.vectors, self.nodes = ids, vectors, []
+        self._add(np.arange(len(ids)))
+        self.centres = np.stack([centre for centre, *_ in self.nodes])
+        self.radii = np.array([radius for _, radius, *_ in self.nodes])
+
+    def _add(self, rows: np.ndarray) -> int:
+        """Add the ball of some rows and those within it; its number."""
+        held = self.vectors[rows].astype(float)
+        centre, number = held.mean(axis=0), len(self.nodes)
+        self.nodes.append((centre, np.sqrt(((held - centre) ** 2).sum(axis=1).max()), rows, ()))
+        if len(rows) > LEAF_ROWS:
+            order = rows[np.argsort(held[:, np.ptp(held, axis=0).argmax()], kind="stable")]
+            del held
+            inner = self._add(order[:len(order) // 2]), self._add(order[len(order) // 2:])
+            self.nodes[number] = (*self.nodes[number][:2], None, inner)
+        return number
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int):
         """The k best per query scoring at least ``floor``: ids of queries, vectors, scores."""
         norms = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
         bounds = queries.astype(float) @ self.centres.T + np.outer(norms, self.radii)
         bounds += 1e-9 * np.abs(bounds) + 1e-6  # rounding must never hide a ball
-        turn = np.argsort(-bounds, axis=1, kind="stable")
         best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries)
         kth = floor.copy()
-        for step in range(len(self.leaves)):
-            node = turn[:, step]
-            live = np.flatnonzero(bounds[np.arange(len(queries)), node] >= kth)
-            if not len(live):
-                break
-            for leaf in np.unique(node[live]):
-                ids, vectors = self.leaves[leaf]
-                asking = live[node[live] == leaf]
-                scores = queries[asking] @ vectors.T
-                for q, row in zip(asking, scores):
-                    hit = np.flatnonzero((row >= kth[q]) & (ids != query_ids[q]))
-                    if not len(hit):
-                        continue
-                    found = np.concatenate([best[q][0], ids[hit]]), np.concatenate([best[q][1], row[hit].astype(np.int64)])
-                    keep = np.lexsort((found[0], -found[1]))[:k]
-                    best[q] = found[0][keep], found[1][keep]
-                    if len(keep) == k:
-                        kth[q] = max(kth[q], best[q][1][-1])
+
+        def visit(node: int, asking: np.ndarray) -> None:
+            asking = asking[bounds[asking, node] >= kth[asking]]
+            if not len(asking):
+                return
+            *_, rows, inner = self.nodes[node]
+            if inner:
+                # Each query first enters the ball that may hold more.
+                left = bounds[asking, inner[0]] >= bounds[asking, inner[1]]
+                for some, turns in ((asking[left], inner), (asking[~left], inner[::-1])):
+                    for ball in turns:
+                        visit(ball, some)
+                return
+            ids = self.ids[rows]
+            for q, row in zip(asking, queries[asking] @ self.vectors[rows].T):
+                hit = np.flatnonzero((row >= kth[q]) & (ids != query_ids[q]))
+                if not len(hit):
+                    continue
+                found = np.concatenate([best[q][0], ids[hit]]), np.concatenate([best[q][1], row[hit].astype(np.int64)])
+                keep = np.lexsort((found[0], -found[1]))[:k]
+                best[q] = found[0][keep], found[1][keep]
+                if len(keep) == k:
+                    kth[q] = max(kth[q], best[q][1][-1])
+
+        visit(0, np.arange(len(queries)))
         sizes = [len(b[0]) for b in best]
         return (np.repeat(query_ids, sizes), np.concatenate([b[0] for b in best]), np.concatenate([b[1] for b in best]))
 
@@ -104,13 +113,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, shard_row
     one shard of about ``shard_rows`` vectors with one block of about ``block_rows`` queries.
     """
     usable = lambda df: df.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0)).select("vec_id", "vector")
-    rows, counts = materialize_counted(usable(vectors), "vectors")
+    # A row's number spreads copies of one id or vector over the shards. It is written with the row,
+    # as reading it again may number rows differently.
+    rows, counts = materialize_counted(usable(vectors).withColumn("turn", F.xxhash64(F.monotonically_increasing_id(), F.lit("shard"))), "vectors")
     shards = max(1, -(-counts["rows"] // shard_rows))
-    place = lambda key: F.pmod(F.xxhash64(key, F.lit("shard")), F.lit(shards)).cast("int")
-    # A row number within the file parts spreads copies of one id or vector over the shards.
-    rows = rows.withColumn("shard", place(F.monotonically_increasing_id())).withColumn("length", F.size("vector"))
+    place = lambda turn: F.pmod(turn, F.lit(shards)).cast("int")
+    rows = rows.withColumn("shard", place(F.col("turn"))).withColumn("length", F.size("vector")).drop("turn")
     asked, counts = materialize_counted(usable(queries).withColumnRenamed("vec_id", "query_id")
-                                   .withColumn("length", F.size("vector")).withColumn("home", place(F.col("query_id")))
+                                   .withColumn("length", F.size("vector")).withColumn("home", place(F.xxhash64("query_id", F.lit("shard"))))
                                         .withColumn("turn", F.xxhash64(F.monotonically_increasing_id(), F.lit("block"))), "queries")
 
     def search(asked: DataFrame, per_shard: int) -> DataFrame:

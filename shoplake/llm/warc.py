@@ -14,10 +14,10 @@ import hashlib
 import urllib.parse
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.operators.joins import join_small
+from shoplake.sources.files import open_file
 
 SEGMENT_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
@@ -98,15 +98,6 @@ def write_archive(records: DataFrame, path: str, date: dt.datetime | None = None
     cut.select(F.concat(head, block.cast("string")).alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
 
 
-def _open(uri: str):
-    if uri.startswith("file:"):
-        fs, path = pafs.LocalFileSystem(), urllib.parse.unquote(urllib.parse.urlparse(uri).path)
-    else:
-        fs, path = pafs.FileSystem.from_uri(uri)
-    stream = fs.open_input_stream(path, compression=None, buffer_size=1 << 20)
-    return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
-
-
 class _Reader:
     """Lines and bounded blocks of a stream."""
 
@@ -208,7 +199,8 @@ def read_archive(spark: SparkSession, path: str, with_data: bool = True) -> Data
 
         for batch in batches:
             for uri in batch.column("path").to_pylist():
-                with _open(uri) as stream:
+                stream = open_file(uri, stream=True)
+                with gzip.GzipFile(fileobj=stream) if uri.endswith(".gz") else stream as stream:
                     rows, size = [], 0
                     for row in _records(_Reader(stream)):
                         size += 500 + len(row[5]) * with_data

@@ -92,3 +92,38 @@ def test_a_task_holds_one_block_of_queries(spark, monkeypatch):
     whole = sorted(top_inner_products(frame, frame, 3, shard_rows=1000).collect())
     monkeypatch.setattr(vector_search, "_search_shard", bounded)
     assert sorted(top_inner_products(frame, frame, 3, shard_rows=200, block_rows=100).collect()) == whole
+
+
+def test_a_change_of_parallelism_between_searches_loses_nothing(spark, monkeypatch):
+    draw = random.Random(8)
+    rows = [(i, [draw.randrange(-50, 50) for _ in range(4)]) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(6)
+    queries = frame.where("vec_id % 300 = 0")
+    write = vector_search.materialize_counted
+
+    def resized(*args, **kwargs):
+        # As if executors came or went: stored rows are split otherwise from now on.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(draw.choice([300, 3000, 30_000_000])))
+        return write(*args, **kwargs)
+    monkeypatch.setattr(vector_search, "materialize_counted", resized)
+    try:
+        got = top_inner_products(frame, queries, 4, shard_rows=400).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    wanted = []
+    for q, x in rows[::300]:
+        best = sorted((-sum(a * b for a, b in zip(x, v)), i) for i, v in rows if i != q)[:4]
+        wanted += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(wanted)
+
+
+def test_long_urls_are_judged_soon(spark):
+    # 2^40 combinations of path segments, alone and in nested prefixes.
+    parts = [f"s{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40)]
+    urls = ["http://a.org/" + "/".join(parts[:n]) for n in range(1, 41) for _ in range(3)] + ["http://b.net/" + "/".join(parts), "http://c.net/"]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumns({"_fit": F.lit("mine"), "HOST": F.lit("old")})
+    got = judge_urls(frame, [PathRule("allow", "org", "/"), PathRule("block", "a.org", "/sa")])
+    rows = got.collect()
+    assert got.columns == ["page_id", "url", "_fit", "host", "path", "rule", "verdict"] and {r["_fit"] for r in rows} == {"mine"}
+    assert len(rows) == len(urls) and next(r for r in rows if r.host == "b.net").verdict == "block"
+    assert judge_urls(frame.limit(0), []).count() == 0

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from shoplake.llm.batches import mixed, offsets_of, ragged, slices, texts_of
 from shoplake.operators.joins import SmallSide, join_small, materialize_counted
 
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 BATCH_ROWS = 50_000
 # Bits of the filter of frequent pairs: so many per pair, and at most so many in all (128 MB).
 BITS_PER_PAIR, MOST_BITS = 16, 1 << 30

@@ -19,14 +19,14 @@ Two ways to build it give the same result:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.keys import surrogate_key
 from shoplake.functions.time import ts_literal
-from shoplake.operators.joins import SmallSide, join_small, materialize, small_side
+from shoplake.operators.joins import SmallSide, join_small, small_side
+from shoplake.operators.versions import VersionLog
 
 
 def _same(a: str, b: str, columns: Sequence[str]) -> Column:
@@ -119,43 +119,56 @@ def _as_datetime(value: str | dt.datetime) -> dt.datetime:
 
 
 class HistoryStore:
-    """A history kept as immutable versions under ``path``, switched only after a successful write.
+    """A stored history to which each run adds only the versions that it opened or closed.
 
-    Each run writes the full new history to a fresh folder; a row naming that
-    folder is then appended to ``path/_log``. Readers take the newest logged
-    version, so a failed run leaves the previous history in place.
+    A closed version is written again with its end, which replaces the open one when the history
+    is read. The log names the folders of each run, so a failed run leaves the history as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.spark, self.log = spark, VersionLog(spark, path)
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_log")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def last_run(self) -> dt.datetime | None:
+        entry = self.log.latest()
+        return entry["run_time"] if entry else None
 
     def current(self) -> DataFrame | None:
-        log = self._log()
-        if log is None:
+        """The history after the newest run, or None before the first."""
+        entry = self.log.latest()
+        if entry is None:
             return None
-        newest = log.orderBy(F.col("run_time").desc(), F.col("written_at").desc()).limit(1).collect()
-        return self.spark.read.parquet(newest[0]["version_path"]) if newest else None
+        rows = self.spark.read.parquet(*entry["folders"])
+        ended = rows.where(F.col("valid_to").isNotNull())
+        return ended.unionByName(join_small(rows.where(F.col("valid_to").isNull()), ended.select("scd_id"), "scd_id", "left_anti").select(*rows.columns))
 
     def apply(self, current: DataFrame, run_time: str | dt.datetime, key: str, check_cols: Sequence[str],
               value_cols: Sequence[str], close_missing: bool = True) -> DataFrame:
-        before = self.current()
-        after = materialize(apply_run(before, current, run_time, key, check_cols, value_cols, close_missing))
-        if before is not None and after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty():
-            return before
-        stamp = _as_datetime(run_time).strftime("%Y%m%d%H%M%S")
-        version_path = f"{self.path}/v{stamp}-{uuid.uuid4().hex[:8]}"
-        after.write.parquet(version_path)
-        entry = self.spark.createDataFrame(
-            [(version_path, _as_datetime(run_time), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version_path string, run_time timestamp_ntz, written_at timestamp_ntz")
-        entry.write.mode("append").parquet(f"{self.path}/_log")
-        return self.spark.read.parquet(version_path)
+        """Fold one run into the history; an earlier run time is refused, and repeating a run writes nothing."""
+        entry, before = self.log.latest(), self.current()
+        if entry and entry["run_time"] > _as_datetime(run_time):
+            raise HistoryError(f"run time {run_time} is earlier than the last run ({entry['run_time']})")
+        changed = apply_run(before, current, run_time, key, check_cols, value_cols, close_missing)
+        if before is not None:
+            now = ts_literal(run_time)
+            touched = lambda rows: rows.where((F.col("valid_from") == now) | (F.col("valid_to") == now))
+            changed = touched(changed).exceptAll(touched(before))
+        self._add(changed, run_time, entry)
+        return self.current()
+
+    def start(self, history: DataFrame, run_time: str | dt.datetime) -> DataFrame:
+        """Begin an empty store with the history of all runs up to ``run_time``."""
+        if self.log.latest():
+            raise HistoryError("the store already holds a history")
+        self._add(history, run_time, None)
+        return self.current()
+
+    def _add(self, changed: DataFrame, run_time: str | dt.datetime, entry) -> None:
+        changed = changed.cache()
+        folders = list(entry["folders"]) if entry else []
+        if not folders or not changed.isEmpty():
+            folders.append(self.log.new_folder())
+            changed.write.parquet(folders[-1])
+        changed.unpersist()
+        run_time = _as_datetime(run_time)
+        if entry is None or (entry["run_time"], list(entry["folders"])) != (run_time, folders):
+            self.log.append({"run_time": run_time, "folders": folders}, "run_time timestamp_ntz, folders array<string>", entry)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
+from shoplake.operators.history import HistoryStore
 from shoplake.operators.joins import materialize
 from shoplake.operators.metrics import metric, metric_totals
 from shoplake.plans import analysis, backfill, customers, forecast, generate, history, jobs, marts, publish, restatements
@@ -410,9 +411,13 @@ def epoch_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # History -------------------------------------------------------------------------
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 product history over the accepted extracts, closing deleted products."""
-    return _models(spark, data_dir).product_history
+def product_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Type-2 product history over the accepted extracts, closing deleted products.
+
+    Takes the extracts that the stored history lacks into the store and returns what it then holds.
+    """
+    store = HistoryStore(spark, store_root or scratch_dir(spark, "product-history-store"))
+    return history.take_in_extracts(store, _models(spark, data_dir).raw_products_load.traced_rows)
 
 
 def product_history_no_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,9 +444,10 @@ def sales_at_historical_price(spark: SparkSession, data_dir: str) -> DataFrame:
 # Catalogue CSV and generated sales -------------------------------------------------
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed product records parsed from the catalogue CSV lines."""
-    records = csv_text.parse_catalog(read_table(spark, data_dir, "catalog_csv"))
-    return records.drop("record_line")
+    """Typed product records parsed from the catalogue CSV lines. Unreadable files are listed in a report table."""
+    lines = read_table(spark, data_dir, "catalog_csv")
+    jobs.report_rows(spark, csv_text.unclosed_files(lines), "csv_files_with_an_unclosed_quote", scratch_dir(spark, "warehouse"))
+    return csv_text.parse_catalog(lines).drop("record_line")
 
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

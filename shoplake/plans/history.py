@@ -42,14 +42,29 @@ def update_product_history(store: HistoryStore, extract_rows: DataFrame, run_tim
                            close_missing: bool = True) -> DataFrame:
     """Fold one accepted product extract into the stored history at ``run_time``.
 
-    The nightly counterpart of ``product_history``: the new history is written
-    as a new version and becomes current only after the write succeeds; an
-    earlier run time is rejected and repeating a run changes nothing.
+    The nightly counterpart of ``product_history``: what changed is written first and becomes
+    part of the history only after that succeeds; an earlier run time is rejected and repeating
+    a run changes nothing.
     """
     current = current_products(extract_rows).select(HISTORY_KEY, *HISTORY_VALUE_COLS)
     return store.apply(current, run_time, HISTORY_KEY, HISTORY_CHECK_COLS, HISTORY_VALUE_COLS, close_missing)
 
 
+def take_in_extracts(store: HistoryStore, traced_products: DataFrame) -> DataFrame:
+    """Bring the stored history up to date with all accepted extracts later than its last run.
+
+    A new store is filled in one pass over all extracts; later ones are folded in one by one.
+    """
+    last = store.last_run()
+    if last is None:
+        newest = traced_products.agg(F.max("extracted_at")).first()[0]
+        return store.start(product_history(traced_products), newest or dt.datetime.min.replace(year=1970))
+    landed = traced_products.where(F.col("extracted_at") > ts_literal(last))
+    for run in landed.select(FILE, "extracted_at").distinct().orderBy("extracted_at", FILE).collect():
+        update_product_history(store, landed.where(F.col(FILE) == run[FILE]), run["extracted_at"])
+    return store.current()
+
+
 def product_history(traced_products: DataFrame, as_of: str | dt.datetime = "2026-07-15 00:00:00",
                     close_missing: bool = True) -> DataFrame:
     """Type-2 product history after every accepted extract, built in one pass."""

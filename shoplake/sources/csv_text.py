@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplake import schemas
-from shoplake.operators.joins import join_small
+from shoplake.operators.joins import join_small, materialize
 
-# Header of the product catalogue CSV, in file order.
+# Columns of the product catalogue CSV, in their usual order.
 CATALOG_HEADER = ("id", "title", "price", "description", "category", "image", "rating")
 
 # Reading needs a text that stands for NULL besides the unquoted empty field; no cell holds this one.
@@ -52,7 +52,7 @@ CSV_WRITE_OPTIONS = {
 }
 
 # A price is read only when its text is a plain decimal number.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 DEFAULT_BLOCK_LINES = 65_536
 
@@ -95,16 +95,33 @@ def csv_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
             "\n").alias("record"))
 
 
+def unclosed_files(lines: DataFrame) -> DataFrame:
+    """Files with an odd number of quotes. From the unclosed one on, their records can't be told apart."""
+    quotes = F.sum(F.length("line") - F.length(F.replace("line", F.lit('"'))))
+    return lines.groupBy("file_name").agg(quotes.alias("quotes")).where("quotes % 2 = 1")
+
+
 def parse_catalog(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Typed product records from catalogue CSV lines (header record and empty records skipped).
 
-    Columns: file_name, record_line, id, title, price, description, category, image, rating.
+    The first record of each file names its columns, in any order and case; columns that a file
+    lacks are NULL and others are ignored. Files with an unclosed quote are left out (see
+    ``unclosed_files``). Columns: file_name, record_line, id, title, price, description, category,
+    image, rating.
     """
-    records = csv_records(lines, block_lines)
-    data = records.where((F.col("record_line") > 1) & (F.col("record") != ""))
-    schema = ", ".join(f"{c} string" for c in CATALOG_HEADER)
-    fields = data.select("file_name", "record_line", F.from_csv("record", schema, CSV_READ_OPTIONS).alias("r"))
-    return type_catalog_fields(fields.select("file_name", "record_line", "r.*"))
+    records = materialize(csv_records(join_small(lines, unclosed_files(lines), "file_name", "left_anti"), block_lines), "csv-records")
+    headers = records.where("record_line = 1")
+    commas = F.length("record") - F.length(F.replace("record", F.lit(",")))
+    width = 1 + (headers.agg(F.max(commas)).first()[0] or 0)
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv("record", schema, CSV_READ_OPTIONS)
+    cells = lambda r: F.array(*[r[f"c{i}"] for i in range(width)])
+    names = headers.select("file_name", parsed.alias("r")).select("file_name", F.transform(
+        cells(F.col("r")), lambda name: F.lower(F.trim(F.replace(name, F.lit("\ufeff"))))).alias("names"))
+    data = records.where((F.col("record_line") > 1) & (F.col("record") != "")).select("file_name", "record_line", parsed.alias("r"))
+    named = join_small(data, names, "file_name")
+    cell = lambda name: F.get(cells(F.col("r")), F.array_position("names", F.lit(name)).cast("int") - 1)
+    return type_catalog_fields(named.select("file_name", "record_line", *[cell(c).alias(c) for c in CATALOG_HEADER]))
 
 
 def type_catalog_fields(fields: DataFrame) -> DataFrame:
@@ -132,12 +149,6 @@ def read_catalog_files(spark, path: str) -> DataFrame:
     return type_catalog_fields(named.select("file_name", *CATALOG_HEADER))
 
 
-def catalog_headers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Files whose first record is not the expected catalogue header."""
-    records = csv_records(lines.where(F.col("line_no") <= block_lines), block_lines)
-    return records.where((F.col("record_line") == 1) & (F.col("record") != ",".join(CATALOG_HEADER)))
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header line, replacing earlier output at ``path``."""
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

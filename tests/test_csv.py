@@ -69,3 +69,15 @@ def test_catalog_files_read_like_lines(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(text), encoding="utf-8")
     got = csv_text.read_catalog_files(spark, str(tmp_path)).collect()
     assert not diff(got, catalog_rows(files))
+
+
+def test_columns_are_found_by_name_and_broken_files_left_out(spark):
+    # Made-up catalogues: reordered, extra and missing columns, a price that ends in a line break, an unclosed quote.
+    files = {"a.csv": ["﻿Price,ID,colour,Title", '"12.50', '",1,red,lamp', "3.00,2,,desk"],
+             "b.csv": ["id,title,price,description,category,image,rating", "3,chair,4.00,d,c,i,r"],
+             "c.csv": ["id,title,price", '4,"sofa,1.00', "5,bed,2.00"], "d.csv": [""]}
+    lines = spark.createDataFrame([(f, i, t) for f, text in files.items() for i, t in enumerate(text, 1)], "file_name string, line_no long, line string")
+    got = {r.id: (r.title, r.price and str(r.price), r.category) for r in csv_text.parse_catalog(lines, block_lines=2).collect()}
+    assert got == {1: ("lamp", None, None), 2: ("desk", "3.00", None), 3: ("chair", "4.00", "c")}
+    assert [r.file_name for r in csv_text.unclosed_files(lines).collect()] == ["c.csv"]
+    assert csv_text.parse_catalog(lines.limit(0)).count() == 0

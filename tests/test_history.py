@@ -89,3 +89,21 @@ def test_nightly_fold_equals_one_pass(spark, tmp_path):
     last = runs[-1]
     again = update_product_history(store, traced.where(F.col("file_path") == last.file_path), last.extracted_at)
     assert not diff(again.collect(), latest.collect())
+
+
+def test_store_takes_in_only_new_extracts(spark, tmp_path):
+    from shoplake.plans.history import take_in_extracts
+    m = SalesModels.from_tables(spark, data_dir("odd"))
+    traced = m.raw_products_load.traced_rows
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    take_in_extracts(store, traced.where("extracted_at < '2026-03-15'"))
+    assert store.log.latest()["entry"] == 1
+    got = take_in_extracts(store, traced)
+    assert not diff(got.select(*COLS).collect(), m.product_history.select(*COLS).collect())
+    entry = store.log.latest()
+    written = [spark.read.parquet(f).count() for f in entry["folders"]]
+    assert len(written) > 1 and max(written[1:]) < got.count() / 2
+    take_in_extracts(store, traced)
+    assert store.log.latest() == entry
+    with pytest.raises(HistoryError):
+        store.apply(_current(spark, []), dt.datetime(2025, 1, 1), "product_id", HISTORY_CHECK_COLS, HISTORY_VALUE_COLS)

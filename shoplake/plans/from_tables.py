@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake.functions.text import parse_bigint_text
 from shoplake.operators import quality
 from shoplake.operators.history import HistoryStore
-from shoplake.operators.joins import materialize
+from shoplake.operators.joins import materialize, small_side
 from shoplake.operators.metrics import metric, metric_totals
 from shoplake.plans import analysis, backfill, customers, forecast, generate, history, jobs, marts, publish, restatements
 from shoplake.plans.archive import SalesArchive
@@ -35,14 +35,23 @@ def _published(spark: SparkSession, df: DataFrame, schema: str, table: str) -> D
 
 
 def _published_view(spark: SparkSession, data_dir: str, view: str, warehouse_root: str | None = None) -> DataFrame:
-    """Replace the staging tables and the views over them, and read ``view`` by name."""
-    root, m = warehouse_root or scratch_dir(spark, "warehouse"), _models(spark, data_dir)
-    for table in ("stg_products", "stg_sales"):
-        publish.publish_table(spark, getattr(m, table), "staging", table, root)
+    """Bring the staging tables up to date, replace the views over them, and read ``view`` by name."""
+    root = warehouse_root or scratch_dir(spark, "warehouse")
+    _stage(spark, data_dir, root)
     publish.publish_views(spark, root)
     return spark.table(f"analytics.{view}")
 
 
+def _stage(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Publish both staging tables, unless they were made from the very files that are there now."""
+    m = _models(spark, data_dir)
+    feeds = ("product_feed", "sale_feed", "legacy_sale_feed")
+    state = f"{m.as_of} {publish.source_state(spark, [f'{data_dir}/{feed}.parquet' for feed in feeds])}"
+    for table in ("stg_products", "stg_sales"):
+        if publish.published_state(spark, f"staging.{table}") != state:
+            publish.publish_table(spark, getattr(m, table), "staging", table, root, state)
+
+
 # Raw layer -----------------------------------------------------------------
 
 def raw_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -552,12 +561,10 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nineteen data tests (declared and described) over the models.
 
-    Staged sales are written once, as a build would publish them, so the tests
-    read them instead of re-validating the landed sales for every test.
+    The tests read the published staging tables, which are first brought up to date.
     """
-    m = _models(spark, data_dir)
-    stg = materialize(m.stg_sales, "stg-sales")
-    fct = marts.fct_sales(stg)
-    revenue = marts.fct_revenue(stg, m.stg_products_side)
-    return jobs.declared_tests(m.stg_products, stg, m.dim_products, fct, revenue).unionByName(
-        jobs.described_tests(stg, m.dim_products_side.df, fct))
+    _stage(spark, data_dir, scratch_dir(spark, "warehouse"))
+    stg, products = spark.table("staging.stg_sales"), small_side(spark.table("staging.stg_products"), write=False)
+    fct, dim = marts.fct_sales(stg), marts.dim_products(products.df)
+    return jobs.declared_tests(products.df, stg, dim, fct, marts.fct_revenue(stg, products)).unionByName(
+        jobs.described_tests(stg, dim, fct))

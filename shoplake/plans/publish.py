@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 DEFAULT_SCHEMA = "default"
+STATE = "shoplake.source_state"
 
 # Layer (custom schema) of each model; models without one use the default schema.
 MODEL_SCHEMAS = {
@@ -36,8 +37,26 @@ def ensure_schema(spark: SparkSession, schema: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{root}/{schema}.db'")
 
 
-def publish_table(spark: SparkSession, df: DataFrame, schema: str, table: str, root: str) -> str:
-    """Write ``df`` in full under ``root``, then point ``schema.table`` at it. Returns the name."""
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``: it changes when any of them does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.concat_ws(" ", "path", "length", F.unix_micros("modificationTime"))
+    return files.select(each.alias("file")).agg(F.md5(F.array_join(F.array_sort(F.collect_list("file")), "\n"))).first()[0]
+
+
+def published_state(spark: SparkSession, name: str) -> str | None:
+    """The ``state`` that table ``name`` was published with; None if there is no table or it had none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = [row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if row["key"] == STATE]
+    return found[0] or None if found else None
+
+
+def publish_table(spark: SparkSession, df: DataFrame, schema: str, table: str, root: str, state: str = "") -> str:
+    """Write ``df`` in full under ``root``, then point ``schema.table`` at it. Returns the name.
+
+    ``state`` tells what the table was made from, so that a later job can see whether it is up to date.
+    """
     ensure_schema(spark, schema, root)
     path = f"{root}/{schema}.db/{table}/v-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
@@ -45,11 +64,17 @@ def publish_table(spark: SparkSession, df: DataFrame, schema: str, table: str, r
     if spark.catalog.tableExists(f"{schema}.{table}"):
         if spark.table(name).dtypes == df.dtypes:
             # The name never goes away: readers see the old rows or the new ones.
+            if published_state(spark, name):
+                spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{STATE}' = '')")
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{schema}.{table}")
+            if state:
+                spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{STATE}' = '{state}')")
             return f"{schema}.{table}"
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(f"{schema}.{table}", path=path, source="parquet")
+    if state:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{STATE}' = '{state}')")
     return f"{schema}.{table}"
 
 

@@ -7,6 +7,11 @@ import re
 import pyarrow.fs as pafs
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take some characters of a name for patterns."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def open_file(path: str, stream: bool = False):
     """Open a file by the path that Spark lists for it: for reading anywhere, or as a stream."""
     if path.startswith("file:"):

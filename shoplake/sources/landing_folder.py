@@ -11,12 +11,11 @@ nothing. Tasks read the footers; files of one schema are then read together with
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from shoplake import schemas
+from shoplake.sources.files import literal_path
 
 # A landed path relative to the root: raw/<table>/<date>/<name>.
 LANDED_PATH = r"(raw/[^/]+/[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+)"
@@ -105,7 +104,7 @@ def read_landed(spark: SparkSession, listing: DataFrame, table: str) -> list[Dat
     files = listing.where(F.col("loadable") & F.col("layout").isNotNull() & F.col("file_path").startswith(f"raw/{table}/"))
     feeds = []
     for layout in files.groupBy("layout").agg(F.collect_list("physical_path").alias("paths")).orderBy("layout").collect():
-        paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in layout["paths"]]
+        paths = [literal_path(path) for path in layout["paths"]]
         schema = spark.read.parquet(paths[0]).schema
         rows = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(*paths)
         source = landed_path(row_path(F.col("_metadata.file_path")))

@@ -2,8 +2,8 @@
 
 The landing folder is read as a file stream; Spark's checkpoint records which
 files each micro-batch took, so a restarted job neither loses nor repeats a
-file. A file is never split across micro-batches, so each batch can accept or
-reject its files whole, exactly as the batch raw loads do.
+file. A landed batch of several files is taken in whole with its first file, so
+it is accepted or rejected as one, exactly as the batch raw loads do.
 
 Every micro-batch writes its output under a folder named by the batch id,
 replacing that folder, so a batch that is replayed after a failure rewrites
@@ -16,6 +16,7 @@ own rows, and then records the commit.
 from __future__ import annotations
 
 import datetime as dt
+import fnmatch
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -25,36 +26,51 @@ from shoplake import schemas
 from shoplake.operators.dedup import asc_nulls_first, keep_first
 from shoplake.operators.joins import small_side
 from shoplake.plans import marts, staging
-from shoplake.sources.landing_folder import landed_path
+from shoplake.sources.files import literal_path
+from shoplake.sources.landing_folder import LANDED_PATH, landed_path, row_path
 from shoplake.sources.raw_load import DEFAULT_AS_OF, FILE, load_raw
 
 BATCH_COL = "batch_id"
 
 
-def landed_file_stream(spark: SparkSession, landing_dir: str, file_schema: T.StructType,
-                       max_files_per_trigger: int | None = None, name_glob: str = "*.parquet") -> DataFrame:
-    """Newly landed Parquet files under ``landing_dir`` (any depth), tagged with their path.
+def load_landed_batches(spark: SparkSession, landing_dir: str, file_schema: T.StructType, checkpoint: str,
+                        handle: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None,
+                        name_glob: str = "*") -> None:
+    """Call ``handle(rows, batch_id)`` for everything that has landed since the last time, then stop.
 
-    ``name_glob`` selects one export format by file name (for example
-    ``raw_sales_*.parquet``) where a prefix holds several; each format is read
-    by its own stream with its own physical schema.
+    The stream only tells which files are new. The rows are those of the landed batches that the
+    files belong to, each read whole when its first file is met and never again, so a batch whose
+    files are spread over several micro-batches is still accepted or rejected as one. Batches must
+    therefore land complete, as renaming a finished folder does. ``name_glob`` selects batches by
+    their own name (for example ``raw_sales_*.parquet``) where a prefix holds several formats;
+    leftovers named ``.tmp`` are never taken.
     """
-    reader = spark.readStream.schema(file_schema).option("recursiveFileLookup", "true").option(
-        "pathGlobFilter", name_glob)
+    taken, name = f"{checkpoint.rstrip('/')}-taken", F.substring_index("source_file", "/", -1)
+    wanted = F.regexp_like(name, F.lit("^" + fnmatch.translate(name_glob))) & ~name.endswith(".tmp")
+    listed = T.StructType([T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+                           T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+    reader = spark.readStream.format("binaryFile").schema(listed).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = F.col("_metadata.file_path")
-    batch = landed_path(path)  # the parts of a landed batch are accepted or rejected together
-    return reader.parquet(landing_dir).withColumn("source_file", F.when(batch != "", batch).otherwise(path))
-
-
-def run_until_caught_up(stream: DataFrame, checkpoint: str,
-                        handle_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process every file available now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handle_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+
+    def unit(path: Column) -> Column:
+        return F.when(landed_path(path) != "", landed_path(path)).otherwise(path)
+
+    def each(files: DataFrame, batch_id: int) -> None:
+        log = read_batches(spark, taken, T.StructType([T.StructField("source_file", T.StringType()), T.StructField(BATCH_COL, T.LongType())]))
+        folder = F.regexp_extract("path", "^(.*?" + LANDED_PATH + ")", 1)
+        found = (files.select(unit(F.col("path")).alias("source_file"), F.when(folder != "", folder).otherwise(F.col("path")).alias("folder")).distinct()
+                 .where(wanted).join(log.where(F.col(BATCH_COL) < batch_id), "source_file", "left_anti").collect())
+        if found:
+            rows = (spark.read.schema(file_schema).option("recursiveFileLookup", "true").parquet(*[literal_path(f["folder"]) for f in found])
+                    .withColumn("source_file", unit(row_path(F.col("_metadata.file_path")))))
+        else:
+            rows = spark.createDataFrame([], T.StructType([*file_schema.fields, T.StructField("source_file", T.StringType())]))
+        handle(rows, batch_id)
+        _write_batch(spark.createDataFrame([(f["source_file"],) for f in found], "source_file string"), taken, batch_id)
+
+    query = (reader.load(landing_dir).select("path").writeStream.foreachBatch(each)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -160,7 +176,7 @@ REJECTED_SCHEMA = T.StructType([T.StructField(FILE, T.StringType()), T.StructFie
 def incremental_append(spark: SparkSession, landing_dir: str, file_schema: T.StructType,
                        target: T.StructType, load_time_col: str, target_dir: str, rejected_dir: str,
                        checkpoint: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
-                       max_files_per_trigger: int | None = None, name_glob: str = "*.parquet") -> None:
+                       max_files_per_trigger: int | None = None, name_glob: str = "*") -> None:
     """Append each new file's rows (target layout) to ``target_dir`` once; report rejected files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         load = load_raw([batch], target, load_time_col, as_of, keep=())
@@ -168,8 +184,7 @@ def incremental_append(spark: SparkSession, landing_dir: str, file_schema: T.Str
         rejected = load.files.where(F.col("status") == "rejected").select(FILE, "rows", "bad_values")
         _write_batch(rejected, rejected_dir, batch_id)
 
-    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger, name_glob)
-    run_until_caught_up(stream, checkpoint, handle)
+    load_landed_batches(spark, landing_dir, file_schema, checkpoint, handle, max_files_per_trigger, name_glob)
 
 
 # Newest version of a sale: greatest updated_at (NULL oldest), then the later
@@ -188,7 +203,7 @@ SALE_STATE = T.StructType([*schemas.RAW_SALES.fields, T.StructField("extracted_a
 def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: str, quarantine_dir: str,
                              rejected_dir: str, checkpoint: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
                              max_files_per_trigger: int | None = None,
-                             bucket_width: int = 1_000_000, name_glob: str = "*.parquet") -> BucketedState:
+                             bucket_width: int = 1_000_000, name_glob: str = "*") -> BucketedState:
     """Merge each new sales file into a current-state table keyed by sales_id (newest version wins).
 
     Only the sales_id ranges a file touches are read and rewritten.
@@ -207,8 +222,7 @@ def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: s
         merged = state.read(touched, before=batch_id).unionByName(keyed)
         state.commit(keep_first(merged, ["sales_id"], sale_version_order()), batch_id, touched)
 
-    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger, name_glob)
-    run_until_caught_up(stream, checkpoint, handle)
+    load_landed_batches(spark, landing_dir, file_schema, checkpoint, handle, max_files_per_trigger, name_glob)
     return state
 
 
@@ -216,7 +230,7 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
                    rejected_dir: str, checkpoint: str, group_name: str, group_type: T.DataType,
                    total_name: str, sale_group: Column | None = None,
                    as_of: str | dt.datetime = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
-                   name_glob: str = "*.parquet") -> VersionedState:
+                   name_glob: str = "*", publish: Callable[[DataFrame], object] | None = None) -> VersionedState:
     """Keep catalogue-price sales totals per group up to date as sale files land.
 
     The group is the product column ``group_name`` (such as category) or, with
@@ -225,6 +239,7 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
     product version, unmatched sales with NULL price. Each batch is summed per
     product and group before the join, then added to the totals of earlier
     batches. Late sales update the total of their own group, however late they land.
+    ``publish`` is called with the totals after each micro-batch; a replayed one publishes them again.
     """
     products_side = small_side(products, write=False)
     state_schema = T.StructType([T.StructField(group_name, group_type), T.StructField(total_name, schemas.AMOUNT)])
@@ -244,7 +259,8 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
         merged = partial if previous is None else previous.unionByName(partial)
         totals = merged.groupBy(group_name).agg(F.sum(total_name).cast(schemas.AMOUNT).alias(total_name))
         state.commit(totals, batch_id)
+        if publish:
+            publish(state.latest())
 
-    stream = landed_file_stream(spark, landing_dir, file_schema, max_files_per_trigger, name_glob)
-    run_until_caught_up(stream, checkpoint, handle)
+    load_landed_batches(spark, landing_dir, file_schema, checkpoint, handle, max_files_per_trigger, name_glob)
     return state

@@ -137,3 +137,31 @@ def test_upsert_goes_on_after_a_batch_with_only_a_rejected_file(spark, tmp_path)
     assert incremental.incremental_upsert_sales(*args).read().count() == 0
     _land(spark, landing, "good.parquet", [_sale(9, 1, 2.0, T0)], extracted_at=T0)
     assert [r.sales_id for r in incremental.incremental_upsert_sales(*args).read().collect()] == [9]
+
+
+def test_a_batch_spread_over_micro_batches_is_judged_as_one(spark, tmp_path):
+    # Made-up batches of several files; one value of one file is too large.
+    landing = f"{tmp_path}/landing/raw/raw_sales/2026-01-02"
+    rows = lambda ids, bad=None: spark.createDataFrame([_sale(i, 1, 1e9 if i == bad else 2.0, T0) for i in ids], schemas.SALE_FILE).repartition(3)
+    rows(range(1, 10), bad=3).write.parquet(f"{landing}/raw_sales_a.parquet")
+    rows(range(11, 20)).write.parquet(f"{landing}/0f b%20+c")
+    args = (spark, f"{tmp_path}/landing", schemas.SALE_FILE, schemas.RAW_SALES, schemas.RAW_SALES_LOAD_TIME, f"{tmp_path}/out", f"{tmp_path}/rejected", f"{tmp_path}/ckpt")
+    for _ in range(2):
+        incremental.incremental_append(*args, max_files_per_trigger=1)
+        got = incremental.read_batches(spark, f"{tmp_path}/out", schemas.RAW_SALES).collect()
+        assert sorted(r.sales_id for r in got) == list(range(11, 20))
+    assert incremental.read_batches(spark, f"{tmp_path}/rejected", incremental.REJECTED_SCHEMA).count() == 1
+    named = (*args[:5], f"{tmp_path}/named", f"{tmp_path}/named-rejected", f"{tmp_path}/named-ckpt")
+    incremental.incremental_append(*named, name_glob="raw_sales_*.parquet")
+    assert incremental.read_batches(spark, f"{tmp_path}/named-rejected", incremental.REJECTED_SCHEMA).count() == 1
+
+
+def test_totals_are_published_after_each_file(spark, tmp_path):
+    from pyspark.sql import types as T
+    for i, name in enumerate(("a", "b", "c"), 1):
+        _land(spark, f"{tmp_path}/landing", name, [_sale(i, i, 5.0, T0)])
+    products = spark.createDataFrame([(1, "x", 10.0)], "product_id long, category string, price double").withColumn("price", F.col("price").cast("decimal(10,2)"))
+    seen = []
+    incremental.running_totals(spark, f"{tmp_path}/landing", products, f"{tmp_path}/state", f"{tmp_path}/rejected", f"{tmp_path}/ckpt", "category",
+                               T.StringType(), "total_sales", max_files_per_trigger=1, publish=lambda t: seen.append(int(t.first().total_sales)))
+    assert len(seen) == 3 and seen == sorted(seen) and seen[-1] == 60

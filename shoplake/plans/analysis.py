@@ -3,12 +3,14 @@ duplicate landings and category checks."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplake.functions.money import line_revenue
-from shoplake.functions.time import month_bucket
-from shoplake.operators.joins import join_small
-from shoplake.plans.marts import catalogue_revenue
+from shoplake.functions.time import month_bucket, ts_literal
+from shoplake.operators.joins import SmallSide, join_small, small_side
+from shoplake.plans.marts import catalogue_revenue, revenue_over_versions
 
 
 def growth_percent(current: Column, previous: Column) -> Column:
@@ -46,17 +48,38 @@ def sales_by_price_level(stg_sales: DataFrame, dim_products) -> DataFrame:
                              rows_name="sale_rows").select("price_level", "sale_rows", "total_sales")
 
 
-def revenue_vs_recorded(monthly_revenue: DataFrame, stg_sales: DataFrame) -> DataFrame:
-    """Per month: catalogue revenue, recorded total_amt and their difference."""
-    recorded = stg_sales.groupBy(month_bucket("dt_ordered").alias("order_month")).agg(
-        F.sum("total_amt").cast("decimal(38,2)").alias("recorded_amount"))
-    cat = monthly_revenue.select(F.col("order_month").alias("_m"),
-                                 F.col("total_revenue").alias("catalogue_revenue"))
-    joined = cat.join(recorded, cat["_m"].eqNullSafe(recorded["order_month"]), "full")
-    diff = (F.coalesce("recorded_amount", F.lit(0)) - F.coalesce("catalogue_revenue", F.lit(0)))
-    return joined.select(
-        F.coalesce("_m", "order_month").alias("order_month"),
-        "catalogue_revenue", "recorded_amount", diff.cast("decimal(38,2)").alias("difference"))
+def revenue_vs_recorded(stg_sales: DataFrame, products: SmallSide) -> DataFrame:
+    """Per month: catalogue revenue, recorded total_amt and their difference, from one pass over the sales."""
+    sold = stg_sales.groupBy("product_id", month_bucket("dt_ordered").alias("order_month")).agg(
+        F.sum(F.col("quantity").cast("decimal(20,0)")).alias("quantity"), F.sum("total_amt").alias("amount"))
+    totals = revenue_over_versions(sold, products).groupBy("order_month").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("catalogue_revenue"), F.sum("amount").cast("decimal(38,2)").alias("recorded_amount"))
+    diff = F.coalesce("recorded_amount", F.lit(0)) - F.coalesce("catalogue_revenue", F.lit(0))
+    return totals.withColumn("difference", diff.cast("decimal(38,2)"))
+
+
+def price_change_effect(history: DataFrame, sales: DataFrame, first: dt.datetime, last: dt.datetime, days: int = 28) -> DataFrame:
+    """Quantity sold in the ``days`` before and after each price change of a product, and the change between them.
+
+    ``history`` has the product versions, ``sales`` deduplicated staged sales, landed from ``first`` to
+    ``last``; changes whose periods reach beyond that time are left out.
+    """
+    versions = Window.partitionBy("product_id").orderBy("valid_from")
+    period = F.expr(f"interval {days} days")
+    changes = small_side(
+        history.withColumn("old_price", F.lag("price").over(versions)).where("old_price != price")
+        .select("product_id", "valid_from", F.coalesce("last_updated", "valid_from").alias("changed_at"), "old_price", F.col("price").alias("new_price"))
+        .where((F.col("changed_at") - period >= ts_literal(first)) & (F.col("changed_at") + period <= ts_literal(last))))
+    near = changes.df.select(F.col("product_id").alias("_product"), "valid_from", "changed_at")
+    sold = sales.join(F.broadcast(near) if changes.fits else near, (F.col("product_id") == F.col("_product"))
+                      & (F.col("dt_ordered") >= F.col("changed_at") - period) & (F.col("dt_ordered") < F.col("changed_at") + period))
+    quantity = lambda when: F.sum(F.when(when, F.col("quantity").cast("decimal(20,0)")))
+    after = F.col("dt_ordered") >= F.col("changed_at")
+    counted = sold.groupBy("product_id", "valid_from").agg(quantity(~after).alias("before"), quantity(after).alias("after"))
+    whole = lambda column: F.coalesce(F.col(column), F.lit(0)).cast("long")
+    found = changes.df.join(counted, ["product_id", "valid_from"], "left").withColumns({"quantity_before": whole("before"), "quantity_after": whole("after")})
+    change = (F.col("quantity_after") - F.col("quantity_before")) / F.col("quantity_before")
+    return found.drop("before", "after").withColumn("quantity_change", F.when(F.col("quantity_before") > 0, change))
 
 
 def duplicate_landings(landed_ids: DataFrame) -> DataFrame:

@@ -46,6 +46,27 @@ def customer_cohorts(sales: DataFrame, walk_in_customer: int = WALK_IN_CUSTOMER)
                     (F.col("active_customers") / F.col("cohort_customers")).alias("retention")))
 
 
+def active_customers(sales: DataFrame, walk_in_customer: int = WALK_IN_CUSTOMER, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Different customers per day with purchases, and in the longer periods that end with it.
+
+    A customer is active for a period after each purchase, or until the next one. Each such stretch
+    adds one where it starts and takes one away where it ends, so sums over the days are exact.
+    """
+    days = _known_buyers(sales, walk_in_customer).select("customer_id", F.to_date("dt_ordered").alias("day")).distinct()
+    days = days.withColumn("next", F.lead("day").over(Window.partitionBy("customer_id").orderBy("day")))
+    counted = [f"customers_{n}d" for n in periods]
+
+    def edge(day, signs):
+        return F.struct(day.alias("day"), *[F.lit(sign).alias(name) for name, sign in zip(counted, signs)])
+
+    ends = [edge(F.least(F.date_add("day", n), F.col("next")), [-(m == n) for m in periods]) for n in periods]
+    edges = days.select(F.inline(F.array(edge(F.col("day"), [1] * len(periods)), *ends)))
+    # One row per day is left, so one task can sum them up.
+    by_day = edges.groupBy("day").agg(*[F.sum(c).alias(c) for c in counted], F.count_if(F.col(counted[0]) > 0).alias("bought"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_day.select("day", "bought", *[F.sum(c).over(so_far).alias(c) for c in counted]).where("bought > 0").drop("bought")
+
+
 def bought_together(sales: DataFrame, walk_in_customer: int = WALK_IN_CUSTOMER) -> DataFrame:
     """Pairs of products in one customer's purchases of one day, with their lift over chance.
 

@@ -8,6 +8,8 @@ Each function reads only the tables it needs and returns a lazy DataFrame
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake.functions.text import parse_bigint_text
@@ -279,7 +281,7 @@ def sales_by_price_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_vs_recorded_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, catalogue-price revenue beside the amounts recorded on the sales."""
     m = _models(spark, data_dir)
-    return analysis.revenue_vs_recorded(m.monthly_revenue, m.stg_sales)
+    return analysis.revenue_vs_recorded(m.stg_sales, m.stg_products_side)
 
 
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +311,19 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(m.dedup_sales, m.as_of)
 
 
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different customers who bought on each day, and in the 7 and 30 days up to it."""
+    return customers.active_customers(_models(spark, data_dir).dedup_sales)
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity sold in the four weeks before and after each price change of a product."""
+    m = _models(spark, data_dir)
+    first, last = m.raw_sales_load.files.where("status = 'loaded'").agg(F.min("extracted_at"), F.max("extracted_at")).first()
+    never = dt.datetime(1970, 1, 1)
+    return analysis.price_change_effect(m.product_history_no_deletes, m.dedup_sales, first or never, last or never)
+
+
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the same customer buys on the same day, with their lift over chance."""
     return customers.bought_together(_models(spark, data_dir).dedup_sales)

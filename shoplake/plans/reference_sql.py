@@ -194,6 +194,12 @@ QUERIES_SQL = {
 }
 
 QUERIES_SQL.update({
+    "active_customers": """
+        WITH d AS (SELECT DISTINCT customer_id AS c, CAST(dt_ordered AS DATE) AS day FROM dedup_sales
+                   WHERE quantity > 0 AND dt_ordered IS NOT NULL AND customer_id != 100000)
+        SELECT a.day, count(DISTINCT b.c) FILTER (b.day = a.day) AS customers_1d,
+               count(DISTINCT b.c) FILTER (b.day > a.day - 7) AS customers_7d, count(DISTINCT b.c) AS customers_30d
+        FROM (SELECT DISTINCT day FROM d) a JOIN d b ON b.day BETWEEN a.day - 29 AND a.day GROUP BY 1""",
     # Each run on its own: load, stage, join and test everything extracted before it.
     "backfill_runs": f"""
         WITH files AS (

@@ -9,7 +9,9 @@ candidate.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,16 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from xxhash import xxh3_64_intdigest
 
 from shoplake.llm.batches import RunningHash, WordHashes, mixed, offsets_of, ragged, with_results
+from shoplake.operators.joins import materialize, materialize_counted
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 20        # below 8 blocks * 3 bits, so that no fingerprint within it is missed
+# An item of fewer different words occurs in documents that have nothing to do with it.
+LEAST_WORDS = 8
+# One pass over the documents looks for so many items, or items of so many characters, at most.
 ITEMS_AT_ONCE = 20_000
+CHARACTERS_AT_ONCE = 1 << 24
 SHINGLES_AT_ONCE = 1 << 15  # fingerprinting takes about 1 kB of memory for each
 
 _BITS = np.array([bin(v).count("1") for v in range(256)], np.uint8)
@@ -51,21 +58,45 @@ def _shingles_of(words: np.ndarray) -> np.ndarray:
     return RunningHash(words).windows(np.arange(len(words) - width + 1), width) if width else words
 
 
-def _shared_weights(items: DataFrame) -> dict[int, float]:
-    """The weight of each shingle that several items hold: one by the number of their different texts."""
+def _measured(benchmark: DataFrame) -> DataFrame:
+    """Each item with a digest of its words, the number of different ones, and its shingles."""
     def make():
         hashes = WordHashes(_plain)
 
         def work(texts: list[bytes]) -> list[pa.Array]:
             words = [_words_of(t, hashes) for t in texts]
             return [pa.array(np.array([xxh3_64_intdigest(w.tobytes()) for w in words], np.uint64).view(np.int64)),
+                    pa.array([len(np.unique(w)) for w in words], pa.int64()),
                     pa.array([np.unique(_shingles_of(w)).view(np.int64) for w in words], pa.list_(pa.int64()))]
         return work
-    fields = [StructField("words", LongType()), StructField("shingles", ArrayType(LongType()))]
-    uses = (with_results(items.select("text"), "text", fields, make).select("words", "shingles").distinct()
-            .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1").toArrow())
-    shingles = uses.column("shingle").to_numpy().view(np.uint64)
-    return dict(zip(shingles.tolist(), (1 / uses.column("count").to_numpy()).tolist()))
+    fields = [StructField("words", LongType()), StructField("different_words", LongType()), StructField("shingles", ArrayType(LongType()))]
+    return with_results(benchmark.select("item_id", "text").distinct(), "text", fields, make)
+
+
+def items_left_out(benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The items that ``find_leaks`` does not look for: without an id, or with too few different words."""
+    return _measured(benchmark).where(F.col("item_id").isNull() | (F.col("different_words") < least_words)).select("item_id", "text", "different_words")
+
+
+def _with_shared_shingles(items: DataFrame) -> DataFrame:
+    """``item_id``, ``text`` and ``shared``: the item's shingles that other texts hold, with the number of those texts."""
+    held = items.select("words", F.explode("shingles").alias("shingle")).distinct()
+    uses = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = held.join(uses, "shingle").groupBy("words").agg(F.collect_list(F.struct("shingle", "texts")).alias("shared"))
+    return items.join(shared, "words", "left").select("item_id", "text", "shared")
+
+
+def _blocks(items: DataFrame) -> Iterator[tuple[list[tuple[int, str]], dict[int, float]]]:
+    """Items in blocks of bounded size, each with the weights of its shared shingles: one by the number of texts."""
+    block, weight, size = [], {}, 0
+    for row in items.toLocalIterator():
+        if block and (len(block) == ITEMS_AT_ONCE or size + len(row.text) > CHARACTERS_AT_ONCE):
+            yield block, weight
+            block, weight, size = [], {}, 0
+        block.append((row.item_id, row.text))
+        weight.update((s.shingle % (1 << 64), 1 / s.texts) for s in row.shared or [])
+        size += len(row.text)
+    yield block, weight
 
 
 class _Fingerprints:
@@ -83,7 +114,7 @@ class _Fingerprints:
 
 
 class ItemIndex:
-    """Benchmark items by shingle and by fingerprint; ``weight`` holds the shingles that several items of the benchmark share."""
+    """Benchmark items by shingle and by fingerprint; ``weight`` holds those of their shingles that several texts of the benchmark share."""
 
     def __init__(self, items: list[tuple[int, str]], weight: dict[int, float]):
         hashes = WordHashes(_plain)
@@ -126,17 +157,18 @@ class ItemIndex:
     def similarity(self, window: Counter, item: int) -> float:
         """The Jaccard similarity with an item, plain or weighted, whichever is larger.
 
-        What the item does not hold weighs no more than the item's own shingles on average:
-        one edited word must not outweigh matching text that other items share.
+        What the item does not hold weighs as much as the item's own shingles on average:
+        one edited word must not outweigh matching text that other items share, and other
+        items of the same block must not sway the result.
         """
         other = self.item_shingles[item]
         size, total = other.total(), sum(self.weight.get(s, 1.0) * n for s, n in other.items())
         same, shared, strange = 0, 0.0, 0.0
         for s, n in window.items():
-            weight, both = self.weight.get(s, 1.0), min(n, other[s])
+            both = min(n, other[s])
             same += both
-            shared += weight * both
-            strange += min(weight, total / size) * (n - both)
+            shared += self.weight.get(s, 1.0) * both
+            strange += total / size * (n - both)
         return max(same / (size + window.total() - same), shared / (total + strange))
 
 
@@ -182,31 +214,43 @@ def _leaks_in(texts: list[bytes], hashes: WordHashes, index: ItemIndex) -> list[
     return [[{"item_id": int(index.ids[i]), "first_word": at, "similarity": alike} for i, (alike, at) in sorted(best.items())] for best in found]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "text") -> DataFrame:
-    """``docs`` with ``leaks``: for each benchmark item found, its id, first word and similarity.
-
-    Words are compared without case and ASCII marks; shingles take five words, or the whole
-    item if it is shorter. Items that are near copies of each other are all found. Items
-    without words match nothing. Large benchmarks are compared in blocks of items, each
-    block in one pass. NULL and empty texts have no leaks.
-    """
-    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+def _look_for(docs: DataFrame, column: str, block) -> DataFrame:
+    """``docs`` with the ``leaks`` of one broadcast block of items."""
     leak = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())]))
     fields = ArrayType(StructType([StructField("item_id", LongType()), StructField("first_word", LongType()), StructField("similarity", DoubleType())]))
-    context, blocks, block = docs.sparkSession.sparkContext, [], []
-    weight = context.broadcast(_shared_weights(items))
-    for row in items.toLocalIterator():
-        block.append((row.item_id, row.text))
-        if len(block) == ITEMS_AT_ONCE:
-            blocks.append(context.broadcast(block))
-            block = []
-    blocks.append(context.broadcast(block))
 
     def make():
-        hashes, indexes = WordHashes(_plain), [ItemIndex(b.value, weight.value) for b in blocks]
-
-        def work(texts: list[bytes]) -> list[pa.Array]:
-            parts = [_leaks_in(texts, hashes, index) for index in indexes if len(index.ids)]
-            return [pa.array([sum(p, []) for p in zip(*parts)] if parts else [[]] * len(texts), leak)]
-        return work
+        hashes, index = WordHashes(_plain), ItemIndex(*block.value)
+        return lambda texts: [pa.array(_leaks_in(texts, hashes, index) if len(index.ids) else [[]] * len(texts), leak)]
     return with_results(docs, column, [StructField("leaks", fields)], make)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with ``leaks``: for each benchmark item found, its id, first word and similarity.
+
+    Words are compared without case and ASCII marks; shingles take five words, or the whole
+    item if it is shorter. Items that are near copies of each other are all found. Items of
+    fewer than ``least_words`` different words match nothing; ``items_left_out`` lists them,
+    and their number is logged. A large benchmark is compared in blocks of items, each in a
+    pass of its own, so that no worker holds more than one block. NULL and empty texts have
+    no leaks.
+    """
+    usable = (F.col("item_id").isNotNull() & (F.col("different_words") >= least_words))
+    measured, counts = materialize_counted(_measured(benchmark), "benchmark-items", usable=F.count_if(usable))
+    if counts["usable"] < counts["rows"]:
+        logging.getLogger(__name__).warning("%d benchmark items have no id or too few different words to be looked for", counts["rows"] - counts["usable"])
+    context, found, block = docs.sparkSession.sparkContext, None, None
+    earlier = "earlier_leaks"
+    while earlier in {c.lower() for c in docs.columns}:
+        earlier += "_"
+    for items in _blocks(materialize(_with_shared_shingles(measured.where(usable)), "benchmark-shingles")):
+        if block is None:
+            block = context.broadcast(items)
+            found = _look_for(docs, column, block)
+            continue
+        before = materialize(found, "leaks-so-far")
+        block.destroy()
+        block = context.broadcast(items)
+        found = (_look_for(before.withColumnRenamed("leaks", earlier), column, block)
+                 .withColumn("leaks", F.array_sort(F.concat(earlier, "leaks"))).drop(earlier))
+    return found

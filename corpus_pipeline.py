@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all documents that the one before it
 kept. ``run`` applies them to ``documents``, writing every stage's result as Parquet.
+
+No stage drops a document for a NULL or empty text or a missing id, and rows that repeat an
+id are judged alike and stay together.
 """
 
 from __future__ import annotations

@@ -13,6 +13,8 @@ pairs that these links leave in different groups are then compared with each oth
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -55,6 +57,8 @@ class _NgramSets:
         total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(self.values ^ np.uint64(salt)))])
         return (total[self.cuts[1:]] - total[self.cuts[:-1]]).view(np.int64)
 
+    def each(self) -> Iterator[np.ndarray]:
+        return (self.values[a:b] for a, b in zip(self.cuts[:-1], self.cuts[1:]))
 
     def histograms(self) -> list[bytes]:
         """How many n-grams of each set fall into each cell, up to 255."""
@@ -64,6 +68,12 @@ class _NgramSets:
         return [row.tobytes() for row in counts.reshape(-1, CELLS)]
 
 
+def _overlap(one: np.ndarray, two: np.ndarray) -> int:
+    """How many values two arrays without repeats share."""
+    both = np.sort(np.concatenate([one, two]))
+    return np.count_nonzero(both[1:] == both[:-1])
+
+
 def _counter_of(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams & np.uint64(COUNTERS - 1)).astype(np.int64)
 
@@ -173,10 +183,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, profile: DataFrame, words: int, p
             for part in slices(batch, "text_a"):
                 one, two = (_NgramSets(texts_of(part, c), hashes, words) for c in ("text_a", "text_b"))
                 shared = np.zeros((part.num_rows, FRAGMENTS), np.int32)
-                for row, (a, b, c, d) in zip(shared, zip(one.cuts[:-1], one.cuts[1:], two.cuts[:-1], two.cuts[1:])):
-                    both = np.sort(np.concatenate([one.values[a:b], two.values[c:d]]))
-                    common = both[1:][both[1:] == both[:-1]]
-                    row[:] = np.diff(np.searchsorted(common, limits), prepend=0, append=len(common))
+                for row, pair in zip(shared, zip(one.each(), two.each())):
+                    row[:] = [_overlap(*parts) for parts in zip(*[np.split(s, np.searchsorted(s, limits)) for s in pair])]
                 wide = lambda values: pa.array(np.repeat(values, FRAGMENTS).astype(np.int32))
                 rows = pa.array(np.repeat(np.arange(part.num_rows), FRAGMENTS))
                 yield pa.RecordBatch.from_arrays(
@@ -225,8 +233,11 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, max_rows:
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = materialize(listed.select("ngram", "doc_id", "place", "size").join(groups, "doc_id", "left")
                          .withColumn("component", F.coalesce("component", "doc_id")), "grouped-ngrams")
-    mixed_lists = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    rest = materialize(placed.join(mixed_lists, "ngram", "left_semi"), "mixed-ngrams")
+    mixed_lists = (placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("smallest"))
+                   .where("low < high").select("ngram", "smallest"))
+    # A set that could not even reach the smallest of its list is out: lists of common boilerplate shrink before they are joined.
+    reach = (F.col("size") - F.col("place")) * (100 + percent) >= percent * (F.col("size") + F.col("smallest"))
+    rest = materialize(placed.join(mixed_lists, "ngram").where(reach).drop("smallest"), "mixed-ngrams")
     one, two = rest.alias("one"), rest.alias("two")
     across = one.join(two, (F.col("one.ngram") == F.col("two.ngram")) & (F.col("one.component") < F.col("two.component"))
                       & _may_link(F.col("one.size"), F.col("one.place"), F.col("two.size"), F.col("two.place"), percent))

@@ -17,7 +17,7 @@ from shoplake.operators import quality
 from shoplake.operators.history import HistoryStore
 from shoplake.operators.joins import materialize, small_side
 from shoplake.operators.metrics import metric, metric_totals
-from shoplake.plans import analysis, backfill, customers, forecast, generate, history, jobs, marts, publish, restatements
+from shoplake.plans import analysis, backfill, customers, forecast, generate, history, jobs, marts, publish, recommendations, restatements
 from shoplake.plans.archive import SalesArchive
 from shoplake.plans.models import SalesModels
 from shoplake.session import scratch_dir
@@ -311,6 +311,20 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(m.dedup_sales, m.as_of)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, held_out_from: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Up to ten products for each customer that they haven't bought yet, best first.
+
+    Table reports.recommendation_quality tells how many of the products recommended from the
+    purchases before ``held_out_from`` were bought afterwards.
+    """
+    m = _models(spark, data_dir)
+    bought = materialize(recommendations.purchases(m.dedup_sales), "purchases")
+    catalogue = materialize(recommendations.newest_catalogue(m.raw_products_load), "catalogue")
+    quality = recommendations.recommendation_quality(bought, catalogue, held_out_from)
+    publish.publish_table(spark, quality, "reports", "recommendation_quality", scratch_dir(spark, "warehouse"))
+    return recommendations.recommend(bought, catalogue)
+
+
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different customers who bought on each day, and in the 7 and 30 days up to it."""
     return customers.active_customers(_models(spark, data_dir).dedup_sales)

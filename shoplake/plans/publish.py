@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_SCHEMA = "default"
 STATE = "shoplake.source_state"
@@ -78,6 +79,21 @@ def publish_table(spark: SparkSession, df: DataFrame, schema: str, table: str, r
     return f"{schema}.{table}"
 
 
+def point_table(spark: SparkSession, folder: str, columns: StructType, schema: str, table: str, root: str) -> str:
+    """Point ``schema.table`` at the Parquet files already written to ``folder``. Returns the name.
+
+    Nothing is copied, so a table can follow each of many small changes. Without ``folder`` it has no rows.
+    """
+    name = f"{schema}.{table}"
+    if spark.catalog.tableExists(name) and spark.table(name).schema == columns:
+        spark.sql(f"ALTER TABLE `{schema}`.`{table}` SET LOCATION '{folder}'")
+        return name
+    ensure_schema(spark, schema, root)
+    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=columns)
+    return name
+
+
 def view_definitions(staging: str = "staging", analytics: str = "analytics") -> dict[str, str]:
     """SQL of the three view models over the published staging tables."""
     return {

@@ -19,7 +19,7 @@ import datetime as dt
 import fnmatch
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from shoplake import schemas
@@ -226,20 +226,38 @@ def incremental_upsert_sales(spark: SparkSession, landing_dir: str, state_dir: s
     return state
 
 
+def _totals_after_each_file(changes: DataFrame, group_name: str, total_name: str, files: int) -> DataFrame:
+    """The totals of every group as they stand after each of ``files`` files, numbered from 1 in ``after``.
+
+    ``changes`` holds what each file adds to a group; what was there before has number 0.
+    """
+    in_order = Window.partitionBy(group_name).orderBy("after")
+    until = F.coalesce(F.lead("after").over(in_order), F.lit(files + 1)) - 1
+    return (changes.groupBy(group_name, "after").agg(F.sum(total_name).alias(total_name))
+            .withColumns({total_name: F.sum(total_name).over(in_order).cast(schemas.AMOUNT), "_until": until})
+            .withColumn("after", F.explode(F.sequence("after", "_until"))).where("after > 0").drop("_until"))
+
+
 def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, state_dir: str,
                    rejected_dir: str, checkpoint: str, group_name: str, group_type: T.DataType,
                    total_name: str, sale_group: Column | None = None,
                    as_of: str | dt.datetime = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
-                   name_glob: str = "*", publish: Callable[[DataFrame], object] | None = None) -> VersionedState:
+                   name_glob: str = "*", publish: Callable[[DataFrame], object] | None = None,
+                   publish_folder: Callable[[str, T.StructType], object] | None = None) -> VersionedState:
     """Keep catalogue-price sales totals per group up to date as sale files land.
 
     The group is the product column ``group_name`` (such as category) or, with
     ``sale_group``, an expression over the staged sale (such as its month).
     ``products`` is the staged product table (static); each sale counts once per
     product version, unmatched sales with NULL price. Each batch is summed per
-    product and group before the join, then added to the totals of earlier
+    file, product and group before the join, then added to the totals of earlier
     batches. Late sales update the total of their own group, however late they land.
-    ``publish`` is called with the totals after each micro-batch; a replayed one publishes them again.
+
+    ``publish`` is called with the totals after each landed file, in the order of the files' paths,
+    which begin with their dates. A micro-batch of many files works out all of these totals at
+    once and writes them to a folder per file. ``publish_folder`` is called with that folder and
+    its schema instead, for tables that only need to be pointed at it; a folder without totals
+    may not exist. A replayed micro-batch publishes its totals again.
     """
     products_side = small_side(products, write=False)
     state_schema = T.StructType([T.StructField(group_name, group_type), T.StructField(total_name, schemas.AMOUNT)])
@@ -250,17 +268,26 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
         load = load_raw([batch], schemas.RAW_SALES, schemas.RAW_SALES_LOAD_TIME, as_of, keep=())
         _write_batch(load.files.where(F.col("status") == "rejected").select(FILE, "rows", "bad_values"),
                      rejected_dir, batch_id)
-        sales = staging.stg_sales(load.rows, as_of)
-        if sale_group is None:
-            partial = marts.catalogue_revenue(sales, products_side, {}, (group_name,), total_name=total_name)
-        else:
-            partial = marts.catalogue_revenue(sales, products_side, {group_name: sale_group}, total_name=total_name)
+        sales = staging.stg_sales(load.traced_rows, as_of, carry=(FILE,))
+        groups = {FILE: F.col(FILE)} if sale_group is None else {FILE: F.col(FILE), group_name: sale_group}
+        added = marts.catalogue_revenue(sales, products_side, groups, (group_name,) if sale_group is None else (), total_name=total_name)
+        landed = [row[FILE] for row in load.files.select(FILE).orderBy(FILE).collect()]
+        numbers = spark.createDataFrame([*enumerate(landed, 1)], f"after int, {FILE} string")
+        changes = added.join(F.broadcast(numbers), FILE).select("after", group_name, total_name)
         previous = state.latest_before(batch_id)
-        merged = partial if previous is None else previous.unionByName(partial)
-        totals = merged.groupBy(group_name).agg(F.sum(total_name).cast(schemas.AMOUNT).alias(total_name))
-        state.commit(totals, batch_id)
-        if publish:
-            publish(state.latest())
+        if previous is not None:
+            changes = changes.unionByName(previous.withColumn("after", F.lit(0)))
+        files = max(len(landed), 1)
+        folder = f"{state.root}/_files/{BATCH_COL}={batch_id}"
+        (_totals_after_each_file(changes, group_name, total_name, files).repartition("after")
+         .write.mode("overwrite").partitionBy("after").parquet(folder))
+        after = spark.read.schema(T.StructType([*state_schema.fields, T.StructField("after", T.IntegerType())])).parquet(folder)
+        state.commit(after.where(F.col("after") == files), batch_id)
+        for number in range(1, files + 1):
+            if publish:
+                publish(after.where(F.col("after") == number).select(group_name, total_name))
+            if publish_folder:
+                publish_folder(f"{folder}/after={number}", state_schema)
 
     load_landed_batches(spark, landing_dir, file_schema, checkpoint, handle, max_files_per_trigger, name_glob)
     return state

@@ -165,3 +165,27 @@ def test_totals_are_published_after_each_file(spark, tmp_path):
     incremental.running_totals(spark, f"{tmp_path}/landing", products, f"{tmp_path}/state", f"{tmp_path}/rejected", f"{tmp_path}/ckpt", "category",
                                T.StringType(), "total_sales", max_files_per_trigger=1, publish=lambda t: seen.append(int(t.first().total_sales)))
     assert len(seen) == 3 and seen == sorted(seen) and seen[-1] == 60
+
+
+def test_a_backlog_in_one_micro_batch_publishes_totals_after_each_file(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from shoplake.plans import publish
+    # Made-up files; the first holds an amount that is too large.
+    for name, rows in (("a", [_sale(1, 1, 1e9, T0)]), ("b", [_sale(2, 1, 5.0, T0)]), ("c", [_sale(3, 2, 5.0, T0), _sale(4, 1, 5.0, T0, pid=7)]), ("d", [_sale(5, 3, 5.0, T0)])):
+        _land(spark, f"{tmp_path}/landing/raw/raw_sales/2026-01-02", name, rows)
+    products = spark.createDataFrame([(1, "x", 10.0)], "product_id long, category string, price double").withColumn("price", F.col("price").cast("decimal(10,2)"))
+    seen, shown = [], []
+
+    def show(folder, columns):
+        publish.point_table(spark, folder, columns, "analytics", "totals_of_a_backlog", f"{tmp_path}/warehouse")
+        shown.append({r.category: r.total_sales for r in spark.table("analytics.totals_of_a_backlog").collect()})
+
+    run = lambda: incremental.running_totals(spark, f"{tmp_path}/landing", products, f"{tmp_path}/state", f"{tmp_path}/rejected", f"{tmp_path}/ckpt", "category",
+                                             T.StringType(), "total_sales", publish=lambda t: seen.append({r.category: r.total_sales for r in t.collect()}), publish_folder=show)
+    run()
+    assert seen == shown == [{}, {"x": 10}, {"x": 30, None: None}, {"x": 60, None: None}]
+    _land(spark, f"{tmp_path}/landing/raw/raw_sales/2026-01-03", "e", [_sale(6, 4, 5.0, T0)])
+    state = run()
+    assert seen == shown and len(seen) == 5 and seen[-1] == {"x": 100, None: None}
+    assert {r.category: r.total_sales for r in state.latest().collect()} == seen[-1]

@@ -189,3 +189,17 @@ def test_a_backlog_in_one_micro_batch_publishes_totals_after_each_file(spark, tm
     state = run()
     assert seen == shown and len(seen) == 5 and seen[-1] == {"x": 100, None: None}
     assert {r.category: r.total_sales for r in state.latest().collect()} == seen[-1]
+
+
+def test_late_sales_of_a_backlog_change_their_own_month_after_their_file(spark, tmp_path):
+    from pyspark.sql import types as T
+    from shoplake.functions.time import month_bucket
+    # Made-up files; the last one holds a sale of an earlier month.
+    for name, month in (("a", 1), ("b", 2), ("c", 1)):
+        rows = [(month, 1, month, 5.0, 5.0, dt.datetime(2026, month, 3), 101000, T0)]
+        _land(spark, f"{tmp_path}/landing/raw/raw_sales/2026-03-02", name, rows)
+    products = spark.createDataFrame([(1, 10.0)], "product_id long, price double").withColumn("price", F.col("price").cast("decimal(10,2)"))
+    seen = []
+    incremental.running_totals(spark, f"{tmp_path}/landing", products, f"{tmp_path}/state", f"{tmp_path}/rejected", f"{tmp_path}/ckpt", "order_month", T.DateType(),
+                               "total_revenue", sale_group=month_bucket("dt_ordered"), publish=lambda t: seen.append({r.order_month.month: r.total_revenue for r in t.collect()}))
+    assert seen == [{1: 10}, {1: 10, 2: 20}, {1: 20, 2: 20}]

@@ -82,19 +82,27 @@ def price_change_effect(history: DataFrame, sales: DataFrame, first: dt.datetime
     return found.drop("before", "after").withColumn("quantity_change", F.when(F.col("quantity_before") > 0, change))
 
 
+# Rows that one task groups at a time when it looks for sales landed more than once.
+ROWS_PER_TASK = 500_000
+
+
 def duplicate_landings(landed_ids: DataFrame) -> DataFrame:
     """Sales ids found in two or more landed files, with file/row counts and extract span.
 
-    ``landed_ids`` has sales_id, file_path, extracted_at. Rows are first combined
-    per (id, file) and then per id, both map-side, so a hot id stays parallel.
+    ``landed_ids`` has sales_id, file_path, extracted_at. Nearly every id lands once, so combining
+    rows before a shuffle would only fill the tasks' memory. The rows are instead dealt into as many
+    parts as their number asks for: first by id and file, so that an id of many files is spread,
+    then by id with one row per file.
     """
+    parts = landed_ids.count() // ROWS_PER_TASK + 1
     per_file = (
         landed_ids.where(F.col("sales_id").isNotNull())
+        .repartition(parts, "sales_id", "file_path")
         .groupBy("sales_id", "file_path")
         .agg(F.count(F.lit(1)).alias("n"), F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi"))
     )
     return (
-        per_file.groupBy("sales_id")
+        per_file.repartition(parts, "sales_id").groupBy("sales_id")
         .agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("landed_rows"),
              F.min("lo").alias("first_extracted_at"), F.max("hi").alias("last_extracted_at"))
         .where(F.col("files") >= 2)

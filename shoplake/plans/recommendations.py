@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplake.functions.time import ts_literal
-from shoplake.operators.joins import join_small, materialize, small_side
+from shoplake.operators.joins import SmallSide, join_small, materialize, small_side
 from shoplake.operators.ordinal import global_ordinal
 from shoplake.plans.customers import WALK_IN_CUSTOMER
 from shoplake.sources.raw_load import FILE, RawLoad
@@ -56,22 +56,27 @@ def recommend(bought: DataFrame, catalogue: DataFrame, count: int = 10, taste: f
 
     ``bought`` has one row per customer and product. With a ``taste`` of 0 everyone gets the
     products with the most buyers. Ties go to the smaller product id.
+
+    Each product has a place in the list of all products and, if taste matters, in that of its
+    category. A customer's best new products are among the first ``count`` places that they don't own
+    in each of their lists. All rows of a customer stay in one task, so only the purchases are shuffled.
     """
-    bought = materialize(bought.select("customer_id", "product_id"), "bought")
-    products = small_side(_ranked(bought, catalogue))
-    owned = materialize(join_small(bought, small_side(products.df.select("product_id", "category"), write=False), "product_id", "left"), "owned")
-    tastes = owned.where("category IS NOT NULL").groupBy("customer_id", "category").agg(F.count("*").alias("from_category"))
-    # As many places more as the customer owns products leave ``count`` new ones.
-    places = lambda owned_products: F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count) + owned_products))
-    of_all = owned.groupBy("customer_id").agg(F.count("category").alias("n")).select("customer_id", places(F.col("n")).alias("place"))
-    of_own = tastes.select("customer_id", "category", places(F.col("from_category")).alias("category_place"))
-    columns = ["customer_id", "product_id", "category", "buyers", "rarity"]
-    offered = (join_small(of_all, products, "place").select(columns)
-               .union(join_small(of_own, products, ["category", "category_place"]).select(columns)).distinct())
-    score = F.col("buyers") * (1 + F.lit(taste) * F.coalesce("from_category", F.lit(0)) * F.col("rarity"))
+    ranked = _ranked(bought, catalogue)
+    lists = ranked.select("product_id", "buyers", F.lit("").alias("list"), "place", F.lit(0.0).alias("rise"))
+    if taste:
+        lists = lists.union(ranked.select("product_id", "buyers", F.concat(F.lit("of "), "category"), "category_place", F.lit(taste) * F.col("rarity")))
+    lists = small_side(lists)
+    # A product outside the catalogue has no place, but its buyer still gets the list of all products.
+    owned = (join_small(bought.select("customer_id", "product_id"), SmallSide(lists.df.select("product_id", "list", "place"), lists.fits), "product_id", "left")
+             .select("customer_id", F.coalesce("list", F.lit("")).alias("list"), "place").repartition("customer_id")
+             .groupBy("customer_id", "list").agg(F.collect_list("place").alias("taken")))
+    places = F.sequence(F.lit(1).cast("long"), F.lit(count) + F.size("taken"))
+    offered = owned.select("customer_id", "list", F.size("taken").alias("owned"), F.explode(F.slice(F.array_except(places, "taken"), 1, count)).alias("place"))
+    score = F.col("buyers") * (1 + F.col("rise") * F.col("owned"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (offered.join(bought, ["customer_id", "product_id"], "left_anti").join(tastes, ["customer_id", "category"], "left")
-            .withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= count)
+    # A product in two of a customer's lists counts with its category.
+    return (join_small(offered, lists, ["list", "place"]).groupBy("customer_id", "product_id").agg(F.max(score).alias("score"))
+            .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= count)
             .select("customer_id", "rank", "product_id"))
 
 

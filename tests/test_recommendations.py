@@ -54,3 +54,10 @@ def test_quality_on_later_sales(spark, scale):
     assert all(sorted(r) == list(range(1, len(r) + 1)) and len(r) <= 10 for r in ranks.values())
     quality = spark.table("reports.recommendation_quality").first()
     assert quality.bought_later >= 0.9 * quality.bought_later_of_most_bought
+
+
+def test_only_purchases_are_shuffled(spark):
+    bought = spark.createDataFrame([(1, 2), (2, 3)], "customer_id long, product_id long")
+    catalogue = spark.createDataFrame([(p, "toys") for p in range(9)], "product_id long, category string")
+    plan = recommendations.recommend(bought, catalogue)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -26,11 +26,12 @@ from shoplake import schemas
 from shoplake.operators.dedup import asc_nulls_first, keep_first
 from shoplake.operators.joins import small_side
 from shoplake.plans import marts, staging
-from shoplake.sources.files import literal_path
+from shoplake.sources.files import few_listing_tasks, literal_path
 from shoplake.sources.landing_folder import LANDED_PATH, landed_path, row_path
 from shoplake.sources.raw_load import DEFAULT_AS_OF, FILE, load_raw
 
 BATCH_COL = "batch_id"
+FILES_PER_BUCKET = 4
 
 
 def load_landed_batches(spark: SparkSession, landing_dir: str, file_schema: T.StructType, checkpoint: str,
@@ -69,9 +70,10 @@ def load_landed_batches(spark: SparkSession, landing_dir: str, file_schema: T.St
         handle(rows, batch_id)
         _write_batch(spark.createDataFrame([(f["source_file"],) for f in found], "source_file string"), taken, batch_id)
 
-    query = (reader.load(landing_dir).select("path").writeStream.foreachBatch(each)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = (reader.load(landing_dir).select("path").writeStream.foreachBatch(each)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -160,7 +162,9 @@ class BucketedState:
     def commit(self, df: DataFrame, batch_id: int, touched: set[int]) -> None:
         """Replace the ``touched`` buckets; none if every file of the batch was rejected."""
         data = df.select(*self.schema.fieldNames(), self.bucket_of(self.key).alias("bucket"))
-        data.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={batch_id}")
+        # A few files for each bucket, however many tasks the rows come from.
+        (data.repartition("bucket", F.pmod(F.hash(self.key), F.lit(FILES_PER_BUCKET)))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={batch_id}"))
         log = self.spark.createDataFrame([(batch_id, b) for b in sorted(touched)], self._log_schema)
         _write_batch(log, f"{self.root}/_commits", batch_id)
 

@@ -203,3 +203,13 @@ def test_late_sales_of_a_backlog_change_their_own_month_after_their_file(spark,
     incremental.running_totals(spark, f"{tmp_path}/landing", products, f"{tmp_path}/state", f"{tmp_path}/rejected", f"{tmp_path}/ckpt", "order_month", T.DateType(),
                                "total_revenue", sale_group=month_bucket("dt_ordered"), publish=lambda t: seen.append({r.order_month.month: r.total_revenue for r in t.collect()}))
     assert seen == [{1: 10}, {1: 10, 2: 20}, {1: 20, 2: 20}]
+
+
+def test_a_bucket_is_written_in_few_files_however_many_tasks_hold_its_rows(spark, tmp_path):
+    import glob
+    schema = schemas.SALE_FILE.__class__([f for f in schemas.SALE_FILE.fields if f.name == "sales_id"])
+    state = incremental.BucketedState(spark, str(tmp_path), schema, "sales_id", bucket_width=1000)
+    state.commit(spark.range(2000).withColumnRenamed("id", "sales_id").repartition(20), 0, {0, 1})
+    for bucket in (0, 1):
+        assert 1 <= len(glob.glob(f"{tmp_path}/v=0/bucket={bucket}/*.parquet")) <= incremental.FILES_PER_BUCKET
+    assert state.read().distinct().count() == 2000

@@ -17,6 +17,7 @@ from shoplake.operators.joins import DEFAULT_BROADCAST_ROWS, SmallSide, material
 from shoplake.plans import history, marts, staging
 from shoplake.sources.raw_load import DEFAULT_AS_OF, RawLoad, load_raw_products, load_raw_sales
 from shoplake.sources import landing_folder
+from shoplake.sources.files import few_listing_tasks
 from shoplake.sources.tables import read_table
 
 
@@ -44,10 +45,11 @@ class SalesModels:
     @classmethod
     def from_landing(cls, spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> "SalesModels":
         """Models over a real landing folder (``<root>/raw/<table>/<date>/<file>``)."""
-        listing = materialize(landing_folder.list_landing(spark, root), "landing-listing")
-        expected = materialize(landing_folder.footer_rows(listing), "footer-rows")
-        models = cls(landing_folder.read_landed(spark, listing, "raw_products"),
-                     landing_folder.read_landed(spark, listing, "raw_sales"), as_of, expected)
+        with few_listing_tasks(spark):
+            listing = materialize(landing_folder.list_landing(spark, root), "landing-listing")
+            expected = materialize(landing_folder.footer_rows(listing), "footer-rows")
+            models = cls(landing_folder.read_landed(spark, listing, "raw_products"),
+                         landing_folder.read_landed(spark, listing, "raw_sales"), as_of, expected)
         models.listing = listing
         return models
 

@@ -61,7 +61,7 @@ def test_job_publishes_its_view(spark, job, view):
 def test_staging_is_written_once_per_state_of_the_landed_files(spark, tmp_path):
     import shutil
     for table in ("product_feed", "sale_feed", "legacy_sale_feed"):
-        shutil.copy(f"{data_dir('odd')}/{table}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('odd')}/{table}.parquet", tmp_path / f"{table}.parquet")
     staged = lambda: spark.table("staging.stg_sales").inputFiles()
     first = from_tables.monthly_revenue(spark, str(tmp_path)).collect()
     files = staged()
@@ -69,6 +69,6 @@ def test_staging_is_written_once_per_state_of_the_landed_files(spark, tmp_path):
     # Another job replaces the table from other files; more sales land.
     from_tables.stg_sales(spark, data_dir("sf0.001"))
     assert not diff(from_tables.monthly_revenue(spark, str(tmp_path)).collect(), first) and staged() != files
-    shutil.copy(f"{data_dir('sf0.001')}/sale_feed.parquet", tmp_path)
+    shutil.copyfile(f"{data_dir('sf0.001')}/sale_feed.parquet", tmp_path / "sale_feed.parquet")
     got = from_tables.monthly_revenue(spark, str(tmp_path)).collect()
     assert not diff(got, duckdb_rows(str(tmp_path), reference_sql("monthly_revenue")))

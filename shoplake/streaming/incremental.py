@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from shoplake import schemas
 from shoplake.operators.dedup import asc_nulls_first, keep_first
-from shoplake.operators.joins import small_side
+from shoplake.operators.joins import join_small, small_side
 from shoplake.plans import marts, staging
 from shoplake.sources.files import few_listing_tasks, literal_path
 from shoplake.sources.landing_folder import LANDED_PATH, landed_path, row_path
@@ -63,8 +63,8 @@ def load_landed_batches(spark: SparkSession, landing_dir: str, file_schema: T.St
         found = (files.select(unit(F.col("path")).alias("source_file"), F.when(folder != "", folder).otherwise(F.col("path")).alias("folder")).distinct()
                  .where(wanted).join(log.where(F.col(BATCH_COL) < batch_id), "source_file", "left_anti").collect())
         if found:
-            rows = (spark.read.schema(file_schema).option("recursiveFileLookup", "true").parquet(*[literal_path(f["folder"]) for f in found])
-                    .withColumn("source_file", unit(row_path(F.col("_metadata.file_path")))))
+            read = spark.read.schema(file_schema).option("recursiveFileLookup", "true").parquet(*[literal_path(f["folder"]) for f in found])
+            rows = _with_source_file(read, lambda path: unit(row_path(path)))
         else:
             rows = spark.createDataFrame([], T.StructType([*file_schema.fields, T.StructField("source_file", T.StringType())]))
         handle(rows, batch_id)
@@ -76,6 +76,13 @@ def load_landed_batches(spark: SparkSession, landing_dir: str, file_schema: T.St
         query.awaitTermination()
 
 
+def _with_source_file(rows: DataFrame, name_of: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with the ``source_file`` that ``name_of`` makes of their file's path, worked out once per file, not per row."""
+    rows = rows.withColumn("_path", F.col("_metadata.file_path"))
+    names = rows.select("_path").distinct().withColumn("source_file", name_of(F.col("_path")))
+    return join_small(rows, names, "_path").drop("_path")
+
+
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COL}={batch_id}")
 
@@ -283,13 +290,14 @@ def running_totals(spark: SparkSession, landing_dir: str, products: DataFrame, s
             changes = changes.unionByName(previous.withColumn("after", F.lit(0)))
         files = max(len(landed), 1)
         folder = f"{state.root}/_files/{BATCH_COL}={batch_id}"
-        (_totals_after_each_file(changes, group_name, total_name, files).repartition("after")
+        # The totals are few but make a folder per file, so every core writes some.
+        tasks = min(files, spark.sparkContext.defaultParallelism)
+        (_totals_after_each_file(changes, group_name, total_name, files).repartition(tasks, "after")
          .write.mode("overwrite").partitionBy("after").parquet(folder))
-        after = spark.read.schema(T.StructType([*state_schema.fields, T.StructField("after", T.IntegerType())])).parquet(folder)
-        state.commit(after.where(F.col("after") == files), batch_id)
+        state.commit(read_batches(spark, f"{folder}/after={files}", state_schema), batch_id)
         for number in range(1, files + 1):
             if publish:
-                publish(after.where(F.col("after") == number).select(group_name, total_name))
+                publish(read_batches(spark, f"{folder}/after={number}", state_schema))
             if publish_folder:
                 publish_folder(f"{folder}/after={number}", state_schema)
 

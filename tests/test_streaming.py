@@ -213,3 +213,21 @@ def test_a_bucket_is_written_in_few_files_however_many_tasks_hold_its_rows(spark
     for bucket in (0, 1):
         assert 1 <= len(glob.glob(f"{tmp_path}/v=0/bucket={bucket}/*.parquet")) <= incremental.FILES_PER_BUCKET
     assert state.read().distinct().count() == 2000
+
+
+def test_a_landed_file_is_named_once_however_many_rows_it_holds(spark, tmp_path, monkeypatch):
+    named = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def path_of(path):
+        named.add(1)
+        return path
+
+    monkeypatch.setattr(incremental, "row_path", path_of)
+    for i, name in enumerate(("a", "b", "c")):
+        _land(spark, f"{tmp_path}/landing/raw/raw_sales/2026-01-02", name, [_sale(1000 * i + j, 1, 5.0, T0) for j in range(200)])
+    seen = []
+    incremental.load_landed_batches(spark, f"{tmp_path}/landing", schemas.SALE_FILE, f"{tmp_path}/ckpt",
+                                    lambda rows, _: seen.extend(rows.groupBy("source_file").count().collect()))
+    assert sorted(map(tuple, seen)) == [(f"raw/raw_sales/2026-01-02/{name}", 200) for name in "abc"]
+    assert 3 <= named.value < 200

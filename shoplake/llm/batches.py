@@ -18,18 +18,24 @@ SLICE_BYTES = 1 << 20
 REMEMBERED_WORDS = 100_000
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; its own pool returns Python's and numpy's share."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts add up to about ``SLICE_BYTES``."""
     if not batch.num_rows:
         return
+    # The worker may have run another task before, whose tables and models are free by now.
+    release_memory()
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     run = (np.cumsum(sizes.astype(np.int64)) - 1) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(run, prepend=-2))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
-        # Idle workers must not hold on to memory; the system's pool returns Python's and numpy's share.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()  # idle workers must not hold on to memory
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

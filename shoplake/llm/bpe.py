@@ -25,8 +25,9 @@ from shoplake.operators.joins import materialize
 # A word enters the shared table if it makes up one in so many words of all texts, so the
 # table can never hold more words than this; it usually holds far fewer.
 COMMON_WORDS = 2_000_000
-# Rare words that a task remembers before it forgets them.
-RARE_WORDS = 300_000
+# Rare words that a task remembers before it forgets them. Few of them come again in the
+# same task, so remembering more takes memory and saves hardly any work.
+RARE_WORDS = 50_000
 # Words encoded in one call, as the library's results are far larger than the ids.
 WORDS_AT_ONCE = 4096
 

load_landing_folder: read accepted files twice instead of four times

Symptom: Loading a landing folder read every landed row four times: to count rows for the report, to validate, to publish, and to find the rows of rejected files.
Evidence: Over 0.12 GB of feeds, the pass for the quarantine table read 4.8 million rows to keep 0.2 million, and the count for the report repeated what the listed Parquet footers say.
Fix: The report takes its row counts from the footers. The quarantine table names the rejected files in a filter, so Spark skips all others; with over 10,000 rejected files the join alone finds the rows, as before.
Effect: at 1 GB of input CPU 2625 -> 2168 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.95 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 13018 -> 9124 s, shuffle 13.16 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 40.16 -> 29.67 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2693 -> 2110 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.88 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -23,6 +23,8 @@ from shoplake.plans import marts, publish, staging
 from shoplake.sources import landing
 from shoplake.sources.raw_load import DEFAULT_AS_OF, FILE, RawLoad, load_raw_products, load_raw_sales
 
+# Most rejected files that are named in a filter; the rows of more are found by a join alone.
+MOST_NAMED_FILES = 10_000
 TEST_REPORT_SCHEMA = "test_name string, relation string, column_name string, failures bigint, status string"
 
 
@@ -180,12 +182,20 @@ def report_rejected(spark: SparkSession, loads: dict[str, RawLoad], warehouse_ro
         report_rows(spark, load.files.where("status = 'rejected'"), f"rejected_files_of_{table}", warehouse_root)
 
 
+def _rejected_rows(load: RawLoad) -> DataFrame:
+    """All rows of rejected files. With the files named in a filter, Spark does not open the others."""
+    rejected = load.files.where("status = 'rejected'").select(FILE).limit(MOST_NAMED_FILES + 1).collect()
+    if len(rejected) > MOST_NAMED_FILES:
+        return load.rejected_rows
+    return load.rejected_rows.where(F.col(FILE).isin([row[FILE] for row in rejected]))
+
+
 def quarantine(spark: SparkSession, loads: dict[str, RawLoad], warehouse_root: str) -> DataFrame:
     """Keep all rows of rejected files in table raw.quarantine: table_name, file_path, failing, landed.
 
     With the raw tables it holds every row that landed. ``landed`` has the values as they came.
     """
-    rows = _union([load.rejected_rows.select(F.lit(table).alias("table_name"), FILE, "failing", "landed") for table, load in loads.items()])
+    rows = _union([_rejected_rows(load).select(F.lit(table).alias("table_name"), FILE, "failing", "landed") for table, load in loads.items()])
     return spark.table(publish.publish_table(spark, rows, "raw", "quarantine", warehouse_root))
 
 
@@ -237,7 +247,7 @@ def load_landing_folder(spark: SparkSession, landing_root: str, warehouse_root:
     from shoplake.plans.models import SalesModels
 
     models = SalesModels.from_landing(spark, landing_root, as_of)
-    scan = landing.stage_scan(models.listing, [models.product_feed, *models.sale_feeds])
+    scan = landing.stage_scan(models.listing, [models.product_feed, *models.sale_feeds], whole_folder=True)
     report = landing.load_report(scan, [models.raw_products_load, models.raw_sales_load])
     publish.publish_table(spark, models.raw_products, "raw", "raw_products", warehouse_root)
     publish.publish_table(spark, models.raw_sales, "raw", "raw_sales", warehouse_root)

@@ -29,8 +29,15 @@ def matched_files(listing: DataFrame, path_col: str = "file_path") -> DataFrame:
     ).distinct()
 
 
-def feed_file_rows(feeds: list[DataFrame], file_col: str = "source_file") -> DataFrame:
-    """Row count per landed file across feeds (aggregated map-side)."""
+def feed_file_rows(feeds: list[DataFrame], file_col: str = "source_file", footers: DataFrame | None = None) -> DataFrame:
+    """Row count per landed file across feeds (aggregated map-side).
+
+    If the feeds hold every file of a real landing folder, pass its listing as ``footers``:
+    the Parquet footers listed there tell the counts, and no row is read.
+    """
+    if footers is not None:
+        readable = footers.where(F.col("loadable") & F.col("footer_rows").isNotNull())
+        return readable.groupBy(FILE).agg(F.sum("footer_rows").alias("rows"))
     out = None
     for feed in feeds:
         col = next(c for c in feed.columns if c.lower() == file_col)
@@ -39,9 +46,12 @@ def feed_file_rows(feeds: list[DataFrame], file_col: str = "source_file") -> Dat
     return out.groupBy(FILE).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def stage_scan(listing: DataFrame, feeds: list[DataFrame]) -> DataFrame:
-    """One row per matched landed file with the number of feed rows it holds (0 if none)."""
-    counts = feed_file_rows(feeds)
+def stage_scan(listing: DataFrame, feeds: list[DataFrame], whole_folder: bool = False) -> DataFrame:
+    """One row per matched landed file with the number of feed rows it holds (0 if none).
+
+    ``whole_folder`` says that the feeds hold every file of a ``listing`` with footers, which then tells the rows.
+    """
+    counts = feed_file_rows(feeds, footers=listing if whole_folder else None)
     return (
         join_small(matched_files(listing), counts, FILE, "left")
         .select("table_name", "batch_date", FILE, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

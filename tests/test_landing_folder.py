@@ -5,6 +5,7 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shoplake.plans import jobs
 from shoplake.plans.models import SalesModels
 from shoplake.sources import landing
 
@@ -80,7 +81,6 @@ def test_landing_folder_load(spark, tmp_path):
 
 
 def test_nightly_over_landing_folder(spark, tmp_path):
-    from shoplake.plans import jobs
     root = _landing(tmp_path)
     result = jobs.nightly_from_landing(spark, str(root), str(tmp_path / "warehouse"), "2025-01-20 00:00:00")
     status = {r.file_path.rsplit("/", 1)[1]: (r.status, r.rows_loaded) for r in result["loads"].collect()}
@@ -157,3 +157,34 @@ def test_names_and_number_of_files_do_not_matter(spark, tmp_path):
               for r in landing.load_report(scan, [b.raw_products_load]).where("table_name = 'raw_products'").collect()}
     assert report == {"2025-01-01/0a1b": ("loaded", 2, 2), "2025-02-01/c{2}": ("loaded", 2, 2), "2025-03-01/d4": ("skipped", 2, 0),
                       "2025-03-02/half": ("loaded", 1, 1), "2025-03-03/e5": ("skipped", 1, 0)}
+
+
+def test_report_and_quarantine_open_no_accepted_file(spark, tmp_path):
+    root = _landing(tmp_path)
+    m = SalesModels.from_landing(spark, str(root), as_of="2025-04-01 00:00:00")
+    loads = {"raw_products": m.raw_products_load, "raw_sales": m.raw_sales_load}
+    before = {r.file_path: r.rows for r in landing.stage_scan(m.listing, [m.product_feed, *m.sale_feeds]).collect()}
+    for load in loads.values():
+        for file in load.files.where("status = 'loaded'").collect():
+            (root / file.file_path).unlink()
+    scan = landing.stage_scan(m.listing, [m.product_feed, *m.sale_feeds], whole_folder=True)
+    assert {r.file_path: r.rows for r in scan.collect()} == before
+    held = jobs.quarantine(spark, loads, str(tmp_path / "warehouse")).collect()
+    assert sorted((r.table_name, r.failing, r.landed.get("id") or r.landed["SALES_ID"]) for r in held) == [
+        ("raw_products", [], "1"), ("raw_products", ["price"], "4"), ("raw_sales", ["qty"], " 7")]
+
+
+def test_quarantine_is_the_same_however_many_files_are_rejected(spark, tmp_path, monkeypatch):
+    m = SalesModels.from_landing(spark, str(_landing(tmp_path)), as_of="2025-04-01 00:00:00")
+    loads = {"raw_products": m.raw_products_load, "raw_sales": m.raw_sales_load}
+    named = sorted(map(str, jobs.quarantine(spark, loads, str(tmp_path / "named")).collect()))
+    monkeypatch.setattr(jobs, "MOST_NAMED_FILES", 0)
+    assert sorted(map(str, jobs.quarantine(spark, loads, str(tmp_path / "joined")).collect())) == named != []
+
+
+def test_quarantine_without_rejected_files_is_empty(spark, tmp_path):
+    root = tmp_path / "landing"
+    _write(root / "raw" / "raw_products" / "2025-01-01" / "good", _products([1, 2], [1.0, None]))
+    m = SalesModels.from_landing(spark, str(root))
+    held = jobs.quarantine(spark, {"raw_products": m.raw_products_load, "raw_sales": m.raw_sales_load}, str(tmp_path / "warehouse"))
+    assert held.columns == ["table_name", "file_path", "failing", "landed"] and held.count() == 0

@@ -37,14 +37,6 @@ _LETTERS = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS, bytes(range(97, 12
 _COUNTS = StructType([StructField("lang", StringType()), StructField("phrase", StringType()), StructField("count", LongType())])
 
 
-class _WordIds(dict):
-    """Numbers words in the order they are met; 0 ends a piece."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = new = len(self)
-        return new
-
-
 class PhraseIndex:
     """FM-index of word ids in both directions, sorted only as deep as the phrases asked for.
 
@@ -111,9 +103,16 @@ def _pair_places(lang: str, first: np.ndarray, second: np.ndarray, bits: int) ->
     return (mixed(mixed(first ^ seed) + second) & np.uint64(bits - 1)).astype(np.int64)
 
 
+def _numbered(held: dict[str, list[pa.Array]]):
+    """Each language's word ids, and its words by id. Id 0 ends a piece and has no word."""
+    for lang, parts in held.items():
+        encoded = pa.concat_arrays([pa.array([_END]), *parts]).dictionary_encode()
+        yield lang, encoded.indices.to_numpy()[1:].astype(np.int64), pa.concat_arrays([pa.array([b""]), encoded.dictionary[1:]])
+
+
 def _shards(batches):
-    """Word ids per language and the words themselves, about ``SHARD_WORDS`` at a time."""
-    known, held, total = _WordIds({_END: 0}), defaultdict(list), 0
+    """Languages with their word ids and the words themselves, about ``SHARD_WORDS`` words at a time."""
+    held, total = defaultdict(list), 0
     for batch in batches:
         for part in slices(batch, "text"):
             by_lang = defaultdict(list)
@@ -121,13 +120,12 @@ def _shards(batches):
                 by_lang[lang].append(text)
             for lang, texts in by_lang.items():
                 words = (_END.join(texts) + _END).translate(_LETTERS).replace(_END, b" " + _END + b" ").split()
-                held[lang].append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
+                held[lang].append(pa.array(words, pa.binary()))
                 total += len(words)
             if total >= SHARD_WORDS:
-                yield held, list(known)
-                known, held, total = _WordIds({_END: 0}), defaultdict(list), 0
-    if total:
-        yield held, list(known)
+                yield from _numbered(held)
+                held, total = defaultdict(list), 0
+    yield from _numbered(held)
 
 
 def _rows(lang: str, words: pa.Array, phrases: list[np.ndarray], count: np.ndarray):
@@ -139,43 +137,39 @@ def _rows(lang: str, words: pa.Array, phrases: list[np.ndarray], count: np.ndarr
 
 
 def _count_words_and_pairs(batches):
-    for held, known in _shards(batches):
-        words = pa.array([b"", *known[1:]], pa.binary())
-        for lang, parts in held.items():
-            index = PhraseIndex(np.concatenate(parts), len(known))
-            seen = np.flatnonzero(index.sizes[1:]) + 1
-            # The empty phrase stands for all words.
-            yield from _rows(lang, words, [np.append(seen, 0)], np.append(index.sizes[seen], index.sizes[1:].sum()))
-            first, second, count, _ = index.pairs(index.shallow)
-            yield from _rows(lang, words, [first, second], count)
+    for lang, ids, words in _shards(batches):
+        index = PhraseIndex(ids, len(words))
+        seen = np.flatnonzero(index.sizes[1:]) + 1
+        # The empty phrase stands for all words.
+        yield from _rows(lang, words, [np.append(seen, 0)], np.append(index.sizes[seen], index.sizes[1:].sum()))
+        first, second, count, _ = index.pairs(index.shallow)
+        yield from _rows(lang, words, [first, second], count)
 
 
 def _count_longer(frequent: Broadcast, bits: int):
     def run(batches):
         table = frequent.value
-        for held, known in _shards(batches):
-            words, hashes = pa.array([b"", *known[1:]], pa.binary()), _word_hashes(known)
-            for lang, parts in held.items():
-                index = PhraseIndex(np.concatenate(parts), len(known))
-
-                def kept(left, right):
-                    place = _pair_places(lang, hashes[left], hashes[right], bits)
-                    return np.flatnonzero(table[place >> 6] >> (place & 63) & 1)
-
-                first, second, count, back = index.pairs(index.before)
-                some = kept(first, second)
-                first, second, count, back = first[some], second[some], count[some], back[some]
-                low = index.low_of_pairs(first, second)
-                # Grow to the right in the reversed index; the forward interval shrinks with it.
-                pair, third, size, smaller = index.beside(index.after, back, count)
-                some = kept(second[pair], third)
-                pair, third, size, low = pair[some], third[some], size[some], (low[pair] + smaller)[some]
-                yield from _rows(lang, words, [first[pair], second[pair], third], size)
-                # Grow to the left in the forward index.
-                triple, zeroth, count, _ = index.beside(index.before, low, size)
-                some = kept(zeroth, first[pair[triple]])
-                triple, zeroth, count = triple[some], zeroth[some], count[some]
-                yield from _rows(lang, words, [zeroth, first[pair[triple]], second[pair[triple]], third[triple]], count)
+        for lang, ids, words in _shards(batches):
+            index, hashes = PhraseIndex(ids, len(words)), _word_hashes(words.to_pylist())
+
+            def kept(left, right):
+                place = _pair_places(lang, hashes[left], hashes[right], bits)
+                return np.flatnonzero(table[place >> 6] >> (place & 63) & 1)
+
+            first, second, count, back = index.pairs(index.before)
+            some = kept(first, second)
+            first, second, count, back = first[some], second[some], count[some], back[some]
+            low = index.low_of_pairs(first, second)
+            # Grow to the right in the reversed index; the forward interval shrinks with it.
+            pair, third, size, smaller = index.beside(index.after, back, count)
+            some = kept(second[pair], third)
+            pair, third, size, low = pair[some], third[some], size[some], (low[pair] + smaller)[some]
+            yield from _rows(lang, words, [first[pair], second[pair], third], size)
+            # Grow to the left in the forward index.
+            triple, zeroth, count, _ = index.beside(index.before, low, size)
+            some = kept(zeroth, first[pair[triple]])
+            triple, zeroth, count = triple[some], zeroth[some], count[some]
+            yield from _rows(lang, words, [zeroth, first[pair[triple]], second[pair[triple]], third[triple]], count)
     return run
 
 

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,18 @@ def test_phrases_match_brute_force(spark, monkeypatch, shard_words, bits):
     assert phrases.mine_phrases(frame.limit(0)).count() == 0
 
 
+def test_each_language_numbers_its_own_words():
+    rows = pa.RecordBatch.from_pydict({"lang": ["en", "de", "en", "fr", "fr"], "text": ["a B. a", "b", "C b", None, ""]})
+    found = {lang: (ids.tolist(), words.to_pylist()) for lang, ids, words in phrases._shards([rows])}
+    assert found == {"en": ([1, 2, 0, 1, 0, 3, 2, 0], [b"", b"a", b"b", b"c"]), "de": ([1, 0], [b"", b"b"]), "fr": ([0, 0], [b""])}
+
+
+def test_languages_without_words_have_no_phrases(spark):
+    rows = [("fr", None), ("fr", ""), ("de", "..."), (None, "one two " * 3)]
+    got = phrases.mine_phrases(spark.createDataFrame(rows, "lang string, text string"), 2).collect()
+    assert {r.lang for r in got} == {"und"} and sorted(map(tuple, got)) == sorted(brute_force.phrases(rows, 2, 2000, 80))
+
+
 def test_whitening_matches_eigenvectors(spark, monkeypatch):
     monkeypatch.setattr(whitening, "SLICE_NUMBERS", 300)
     draw = np.random.default_rng(5)

@@ -63,8 +63,9 @@ def load_landed_batches(spark: SparkSession, landing_dir: str, file_schema: T.St
         found = (files.select(unit(F.col("path")).alias("source_file"), F.when(folder != "", folder).otherwise(F.col("path")).alias("folder")).distinct()
                  .where(wanted).join(log.where(F.col(BATCH_COL) < batch_id), "source_file", "left_anti").collect())
         if found:
-            read = spark.read.schema(file_schema).option("recursiveFileLookup", "true").parquet(*[literal_path(f["folder"]) for f in found])
-            rows = _with_source_file(read, lambda path: unit(row_path(path)))
+            folders = [literal_path(f["folder"]) for f in found]
+            read = spark.read.schema(file_schema).option("recursiveFileLookup", "true").parquet(*folders)
+            rows = _with_source_file(read, _file_paths(spark, folders), lambda path: unit(row_path(path)))
         else:
             rows = spark.createDataFrame([], T.StructType([*file_schema.fields, T.StructField("source_file", T.StringType())]))
         handle(rows, batch_id)
@@ -76,11 +77,16 @@ def load_landed_batches(spark: SparkSession, landing_dir: str, file_schema: T.St
         query.awaitTermination()
 
 
-def _with_source_file(rows: DataFrame, name_of: Callable[[Column], Column]) -> DataFrame:
-    """``rows`` with the ``source_file`` that ``name_of`` makes of their file's path, worked out once per file, not per row."""
-    rows = rows.withColumn("_path", F.col("_metadata.file_path"))
-    names = rows.select("_path").distinct().withColumn("source_file", name_of(F.col("_path")))
-    return join_small(rows, names, "_path").drop("_path")
+def _file_paths(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The ``_path`` of every file in ``folders``, as its rows have it; the files are listed, not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
+            .select(F.col("_metadata.file_path").alias("_path")).distinct())
+
+
+def _with_source_file(rows: DataFrame, paths: DataFrame, name_of: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with the ``source_file`` that ``name_of`` makes of their file's path, worked out once per file in ``paths``."""
+    names = paths.withColumn("source_file", name_of(F.col("_path")))
+    return join_small(rows.withColumn("_path", F.col("_metadata.file_path")), names, "_path").drop("_path")
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:

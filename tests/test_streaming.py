@@ -231,3 +231,20 @@ def test_a_landed_file_is_named_once_however_many_rows_it_holds(spark, tmp_path,
                                     lambda rows, _: seen.extend(rows.groupBy("source_file").count().collect()))
     assert sorted(map(tuple, seen)) == [(f"raw/raw_sales/2026-01-02/{name}", 200) for name in "abc"]
     assert 3 <= named.value < 200
+
+
+def test_landed_files_are_named_without_reading_them(spark, tmp_path):
+    # Made-up names with characters that paths encode, and a file that no reader could open.
+    folder = tmp_path / "landing" / "raw" / "raw_sales" / "2026-01-02"
+    names = ["a b", "100%25 [x]+#1", "{2}?é", "plain.parquet"]
+    for i, name in enumerate(names):
+        _land(spark, str(tmp_path / "made"), str(i), [_sale(i, 1, 5.0, T0)])
+        (folder / name).mkdir(parents=True)
+        made, = (tmp_path / "made" / str(i)).glob("*.parquet")
+        (folder / name / f"part {name}").write_bytes(made.read_bytes())
+    seen = []
+    incremental.load_landed_batches(spark, f"{tmp_path}/landing", schemas.SALE_FILE, f"{tmp_path}/ckpt",
+                                    lambda rows, _: seen.extend(rows.select("source_file", "sales_id").collect()))
+    assert sorted(map(tuple, seen)) == sorted((f"raw/raw_sales/2026-01-02/{name}", i) for i, name in enumerate(names))
+    (folder / "damaged").write_bytes(b"made up for the test")
+    assert incremental._file_paths(spark, [str(folder)]).count() == len(names) + 1
